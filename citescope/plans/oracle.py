@@ -1,0 +1,284 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return, used by the tests.
+
+Each constant is a standalone query over the source tables registered as views
+named ``publications``, ``organizations``, ``country_codes`` and ``extract_export``.
+It is written independently of the Spark jobs: DuckDB's own JSON reader decides
+which lines are well formed and its own ``quantile_cont`` gives exact quartiles.
+"""
+
+from __future__ import annotations
+
+_PREPARED_COLUMNS = (
+    "line_id", "pubid", "preferred", "year", "date", "journal_name", "name", "publisher", "type",
+    "concept", "research_orgs", "times_cited", "recent_citations", "score", "country", "state",
+    "city", "latitude", "longitude", "country_code", "state_code", "org_id", "month",
+)
+_NUMERIC = ("year", "times_cited", "recent_citations", "score", "latitude", "longitude", "month")
+
+
+def _date_rule(text: str) -> str:
+    t = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    return f"""CASE
+      WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_STRPTIME({t}, '%Y-%m-%d')::DATE
+      WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}') THEN TRY_STRPTIME({t} || '-01', '%Y-%m-%d')::DATE
+      WHEN regexp_full_match({t}, '\\d{{4}}') THEN TRY_STRPTIME({t} || '-01-01', '%Y-%m-%d')::DATE
+      WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}')
+        THEN TRY_STRPTIME({t}, '%Y-%m-%dT%H:%M:%S')::DATE
+    END"""
+
+
+def _int(key: str) -> str:
+    v = f"(j->>'{key}')"
+    return f"CASE WHEN regexp_full_match(trim({v}), '[+-]?\\d+') THEN TRY_CAST(trim({v}) AS BIGINT) END AS {key}"
+
+
+_LINES = """
+lines AS (
+  SELECT line_id, file, line, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM extract_export
+),
+parsed AS (
+  SELECT line_id, t::JSON AS j FROM lines
+  WHERE t <> '' AND CASE WHEN json_valid(t) THEN json_type(t::JSON) = 'OBJECT' ELSE false END
+),
+rows AS (
+  SELECT line_id,
+    j->>'pubid' AS pubid, j->>'preferred' AS preferred, """ + _int("year") + """,
+    j->>'date' AS date, j->>'title' AS title, j->>'name' AS name, j->>'name_1' AS name_1, j->>'type' AS type,
+    CAST(j->'concept' AS VARCHAR[]) AS concept, CAST(j->'research_orgs' AS VARCHAR[]) AS research_orgs,
+    """ + _int("times_cited") + ", " + _int("recent_citations") + """,
+    TRY_CAST(j->>'score' AS DOUBLE) AS score,
+    j->>'country' AS country, j->>'state' AS state, j->>'city' AS city,
+    TRY_CAST(j->>'latitude' AS DOUBLE) AS latitude, TRY_CAST(j->>'longitude' AS DOUBLE) AS longitude,
+    j->>'country_code' AS country_code, j->>'state_code' AS state_code, j->>'org_id' AS org_id
+  FROM parsed
+)"""
+
+_PREPARED = _LINES + """,
+dated AS (
+  SELECT r.*, """ + _date_rule("r.date") + """ AS pdate FROM rows r
+),
+prepared AS (
+  SELECT d.line_id, d.pubid, d.preferred, d.year, d.pdate AS date, d.title AS journal_name, d.name,
+    d.name_1 AS publisher, d.type, d.concept, d.research_orgs, d.times_cited, d.recent_citations,
+    CASE WHEN isnan(d.score) THEN NULL ELSE d.score END AS score, d.country, d.state, d.city,
+    d.latitude, d.longitude, c.alpha3 AS country_code, d.state_code, d.org_id,
+    CAST(month(d.pdate) AS INTEGER) AS month
+  FROM dated d LEFT JOIN country_codes c ON d.country_code = c.alpha2
+)"""
+
+_CURRENT = """
+cur AS (
+  SELECT * FROM publications QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1
+)"""
+
+_FULL = _CURRENT + """,
+pairs AS (
+  SELECT p.*, unnest(p.research_orgs) AS org_id FROM cur p
+),
+full_extract AS (
+  SELECT p.id AS pubid, p.title.preferred AS preferred, p.year, p.date, p.journal.title AS title,
+    o.name, p.publisher.name AS name_1, p.type, list_transform(p.concepts, lambda x: x.concept) AS concept,
+    p.research_orgs, p.metrics.times_cited AS times_cited, p.metrics.recent_citations AS recent_citations,
+    CASE WHEN isnan(p.altmetrics.score) THEN NULL ELSE p.altmetrics.score END AS score,
+    o.address.country AS country, o.address.state AS state, o.address.city AS city,
+    o.address.latitude AS latitude, o.address.longitude AS longitude,
+    o.address.country_code AS country_code, o.address.state_code AS state_code, p.org_id
+  FROM pairs p LEFT JOIN organizations o ON p.org_id = o.id
+)"""
+
+_CORPUS = _FULL + """,
+prepared AS (
+  SELECT f.pubid, f.preferred, """ + _date_rule("f.date") + """ AS date, f.name, f.score, f.times_cited,
+    f.country, f.latitude, f.longitude, c.alpha3 AS country_code
+  FROM full_extract f LEFT JOIN country_codes c ON f.country_code = c.alpha2
+)"""
+
+_TOPIC = """,
+topic AS (
+  SELECT * FROM prepared
+  WHERE contains(preferred, 'vaccine') OR contains(preferred, 'vaccination') OR contains(preferred, 'antibody')
+),
+board AS (
+  SELECT name, count(pubid) AS publications, max(score) AS altmetrics_score, avg(times_cited) AS times_cited
+  FROM topic WHERE name IS NOT NULL GROUP BY name
+)"""
+
+_SITES = """,
+sites AS (
+  SELECT name, latitude, longitude, country_code, country, count(pubid) AS publications,
+    max(score) AS altmetrics_score, CAST(coalesce(sum(times_cited), 0) AS BIGINT) AS times_cited
+  FROM prepared
+  WHERE name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND country_code IS NOT NULL AND country IS NOT NULL
+  GROUP BY ALL
+)"""
+
+_COUNTRIES = """,
+countries AS (
+  SELECT country_code, country, count(pubid) AS publications, max(score) AS altmetrics_score,
+    CAST(coalesce(sum(times_cited), 0) AS BIGINT) AS times_cited
+  FROM prepared WHERE country_code IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+)"""
+
+_MONTHLY = """,
+counts AS (
+  SELECT date_trunc('month', date)::DATE AS m, count(*) AS n FROM prepared WHERE date IS NOT NULL GROUP BY 1
+),
+cal AS (
+  SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS m FROM counts
+),
+monthly AS (
+  SELECT cal.m, CAST(coalesce(counts.n, 0) AS BIGINT) AS publications FROM cal LEFT JOIN counts USING (m)
+)
+SELECT strftime(m, '%Y-%m') AS month, publications,
+  CAST(median(publications) OVER () AS DOUBLE) AS median_publications
+FROM monthly"""
+
+_CUMULATIVE = """
+SELECT date, CAST(sum(count(pubid)) OVER (ORDER BY date) AS BIGINT) AS cumulative_publications
+FROM prepared WHERE date IS NOT NULL GROUP BY date"""
+
+
+def _leaderboard(order: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, name, publications,
+  altmetrics_score, times_cited
+FROM board"""
+
+
+def _topic_points(metric: str) -> str:
+    return f"""
+SELECT s.name, s.latitude, s.longitude, s.country, b.{metric}
+FROM (SELECT DISTINCT name, latitude, longitude, country FROM topic WHERE name IS NOT NULL) s
+JOIN board b USING (name)"""
+
+
+def _country_board(order: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, country_code, country,
+  publications, altmetrics_score, times_cited
+FROM countries"""
+
+
+PREPARED_EXTRACT_SQL = "WITH" + _PREPARED + "\nSELECT * FROM prepared"
+SCAN_EXTRACT_JSONL_SQL = "WITH" + _LINES + "\nSELECT * FROM rows"
+QUARANTINE_EXPORT_LINES_SQL = """
+SELECT line_id, file, line FROM (
+  SELECT line_id, file, line, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM extract_export
+) WHERE t <> '' AND NOT CASE WHEN json_valid(t) THEN json_type(t::JSON) = 'OBJECT' ELSE false END"""
+DAILY_COUNTS_SQL = "WITH" + _PREPARED + """
+SELECT date, count(pubid) AS publications FROM prepared WHERE date IS NOT NULL GROUP BY date"""
+CUMULATIVE_PUBLICATIONS_SQL = "WITH" + _PREPARED + _CUMULATIVE
+MONTHLY_PUBLICATIONS_SQL = "WITH" + _PREPARED + _MONTHLY
+FILTER_KEYWORDS_SQL = "WITH" + _PREPARED + _TOPIC + "\nSELECT line_id, pubid, name, preferred FROM topic"
+TOPIC_LEADERBOARD_SQL = "WITH" + _PREPARED + _TOPIC + _leaderboard("publications DESC NULLS LAST, name")
+TOPIC_LEADERBOARD_BY_CITATIONS_SQL = "WITH" + _PREPARED + _TOPIC + _leaderboard("times_cited DESC NULLS LAST, name")
+TOPIC_LEADERBOARD_DISPLAY_SQL = "WITH" + _PREPARED + _TOPIC + """
+SELECT CAST(row_number() OVER (ORDER BY publications DESC NULLS LAST, name) AS INTEGER) AS position, name,
+  printf('%.0f', publications::DOUBLE) AS publications, printf('%.1f', altmetrics_score) AS altmetrics_score,
+  printf('%.0f', times_cited) AS times_cited
+FROM board"""
+TOPIC_LEADERBOARD_CUSTOM_SQL = ("WITH" + _PREPARED + _TOPIC.replace(
+    "contains(preferred, 'vaccine') OR contains(preferred, 'vaccination') OR contains(preferred, 'antibody')",
+    "contains(preferred, 'wastewater') OR contains(preferred, 'surveillance')",
+) + _leaderboard("publications DESC NULLS LAST, name"))
+TOPIC_MAP_POINTS_SQL = "WITH" + _PREPARED + _TOPIC + _topic_points("publications")
+TOPIC_MAP_POINTS_BY_SCORE_SQL = "WITH" + _PREPARED + _TOPIC + _topic_points("altmetrics_score")
+ORG_SITE_METRICS_SQL = "WITH" + _PREPARED + _SITES + "\nSELECT * FROM sites"
+ORG_MAP_POINTS_SQL = "WITH" + _PREPARED + _SITES + "\nSELECT name, latitude, longitude, country, publications FROM sites"
+ORG_MAP_POINTS_BY_CITATIONS_SQL = (
+    "WITH" + _PREPARED + _SITES + "\nSELECT name, latitude, longitude, country, times_cited FROM sites"
+)
+TOP_SITES_PREVIEW_SQL = "WITH" + _PREPARED + _SITES + """
+SELECT CAST(row_number() OVER (ORDER BY publications DESC, name, latitude, longitude, country_code, country)
+  AS INTEGER) AS position, *
+FROM sites ORDER BY position LIMIT 5"""
+COUNTRY_CHOROPLETH_SQL = "WITH" + _PREPARED + _COUNTRIES + "\nSELECT country_code, country, publications FROM countries"
+COUNTRY_CHOROPLETH_BY_CITATIONS_SQL = (
+    "WITH" + _PREPARED + _COUNTRIES + "\nSELECT country_code, country, times_cited FROM countries"
+)
+COUNTRY_LEADERBOARD_SQL = "WITH" + _PREPARED + _COUNTRIES + _country_board(
+    "publications DESC NULLS LAST, country_code, country")
+COUNTRY_LEADERBOARD_BY_SCORE_SQL = "WITH" + _PREPARED + _COUNTRIES + _country_board(
+    "altmetrics_score DESC NULLS LAST, country_code, country")
+EXTRACT_NULL_PROFILE_SQL = "WITH" + _PREPARED + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls FROM prepared"
+    for c in _PREPARED_COLUMNS
+)
+DESCRIBE_NUMERIC_SQL = "WITH" + _PREPARED + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count({c}) AS count, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std,
+  min({c})::DOUBLE AS min, quantile_cont({c}::DOUBLE, 0.25) AS p25, quantile_cont({c}::DOUBLE, 0.5) AS p50,
+  quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c})::DOUBLE AS max FROM prepared"""
+    for c in _NUMERIC
+)
+
+CURRENT_PUBLICATIONS_SQL = "WITH" + _CURRENT + "\nSELECT * FROM cur"
+EXPLODE_AFFILIATIONS_SQL = "WITH" + _CURRENT + "\nSELECT id AS pubid, unnest(research_orgs) AS org_id FROM cur"
+UNMATCHED_AFFILIATIONS_SQL = "WITH" + _CURRENT + """,
+pairs AS (SELECT id AS pubid, unnest(research_orgs) AS org_id FROM cur)
+SELECT org_id, count(*) AS pairs, count(DISTINCT pubid) AS publications FROM pairs
+WHERE org_id IS NOT NULL AND org_id NOT IN (SELECT id FROM organizations) GROUP BY org_id"""
+BUILD_FULL_EXTRACT_SQL = "WITH" + _FULL + "\nSELECT * FROM full_extract"
+BUILD_EXTRACT_SQL = "WITH" + _FULL + """
+SELECT * FROM full_extract ORDER BY score DESC NULLS LAST, pubid, org_id NULLS LAST LIMIT 10000"""
+INVALID_PUBLICATION_DATES_SQL = "WITH" + _CURRENT + f"""
+SELECT id, date FROM cur WHERE date IS NOT NULL AND ({_date_rule('date')}) IS NULL"""
+UNKNOWN_COUNTRY_CODES_SQL = """
+SELECT o.id, o.address.country_code AS country_code,
+  CASE WHEN o.address.country_code IS NULL THEN 'missing' ELSE 'unknown' END AS reason
+FROM organizations o LEFT JOIN country_codes c ON o.address.country_code = c.alpha2
+WHERE c.alpha2 IS NULL"""
+COUNTRY_NAME_MISMATCHES_SQL = """
+SELECT o.id, o.address.country_code AS country_code, o.address.country AS country, c.country_name
+FROM organizations o JOIN country_codes c ON o.address.country_code = c.alpha2
+WHERE o.address.country IS DISTINCT FROM c.country_name"""
+
+CORPUS_CUMULATIVE_PUBLICATIONS_SQL = "WITH" + _CORPUS + _CUMULATIVE
+CORPUS_MONTHLY_PUBLICATIONS_SQL = "WITH" + _CORPUS + _MONTHLY
+CORPUS_TOPIC_LEADERBOARD_SQL = "WITH" + _CORPUS + _TOPIC + _leaderboard("publications DESC NULLS LAST, name")
+CORPUS_TOPIC_MAP_POINTS_SQL = "WITH" + _CORPUS + _TOPIC + _topic_points("publications")
+CORPUS_ORG_SITE_METRICS_SQL = "WITH" + _CORPUS + _SITES + "\nSELECT * FROM sites"
+CORPUS_COUNTRY_LEADERBOARD_SQL = "WITH" + _CORPUS + _COUNTRIES + _country_board(
+    "publications DESC NULLS LAST, country_code, country")
+
+# Query name -> reference SQL.
+ORACLE_SQL = {
+    "current_publications": CURRENT_PUBLICATIONS_SQL,
+    "build_extract": BUILD_EXTRACT_SQL,
+    "build_full_extract": BUILD_FULL_EXTRACT_SQL,
+    "export_extract_jsonl": BUILD_EXTRACT_SQL,
+    "scan_extract_jsonl": SCAN_EXTRACT_JSONL_SQL,
+    "quarantine_export_lines": QUARANTINE_EXPORT_LINES_SQL,
+    "explode_affiliations": EXPLODE_AFFILIATIONS_SQL,
+    "unmatched_affiliations": UNMATCHED_AFFILIATIONS_SQL,
+    "prepare_extract": PREPARED_EXTRACT_SQL,
+    "org_site_metrics": ORG_SITE_METRICS_SQL,
+    "org_map_points": ORG_MAP_POINTS_SQL,
+    "org_map_points_by_citations": ORG_MAP_POINTS_BY_CITATIONS_SQL,
+    "top_sites_preview": TOP_SITES_PREVIEW_SQL,
+    "country_choropleth": COUNTRY_CHOROPLETH_SQL,
+    "country_choropleth_by_citations": COUNTRY_CHOROPLETH_BY_CITATIONS_SQL,
+    "country_leaderboard": COUNTRY_LEADERBOARD_SQL,
+    "country_leaderboard_by_score": COUNTRY_LEADERBOARD_BY_SCORE_SQL,
+    "unknown_country_codes": UNKNOWN_COUNTRY_CODES_SQL,
+    "country_name_mismatches": COUNTRY_NAME_MISMATCHES_SQL,
+    "invalid_publication_dates": INVALID_PUBLICATION_DATES_SQL,
+    "extract_null_profile": EXTRACT_NULL_PROFILE_SQL,
+    "describe_numeric": DESCRIBE_NUMERIC_SQL,
+    "daily_counts": DAILY_COUNTS_SQL,
+    "cumulative_publications": CUMULATIVE_PUBLICATIONS_SQL,
+    "monthly_publications": MONTHLY_PUBLICATIONS_SQL,
+    "filter_keywords": FILTER_KEYWORDS_SQL,
+    "topic_leaderboard": TOPIC_LEADERBOARD_SQL,
+    "topic_leaderboard_by_citations": TOPIC_LEADERBOARD_BY_CITATIONS_SQL,
+    "topic_leaderboard_display": TOPIC_LEADERBOARD_DISPLAY_SQL,
+    "topic_leaderboard_custom": TOPIC_LEADERBOARD_CUSTOM_SQL,
+    "topic_map_points": TOPIC_MAP_POINTS_SQL,
+    "topic_map_points_by_score": TOPIC_MAP_POINTS_BY_SCORE_SQL,
+    "corpus_cumulative_publications": CORPUS_CUMULATIVE_PUBLICATIONS_SQL,
+    "corpus_monthly_publications": CORPUS_MONTHLY_PUBLICATIONS_SQL,
+    "corpus_topic_leaderboard": CORPUS_TOPIC_LEADERBOARD_SQL,
+    "corpus_topic_map_points": CORPUS_TOPIC_MAP_POINTS_SQL,
+    "corpus_org_site_metrics": CORPUS_ORG_SITE_METRICS_SQL,
+    "corpus_country_leaderboard": CORPUS_COUNTRY_LEADERBOARD_SQL,
+}
