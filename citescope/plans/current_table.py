@@ -5,20 +5,25 @@ its deliveries touch, keeps the latest record per id over the stored and the new
 rows, and replaces just those buckets (dynamic partition overwrite). Merging is
 idempotent: applying the same deliveries twice leaves the table unchanged, which is
 what makes stream replays after a restart safe.
+
+A merge can also record its changes: the records that won (sign +1) and the stored
+versions they replaced (sign -1). The change table is written before the current
+table is touched and is not recomputed once committed, so a replayed merge reports
+the same changes as the first attempt.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope import schemas
 from citescope.operators.current import latest_per_key
-from citescope.storage import checkpoint_root
+from citescope.storage import checkpoint_root, committed
 
 BUCKET = "id_bucket"
 DEFAULT_BUCKETS = 256
+COLUMNS = [f.name for f in schemas.PUBLICATIONS.fields]
 
 
 def bucket_of(key: str, buckets: int):
@@ -26,35 +31,50 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_into_current(spark: SparkSession, deliveries: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_into_current(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    path: str,
+    buckets: int = DEFAULT_BUCKETS,
+    changes_path: str | None = None,
+) -> None:
     """Upsert ``deliveries`` into the table at ``path``: a row wins only with a later ``ingested_at``."""
-    columns = [f.name for f in schemas.PUBLICATIONS.fields]
-    latest = latest_per_key(deliveries.select(*columns), "id", "ingested_at").withColumn(BUCKET, bucket_of("id", buckets))
-    stored = _existing(spark, path)
-    if stored is None:
-        latest.write.partitionBy(BUCKET).parquet(path)
-        return
     checkpoint_root(spark)
-    latest = latest.checkpoint(eager=True)
+    latest = (
+        latest_per_key(deliveries.select(*COLUMNS), "id", "ingested_at")
+        .withColumn(BUCKET, bucket_of("id", buckets))
+        .checkpoint(eager=True)
+    )
+    record_changes = changes_path is not None and not committed(spark, changes_path)
+    if not committed(spark, path):
+        if record_changes:
+            latest.select(*COLUMNS, F.lit(1).alias("sign")).write.mode("overwrite").parquet(changes_path)
+        latest.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
     # At most `buckets` distinct values: a bounded collect.
     touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
     if not touched:
+        if record_changes:
+            latest.select(*COLUMNS, F.lit(1).alias("sign")).write.mode("overwrite").parquet(changes_path)
         return
-    before = stored.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+    before = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*COLUMNS, BUCKET)
+    if record_changes:
+        old = before.select("id", F.col("ingested_at").alias("_old"))
+        added = (
+            latest.join(old, "id", "left")
+            .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old")))
+            .select(*COLUMNS)
+        )
+        removed = before.join(added.select("id"), "id", "left_semi").select(*COLUMNS)
+        changes = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+        changes.write.mode("overwrite").parquet(changes_path)
     merged = latest_per_key(before.unionByName(latest), "id", "ingested_at")
     # Detach the result from the files it is about to replace.
-    merged = merged.select(*columns, BUCKET).checkpoint(eager=True)
+    merged = merged.select(*COLUMNS, BUCKET).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(path))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current table without its bucket column, in the feed's column order."""
-    return spark.read.parquet(path).select(*[f.name for f in schemas.PUBLICATIONS.fields])
+    return spark.read.parquet(path).select(*COLUMNS)

@@ -129,7 +129,9 @@ cal AS (
 ),
 monthly AS (
   SELECT cal.m, CAST(coalesce(counts.n, 0) AS BIGINT) AS publications FROM cal LEFT JOIN counts USING (m)
-)
+)"""
+
+_MONTHLY_SELECT = """
 SELECT strftime(m, '%Y-%m') AS month, publications,
   CAST(median(publications) OVER () AS DOUBLE) AS median_publications
 FROM monthly"""
@@ -138,6 +140,9 @@ _CUMULATIVE = """
 SELECT date, CAST(sum(count(pubid)) OVER (ORDER BY date) AS BIGINT) AS cumulative_publications
 FROM prepared WHERE date IS NOT NULL GROUP BY date"""
 
+_MONTHLY_CTES = _MONTHLY
+_MONTHLY = _MONTHLY_CTES + _MONTHLY_SELECT
+
 
 def _leaderboard(order: str) -> str:
     return f"""
@@ -241,6 +246,30 @@ CORPUS_ORG_SITE_METRICS_SQL = "WITH" + _CORPUS + _SITES + "\nSELECT * FROM sites
 CORPUS_COUNTRY_LEADERBOARD_SQL = "WITH" + _CORPUS + _COUNTRIES + _country_board(
     "publications DESC NULLS LAST, country_code, country")
 
+
+
+def _refresh_counts(base_name: str, base: str, prefix: str) -> str:
+    return f"""
+SELECT '{base_name}' AS report, count(*) AS rows FROM {base}
+UNION ALL SELECT '{prefix}cumulative_publications', count(DISTINCT date) FROM prepared WHERE date IS NOT NULL
+UNION ALL SELECT '{prefix}monthly_publications', count(*) FROM monthly
+UNION ALL SELECT '{prefix}topic_leaderboard', count(*) FROM board
+UNION ALL SELECT '{prefix}topic_map_points', count(*)
+  FROM (SELECT DISTINCT name, latitude, longitude, country FROM topic WHERE name IS NOT NULL)"""
+
+
+DASHBOARD_REFRESH_SQL = "WITH" + _PREPARED + _TOPIC + _SITES + _COUNTRIES + _MONTHLY_CTES + _refresh_counts(
+    "prepared_extract", "prepared", "") + """
+UNION ALL SELECT 'org_map_points', count(*) FROM sites
+UNION ALL SELECT 'country_choropleth', count(*) FROM countries
+UNION ALL SELECT 'country_leaderboard', count(*) FROM countries"""
+CORPUS_DASHBOARD_REFRESH_SQL = "WITH" + _CORPUS + _TOPIC + _SITES + _COUNTRIES + _MONTHLY_CTES + _refresh_counts(
+    "full_extract", "full_extract", "corpus_") + """
+UNION ALL SELECT 'corpus_org_site_metrics', count(*) FROM sites
+UNION ALL SELECT 'corpus_country_leaderboard', count(*) FROM countries"""
+CORPUS_COUNTRY_METRICS_SQL = "WITH" + _CORPUS + _COUNTRIES + """
+SELECT country_code, country, publications, altmetrics_score, times_cited FROM countries"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -281,4 +310,12 @@ ORACLE_SQL = {
     "corpus_topic_map_points": CORPUS_TOPIC_MAP_POINTS_SQL,
     "corpus_org_site_metrics": CORPUS_ORG_SITE_METRICS_SQL,
     "corpus_country_leaderboard": CORPUS_COUNTRY_LEADERBOARD_SQL,
+    "scan_extract_csv": SCAN_EXTRACT_JSONL_SQL,
+    "stream_current_publications": CURRENT_PUBLICATIONS_SQL,
+    "stream_export_ingest": PREPARED_EXTRACT_SQL,
+    "stream_corpus_monthly_publications": CORPUS_MONTHLY_PUBLICATIONS_SQL,
+    "stream_corpus_country_metrics": CORPUS_COUNTRY_METRICS_SQL,
+    "dashboard_refresh": DASHBOARD_REFRESH_SQL,
+    "incremental_report_refresh": DASHBOARD_REFRESH_SQL,
+    "corpus_dashboard_refresh": CORPUS_DASHBOARD_REFRESH_SQL,
 }

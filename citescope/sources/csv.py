@@ -20,8 +20,9 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -52,4 +53,4 @@ def scan_extract_csv(spark: SparkSession, path: str, leading: tuple[str, ...] =
 def sink_extract_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write extract rows as CSV with a header; arrays become JSON array text."""
     cols = [F.to_json(F.col(c)).alias(c) if c in _ARRAYS else F.col(c) for c in df.columns]
-    df.select(*cols).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.select(*cols).write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)

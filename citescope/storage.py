@@ -46,3 +46,11 @@ def write_table(df, path: str, mode: str = "errorifexists", partition_by: list[s
 def read_table(spark: SparkSession, path: str):
     """Read a Parquet table folder written by :func:`write_table`."""
     return spark.read.parquet(path)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
