@@ -38,7 +38,8 @@ def scan_extract_csv(spark: SparkSession, path: str, leading: tuple[str, ...] =
     extract columns (such as a line id).
     """
     columns = list(leading) + schemas.EXTRACT_COLUMNS
-    raw = spark.read.options(**CSV_OPTIONS).schema(_text_schema(columns)).csv(path)
+    # A null marker that never occurs keeps a quoted empty value as empty text; empty fields read as null.
+    raw = spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000").schema(_text_schema(columns)).csv(path)
     out = [F.col(c).try_cast("bigint").alias(c) for c in leading]
     for f in schemas.EXTRACT.fields:
         c = F.col(f.name)
