@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citescope import schemas
 from citescope.operators.current import latest_per_key
@@ -24,6 +25,8 @@ from citescope.storage import checkpoint_root, committed
 BUCKET = "id_bucket"
 DEFAULT_BUCKETS = 256
 COLUMNS = [f.name for f in schemas.PUBLICATIONS.fields]
+TABLE_SCHEMA = T.StructType(schemas.PUBLICATIONS.fields + [T.StructField(BUCKET, T.IntegerType())])
+CHANGES_SCHEMA = T.StructType(schemas.PUBLICATIONS.fields + [T.StructField("sign", T.IntegerType())])
 
 
 def bucket_of(key: str, buckets: int):
@@ -48,16 +51,16 @@ def merge_into_current(
     record_changes = changes_path is not None and not committed(spark, changes_path)
     if not committed(spark, path):
         if record_changes:
-            latest.select(*COLUMNS, F.lit(1).alias("sign")).write.mode("overwrite").parquet(changes_path)
+            latest.select(*COLUMNS, F.lit(1).cast("int").alias("sign")).write.mode("overwrite").parquet(changes_path)
         latest.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     # At most `buckets` distinct values: a bounded collect.
     touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
     if not touched:
         if record_changes:
-            latest.select(*COLUMNS, F.lit(1).alias("sign")).write.mode("overwrite").parquet(changes_path)
+            latest.select(*COLUMNS, F.lit(1).cast("int").alias("sign")).write.mode("overwrite").parquet(changes_path)
         return
-    before = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*COLUMNS, BUCKET)
+    before = spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col(BUCKET).isin(touched)).select(*COLUMNS, BUCKET)
     if record_changes:
         old = before.select("id", F.col("ingested_at").alias("_old"))
         added = (
@@ -66,7 +69,7 @@ def merge_into_current(
             .select(*COLUMNS)
         )
         removed = before.join(added.select("id"), "id", "left_semi").select(*COLUMNS)
-        changes = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+        changes = added.withColumn("sign", F.lit(1).cast("int")).unionByName(removed.withColumn("sign", F.lit(-1).cast("int")))
         changes.write.mode("overwrite").parquet(changes_path)
     merged = latest_per_key(before.unionByName(latest), "id", "ingested_at")
     # Detach the result from the files it is about to replace.
@@ -77,4 +80,9 @@ def merge_into_current(
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current table without its bucket column, in the feed's column order."""
-    return spark.read.parquet(path).select(*COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*COLUMNS)
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """A change table written by :func:`merge_into_current`: records with their sign."""
+    return spark.read.schema(CHANGES_SCHEMA).parquet(path)

@@ -9,16 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citescope import schemas
 from citescope.operators.prepare import prepare_extract
 from citescope.sources.jsonl import typed_fields, classify_lines
-from citescope.storage import read_table, write_table
+from citescope.storage import write_table
 
 PARSED = "parsed"
 PREPARED = "prepared_extract"
 QUARANTINE_KIND = "malformed"
 
+# Layout of a parsed table; declared so that a table with no rows still reads.
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("file", T.StringType()), T.StructField("line", T.StringType())]
+    + schemas.EXTRACT.fields
+    + [T.StructField("kind", T.StringType())]
+)
+
 
 def parse_to_table(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``lines`` (line_id, file, line) parsed, partitioned by ``kind`` = row or malformed."""
@@ -36,12 +44,12 @@ def parse_to_table(lines: DataFrame, path: str, mode: str = "errorifexists") ->
 
 def parsed_rows(spark: SparkSession, path: str) -> DataFrame:
     """The well-formed rows of a parsed table: line_id and the 21 extract columns."""
-    return read_table(spark, path).where(F.col("kind") == "row").select("line_id", *schemas.EXTRACT_COLUMNS)
+    return spark.read.schema(PARSED_SCHEMA).parquet(path).where(F.col("kind") == "row").select("line_id", *schemas.EXTRACT_COLUMNS)
 
 
 def quarantined(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines of a parsed table, columns as stored."""
-    return read_table(spark, path).where(F.col("kind") == QUARANTINE_KIND).select("line_id", "file", "line")
+    return spark.read.schema(PARSED_SCHEMA).parquet(path).where(F.col("kind") == QUARANTINE_KIND).select("line_id", "file", "line")
 
 
 def ingest_extract_lines(

@@ -24,7 +24,7 @@ from citescope.functions.dates import month_label, parse_date
 from citescope.operators.affiliations import attach_organizations
 from citescope.operators.countries import normalize_country_code
 from citescope.operators.timeseries import with_monthly_median
-from citescope.plans.current_table import merge_into_current
+from citescope.plans.current_table import merge_into_current, read_changes
 from citescope.storage import read_table, write_table
 from citescope.streaming.feeds import publication_stream, run_until_caught_up
 
@@ -64,7 +64,7 @@ def maintain_report(
     def apply(batch: DataFrame, epoch: int) -> None:
         changes_path = f"{work_dir}/changes/batch={epoch}"
         merge_into_current(spark, batch, current_path, changes_path=changes_path)
-        delta = delta_of(spark.read.parquet(changes_path))
+        delta = delta_of(read_changes(spark, changes_path))
         previous = _previous_state(spark, state_root, epoch, empty_state())
         state = fold(previous.unionByName(delta))
         write_table(state, f"{state_root}/batch={epoch}", mode="overwrite")

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citescope import schemas
 from citescope.operators.prepare import prepare_extract
-from citescope.plans.ingest import parse_to_table, parsed_rows
+from citescope.plans.ingest import PARSED_SCHEMA, parse_to_table, parsed_rows
 from citescope.plans.refresh import dashboard_reports, write_reports
 from citescope.storage import read_table, write_table
 from citescope.streaming.feeds import extract_line_stream, run_until_caught_up
@@ -52,7 +53,8 @@ def prepared_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quarantined lines ingested so far."""
-    parsed = read_table(spark, _paths(out_dir)["parsed"])
+    layout = T.StructType(PARSED_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+    parsed = spark.read.schema(layout).parquet(_paths(out_dir)["parsed"])
     return parsed.where(F.col("kind") == "malformed").select("line_id", "file", "line")
 
 
