@@ -3,8 +3,8 @@
 Extract files are written by hand-run exports, so lines arrive padded, blank,
 truncated, with numbers written as quoted text and with keys missing. Parsing stays
 on the JVM: ``from_json`` reads every numeric field as text so that ``12`` and
-``"12"`` both survive, and two wrapped structure checks reject trailing garbage,
-which ``from_json`` alone would ignore.
+``"12"`` both survive, and a wrapped structure check rejects trailing text, which
+``from_json`` alone would ignore.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citescope import schemas
-from citescope.functions.dates import strip_space
 
 _CORRUPT = "_corrupt_record"
 
@@ -37,34 +36,26 @@ _JSON_OPTIONS = {
 _INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
-def _trimmed(line: Column) -> Column:
-    return strip_space(line)
-
-
 def is_blank(line: Column) -> Column:
     """Null, empty or white-space-only line text."""
-    return F.coalesce(_trimmed(line) == F.lit(""), F.lit(True))
+    return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
 def is_single_object(line: Column) -> Column:
-    """True when the trimmed text is exactly one well-formed JSON object.
+    """True when the text, ignoring surrounding white space, is exactly one JSON object.
 
-    Wrapping the text as an array element catches trailing text that starts with
-    ``}`` or a second value; wrapping it as an object member catches trailing text
-    that starts with ``]``. Together with the strict ``from_json`` parse this leaves
-    nothing after the object.
+    The text must open with ``{``, and wrapped as ``[text,0]`` it must be an array of
+    exactly two elements: trailing text that starts with ``]`` closes the array early,
+    a second value adds an element, and anything else is a syntax error. The strict
+    ``from_json`` parse then rejects what the lenient structure check lets through,
+    such as single-quoted strings.
     """
-    t = _trimmed(line)
-    return F.coalesce(
-        t.startswith("{")
-        & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == F.lit(1))
-        & F.json_object_keys(F.concat(F.lit('{"w":'), t, F.lit("}"))).isNotNull(),
-        F.lit(False),
-    )
+    wrapped = F.concat(F.lit("["), line, F.lit(",0]"))
+    return F.coalesce(line.rlike(r"^\s*\{") & (F.json_array_length(wrapped) == F.lit(2)), F.lit(False))
 
 
 def _parsed(line: Column) -> Column:
-    return F.from_json(_trimmed(line), _PARSE_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(line, _PARSE_SCHEMA, _JSON_OPTIONS)
 
 
 def typed_fields(parsed: Column) -> list[Column]:
@@ -82,13 +73,12 @@ def typed_fields(parsed: Column) -> list[Column]:
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Tag each line with ``_kind`` (blank, row or malformed) and its parse result ``_j``."""
     line = F.col(line_col)
-    parsed = _parsed(line)
     kind = (
         F.when(is_blank(line), F.lit("blank"))
-        .when(is_single_object(line) & parsed.getField(_CORRUPT).isNull() & parsed.isNotNull(), F.lit("row"))
+        .when(is_single_object(line) & _parsed(line).getField(_CORRUPT).isNull(), F.lit("row"))
         .otherwise(F.lit("malformed"))
     )
-    return lines.withColumn("_j", parsed).withColumn("_kind", kind)
+    return lines.withColumn("_kind", kind).withColumn("_j", _parsed(line))
 
 
 def parse_extract_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
