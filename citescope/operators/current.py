@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str = "id", version: str = "ingested_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``, all columns unchanged.
 
-    Rows equal in key and version are copies, so any of them may be kept. This is a
-    plain aggregation: ``max_by`` combines map-side before the shuffle, so a key that
-    is delivered very often is collapsed in every input partition rather than sent
-    whole to one task.
+    Rows equal in key and version are copies, so any of them may be kept. Filtering
+    ``row_number() = 1`` lets Spark plan a group limit in two steps: each input
+    partition keeps only its latest row per key before the shuffle, so a key that is
+    delivered very often is collapsed map-side rather than sent whole to one task.
+    Unlike an aggregate over a struct of all columns, the window passes columns
+    through, so later projections prune the scan and the shuffle.
     """
-    others = [c for c in df.columns if c != key]
-    record = F.struct(*[F.col(c) for c in others])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(record, F.col(version)).alias("_r"))
-        .select(key, *[F.col("_r").getField(c).alias(c) for c in others])
-    )
+    latest_first = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
+    return df.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_publications(pubs: DataFrame) -> DataFrame:
@@ -29,4 +26,4 @@ def current_publications(pubs: DataFrame) -> DataFrame:
     Late rows with an older ``ingested_at`` never replace a newer one, exact copies
     collapse to one row, and nothing else is cleaned.
     """
-    return latest_per_key(pubs, "id", "ingested_at").select(*pubs.columns)
+    return latest_per_key(pubs, "id", "ingested_at")

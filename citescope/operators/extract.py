@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citescope.operators.affiliations import attach_organizations, explode_affiliations, flatten_fields
+from citescope.operators.current import current_publications, latest_per_key
+
+# Broadcast the chosen publication keys only up to this many rows; beyond it Spark picks the join.
+BROADCAST_KEYS_LIMIT = 1_000_000
 
 
 def _score_key():
@@ -33,20 +37,45 @@ def top_n_by_score(extract: DataFrame, n: int | None = 10_000) -> DataFrame:
     ).limit(n)
 
 
+def _top_keys(current: DataFrame, n: int, keys: list[str]) -> DataFrame:
+    """Keys of the n best current publications with organizations, by score then id.
+
+    Every pair of a publication shares its score and pubid, and every publication with
+    a non-empty array gives at least one pair, so the top n pairs come from these n
+    publications. The top-k carries only the key columns.
+    """
+    ranked = current.where(F.size("research_orgs") > 0).select(*keys, _score_key().alias("_score"))
+    top = ranked.orderBy(F.col("_score").desc_nulls_last(), F.col("id").asc_nulls_last()).limit(n).select(*keys)
+    return F.broadcast(top) if n <= BROADCAST_KEYS_LIMIT else top
+
+
+def _extract_of(chosen: DataFrame, orgs: DataFrame, n: int) -> DataFrame:
+    # Only the registry rows the chosen pairs use; Spark broadcasts the few ids when small.
+    used = explode_affiliations(chosen).select(F.col("org_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    registry = orgs.join(used, "id", "left_semi")
+    return top_n_by_score(build_full_extract(chosen, registry), n)
+
+
 def build_extract(current: DataFrame, orgs: DataFrame, n: int | None = 10_000) -> DataFrame:
-    """The dashboard extract: the n highest-scoring pairs of the current corpus.
+    """The dashboard extract from current publications (one row per id): the n highest-scoring pairs.
 
-    Pairs, not publications, are counted, so the limit may split a publication. Every
-    pair of a publication shares its score and pubid, and every publication with a
-    non-empty array gives at least one pair, so the top n pairs come from the top n
-    such publications. Taking those first runs the top-k on publication rows before
-    the unnest and the registry join, which then handle at most n publications.
+    Pairs, not publications, are counted, so the limit may split a publication.
     """
     if n is None:
         return build_full_extract(current, orgs)
-    candidates = (
-        current.where(F.size("research_orgs") > 0)
-        .orderBy(_score_key().desc_nulls_last(), F.col("id").asc_nulls_last())
-        .limit(n)
-    )
-    return top_n_by_score(build_full_extract(candidates, orgs), n)
+    chosen = current.join(_top_keys(current, n, ["id"]), "id", "left_semi")
+    return _extract_of(chosen, orgs, n)
+
+
+def build_extract_from_feed(feed: DataFrame, orgs: DataFrame, n: int | None = 10_000) -> DataFrame:
+    """The dashboard extract straight from the raw feed.
+
+    The dedupe that finds current records runs on narrow key columns only; the chosen
+    versions' full rows then come from a second scan of the feed filtered by a
+    semi-join on (id, ingested_at), so the wide rows are never shuffled.
+    """
+    if n is None:
+        return build_full_extract(current_publications(feed), orgs)
+    keys = _top_keys(current_publications(feed), n, ["id", "ingested_at"])
+    chosen = latest_per_key(feed.join(keys, ["id", "ingested_at"], "left_semi"), "id", "ingested_at")
+    return _extract_of(chosen.select(*feed.columns), orgs, n)

@@ -52,7 +52,7 @@ def merge_into_current(
     if not committed(spark, path):
         if record_changes:
             latest.select(*COLUMNS, F.lit(1).cast("int").alias("sign")).write.mode("overwrite").parquet(changes_path)
-        latest.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        _write_buckets(latest, path)
         return
     # At most `buckets` distinct values: a bounded collect.
     touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
@@ -74,8 +74,15 @@ def merge_into_current(
     merged = latest_per_key(before.unionByName(latest), "id", "ingested_at")
     # Detach the result from the files it is about to replace.
     merged = merged.select(*COLUMNS, BUCKET).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(path))
+    _write_buckets(merged, path, dynamic=True)
+
+
+def _write_buckets(df: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Write one file per bucket: the rows are deduplicated already, so buckets are even."""
+    writer = df.repartition(F.col(BUCKET)).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(path)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

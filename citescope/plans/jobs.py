@@ -94,7 +94,7 @@ def current_publications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 10,000-pair dashboard extract, save it as JSON lines and return the saved rows."""
-    ext = extract_ops.build_extract(current_records(spark, data_dir), organizations(spark, data_dir), 10_000)
+    ext = extract_ops.build_extract_from_feed(publications(spark, data_dir), organizations(spark, data_dir), 10_000)
     path = fresh_dir(spark, "extract_jsonl")
     jsonl.sink_extract_jsonl(ext, path)
     return jsonl.scan_extract_jsonl(spark, path)
@@ -107,7 +107,7 @@ def build_full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_extract_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of the extract through JSON-lines files in a fresh folder."""
-    ext = extract_ops.build_extract(current_records(spark, data_dir), organizations(spark, data_dir), 10_000)
+    ext = extract_ops.build_extract_from_feed(publications(spark, data_dir), organizations(spark, data_dir), 10_000)
     path = fresh_dir(spark, "export_jsonl")
     jsonl.sink_extract_jsonl(ext, path, mode="errorifexists")
     return jsonl.scan_extract_jsonl(spark, path)

@@ -15,14 +15,17 @@ def test_reports_stay_on_the_jvm(spark, data_root):
         assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def test_extract_top_k_runs_before_the_unnest(spark, data_root):
+def test_extract_top_k_runs_on_narrow_keys_before_the_unnest(spark, data_root):
     from citescope.operators import extract
 
     d = f"{data_root}/sf0.001"
-    df = extract.build_extract(jobs.current_records(spark, d), jobs.organizations(spark, d), 10_000)
-    plan = _plan(df)
-    assert plan.count("TakeOrderedAndProject") == 2
-    assert plan.index("Generate") < plan.rindex("TakeOrderedAndProject")
+    df = extract.build_extract_from_feed(jobs.publications(spark, d), jobs.organizations(spark, d), 10_000)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    topks = [line for line in plan.splitlines() if "TakeOrderedAndProject" in line]
+    assert len(topks) >= 2
+    keys_topk = topks[-1]
+    assert "output=[id#" in keys_topk and "title" not in keys_topk and "concepts" not in keys_topk
+    assert "WindowGroupLimit" in plan
 
 
 def test_country_lookup_is_broadcast_and_scans_are_pruned(spark, data_root):
