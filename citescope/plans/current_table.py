@@ -1,31 +1,38 @@
-"""A current-publications table kept by merging deliveries into it.
+"""A current-publications table kept by appending deliveries and resolving the latest at read time.
 
-The table is partitioned into hash buckets of ``id``. A merge reads only the buckets
-its deliveries touch, keeps the latest record per id over the stored and the new
-rows, and replaces just those buckets (dynamic partition overwrite). Merging is
-idempotent: applying the same deliveries twice leaves the table unchanged, which is
-what makes stream replays after a restart safe.
+The table is a log of record versions partitioned by generation and by hash bucket
+of ``id`` (``gen=<g>/id_bucket=<b>``). A merge appends one generation and never
+rewrites or deletes earlier ones; the current record of an id is its version with
+the latest ``ingested_at`` over all generations, so late rows with an older
+``ingested_at`` and exact re-deliveries never change what readers see. A merge whose
+generation has already committed is skipped, which makes stream replays after a
+restart safe.
 
 A merge can also record its changes: the records that won (sign +1) and the stored
-versions they replaced (sign -1). The change table is written before the current
-table is touched and is not recomputed once committed, so a replayed merge reports
-the same changes as the first attempt.
+versions they replace (sign -1). Finding the stored versions reads only the buckets
+the deliveries touch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citescope import schemas
 from citescope.operators.current import latest_per_key
-from citescope.storage import checkpoint_root, committed
+from citescope.storage import checkpoint_root, committed, write_once
 
 BUCKET = "id_bucket"
-DEFAULT_BUCKETS = 256
+GENERATION = "gen"
+DEFAULT_BUCKETS = 32
 COLUMNS = [f.name for f in schemas.PUBLICATIONS.fields]
-TABLE_SCHEMA = T.StructType(schemas.PUBLICATIONS.fields + [T.StructField(BUCKET, T.IntegerType())])
+TABLE_SCHEMA = T.StructType(
+    schemas.PUBLICATIONS.fields
+    + [T.StructField(GENERATION, T.StringType()), T.StructField(BUCKET, T.IntegerType())]
+)
 CHANGES_SCHEMA = T.StructType(schemas.PUBLICATIONS.fields + [T.StructField("sign", T.IntegerType())])
 
 
@@ -34,60 +41,66 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+
+
 def merge_into_current(
     spark: SparkSession,
     deliveries: DataFrame,
     path: str,
     buckets: int = DEFAULT_BUCKETS,
     changes_path: str | None = None,
+    generation: str | None = None,
 ) -> None:
-    """Upsert ``deliveries`` into the table at ``path``: a row wins only with a later ``ingested_at``."""
-    checkpoint_root(spark)
-    latest = (
-        latest_per_key(deliveries.select(*COLUMNS), "id", "ingested_at")
-        .withColumn(BUCKET, bucket_of("id", buckets))
-        .checkpoint(eager=True)
-    )
+    """Upsert ``deliveries`` into the table at ``path``: a row wins only with a later ``ingested_at``.
+
+    ``generation`` names this merge (a stream passes its batch id); a merge whose
+    generation is already committed does nothing.
+    """
+    gen = generation if generation is not None else uuid.uuid4().hex
+    target = f"{path}/{GENERATION}={gen}"
     record_changes = changes_path is not None and not committed(spark, changes_path)
-    if not committed(spark, path):
-        if record_changes:
-            latest.select(*COLUMNS, F.lit(1).cast("int").alias("sign")).write.mode("overwrite").parquet(changes_path)
-        _write_buckets(latest, path)
-        return
-    # At most `buckets` distinct values: a bounded collect.
-    touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
-    if not touched:
-        if record_changes:
-            latest.select(*COLUMNS, F.lit(1).cast("int").alias("sign")).write.mode("overwrite").parquet(changes_path)
+    if committed(spark, target) and not record_changes:
         return
-    before = spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col(BUCKET).isin(touched)).select(*COLUMNS, BUCKET)
+    latest = latest_per_key(deliveries.select(*COLUMNS), "id", "ingested_at").withColumn(BUCKET, bucket_of("id", buckets))
     if record_changes:
-        old = before.select("id", F.col("ingested_at").alias("_old"))
-        added = (
-            latest.join(old, "id", "left")
-            .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old")))
-            .select(*COLUMNS)
-        )
-        removed = before.join(added.select("id"), "id", "left_semi").select(*COLUMNS)
-        changes = added.withColumn("sign", F.lit(1).cast("int")).unionByName(removed.withColumn("sign", F.lit(-1).cast("int")))
-        changes.write.mode("overwrite").parquet(changes_path)
-    merged = latest_per_key(before.unionByName(latest), "id", "ingested_at")
-    # Detach the result from the files it is about to replace.
-    merged = merged.select(*COLUMNS, BUCKET).checkpoint(eager=True)
-    _write_buckets(merged, path, dynamic=True)
-
-
-def _write_buckets(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Write one file per bucket: the rows are deduplicated already, so buckets are even."""
-    writer = df.repartition(F.col(BUCKET)).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(BUCKET).parquet(path)
+        # Used three times below; pin it so every use sees the same rows.
+        checkpoint_root(spark)
+        latest = latest.checkpoint(eager=True)
+        if _has_versions(spark, path, gen):
+            # At most `buckets` distinct values: a bounded collect.
+            touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
+            stored = latest_per_key(
+                _versions(spark, path).where(F.col(BUCKET).isin(touched) & (F.col(GENERATION) != gen)),
+                "id", "ingested_at",
+            ).select(*COLUMNS)
+            old = stored.select("id", F.col("ingested_at").alias("_old"))
+            added = (
+                latest.join(old, "id", "left")
+                .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old")))
+                .select(*COLUMNS)
+            )
+            removed = stored.join(added.select("id"), "id", "left_semi").select(*COLUMNS)
+            changes = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+        else:
+            changes = latest.select(*COLUMNS, F.lit(1).alias("sign"))
+        write_once(changes.withColumn("sign", F.col("sign").cast("int")), changes_path)
+    # One file per bucket: the rows are deduplicated already, so buckets are even.
+    write_once(latest.repartition(F.col(BUCKET)), target, partition_by=[BUCKET])
+
+
+def _has_versions(spark: SparkSession, path: str, gen: str) -> bool:
+    try:
+        # One row at most: whether any other generation exists.
+        return _versions(spark, path).where(F.col(GENERATION) != gen).limit(1).count() > 0
+    except Exception:
+        return False
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current table without its bucket column, in the feed's column order."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*COLUMNS)
+    """The current record of each id over all generations, in the feed's column order."""
+    return latest_per_key(_versions(spark, path), "id", "ingested_at").select(*COLUMNS)
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:

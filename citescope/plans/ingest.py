@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from citescope import schemas
 from citescope.operators.prepare import prepare_extract
 from citescope.sources.jsonl import typed_fields, classify_lines
-from citescope.storage import write_table
+from citescope.storage import write_once, write_table
 
 PARSED = "parsed"
 PREPARED = "prepared_extract"
@@ -29,7 +29,10 @@ PARSED_SCHEMA = T.StructType(
 
 
 def parse_to_table(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``lines`` (line_id, file, line) parsed, partitioned by ``kind`` = row or malformed."""
+    """Write ``lines`` (line_id, file, line) parsed, partitioned by ``kind`` = row or malformed.
+
+    ``mode="once"`` writes only if no earlier write to ``path`` committed.
+    """
     tagged = classify_lines(lines).where(F.col("_kind") != "blank")
     is_row = F.col("_kind") == "row"
     out = tagged.select(
@@ -39,7 +42,10 @@ def parse_to_table(lines: DataFrame, path: str, mode: str = "errorifexists") ->
         *[F.when(is_row, c).alias(f.name) for c, f in zip(typed_fields(F.col("_j")), schemas.EXTRACT.fields)],
         F.col("_kind").alias("kind"),
     )
-    write_table(out, path, mode, partition_by=["kind"])
+    if mode == "once":
+        write_once(out, path, partition_by=["kind"])
+    else:
+        write_table(out, path, mode, partition_by=["kind"])
 
 
 def parsed_rows(spark: SparkSession, path: str) -> DataFrame:

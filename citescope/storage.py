@@ -54,3 +54,20 @@ def committed(spark: SparkSession, path: str) -> bool:
     marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(marker))
+
+
+def write_once(df, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` to ``path`` unless a write there has already committed; never deletes anything.
+
+    A replayed step finds its earlier output committed and skips it. An earlier attempt
+    that failed before committing left no visible data files, so appending completes
+    it. Returns True when this call wrote the data.
+    """
+    spark = df.sparkSession
+    if committed(spark, path):
+        return False
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True

@@ -4,8 +4,9 @@ Every micro-batch merges its deliveries into the current-publications table and
 records the changes: winning records with sign +1 and the versions they replace
 with sign -1, so a re-delivery takes back its earlier pairs. The changes are folded
 into a small state table versioned by batch id (``state/batch=N`` is built from the
-previous version and batch N's changes only), so a replayed batch rebuilds the same
-version. The report is rendered from the newest state after each batch.
+previous version and batch N's changes only, and written once), so a replayed batch
+finds its version in place. After each batch the report is written as
+``report/batch=N``; the newest version is the maintained result.
 
 Monthly state is one row per month. Country state is one row per (country, score):
 keeping the pair count of every score lets a maximum fall when the version holding
@@ -25,7 +26,7 @@ from citescope.operators.affiliations import attach_organizations
 from citescope.operators.countries import normalize_country_code
 from citescope.operators.timeseries import with_monthly_median
 from citescope.plans.current_table import merge_into_current, read_changes
-from citescope.storage import read_table, write_table
+from citescope.storage import committed, read_table, write_once
 from citescope.streaming.feeds import publication_stream, run_until_caught_up
 
 
@@ -58,21 +59,29 @@ def maintain_report(
     """Run the feed stream until caught up, keeping ``render(state)`` written after each batch."""
     current_path = f"{work_dir}/current_publications"
     state_root = f"{work_dir}/state"
-    report_path = f"{work_dir}/report"
+    report_root = f"{work_dir}/report"
     stream = publication_stream(spark, landing, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         changes_path = f"{work_dir}/changes/batch={epoch}"
-        merge_into_current(spark, batch, current_path, changes_path=changes_path)
-        delta = delta_of(read_changes(spark, changes_path))
-        previous = _previous_state(spark, state_root, epoch, empty_state())
-        state = fold(previous.unionByName(delta))
-        write_table(state, f"{state_root}/batch={epoch}", mode="overwrite")
-        latest = read_table(spark, f"{state_root}/batch={epoch}")
-        write_table(render(latest), report_path, mode="overwrite")
+        merge_into_current(spark, batch, current_path, changes_path=changes_path, generation=str(epoch))
+        state_path = f"{state_root}/batch={epoch}"
+        if not committed(spark, state_path):
+            delta = delta_of(read_changes(spark, changes_path))
+            previous = _previous_state(spark, state_root, epoch, empty_state())
+            write_once(fold(previous.unionByName(delta)), state_path)
+        write_once(render(read_table(spark, state_path)), f"{report_root}/batch={epoch}")
 
     run_until_caught_up(stream, apply, checkpoint, name)
-    return read_table(spark, report_path)
+    return newest_version(spark, report_root)
+
+
+def newest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the newest ``batch=N`` version under ``root``."""
+    versions = read_table(spark, root)
+    # One row: the newest version number.
+    last = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == last).drop("batch")
 
 
 # ---- monthly pair counts -----------------------------------------------------------------------

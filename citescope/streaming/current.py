@@ -19,12 +19,13 @@ def run_current_publications(
     """Upsert every landed, not yet processed feed file into the current table, then return the table.
 
     A row replaces the stored one only with a later ``ingested_at``. Each micro-batch
-    merge is idempotent, so a batch replayed after a stop changes nothing twice.
+    appends one generation named after its batch id; a replayed batch finds its
+    generation committed and changes nothing twice.
     """
     stream = publication_stream(spark, landing, max_files_per_trigger)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        merge_into_current(spark, batch, table, buckets)
+        merge_into_current(spark, batch, table, buckets, generation=str(epoch))
 
     run_until_caught_up(stream, upsert, checkpoint, "current_publications")
     return read_current(spark, table)

@@ -1,14 +1,17 @@
 """Ingest landed extract files exactly once, and keep the dashboard reports current.
 
 Each micro-batch writes its parsed lines and prepared rows into folders named after
-its batch id, replacing whatever a failed earlier attempt of the same batch left
-there. The stream's checkpoint records which files each batch covered, so after a
-stop the next run replays at most the unfinished batch and then moves on: no line
-is lost and none is counted twice.
+its batch id, once: a replayed batch finds them committed and skips them. The
+stream's checkpoint records which files each batch covered, so after a stop the
+next run replays at most the unfinished batch and then moves on: no line is lost
+and none is counted twice. Nothing is ever deleted or rewritten.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,7 @@ from citescope import schemas
 from citescope.operators.prepare import prepare_extract
 from citescope.plans.ingest import PARSED_SCHEMA, parse_to_table, parsed_rows
 from citescope.plans.refresh import dashboard_reports, write_reports
-from citescope.storage import read_table, write_table
+from citescope.storage import read_table, write_once
 from citescope.streaming.feeds import extract_line_stream, run_until_caught_up
 
 
@@ -39,9 +42,9 @@ def run_export_ingest(
 
     def ingest(batch: DataFrame, epoch: int) -> None:
         parsed = f"{paths['parsed']}/batch={epoch}"
-        parse_to_table(batch, parsed, mode="overwrite")
+        parse_to_table(batch, parsed, mode="once")
         rows = parsed_rows(spark, parsed)
-        write_table(prepare_extract(rows, iso), f"{paths['prepared']}/batch={epoch}", mode="overwrite")
+        write_once(prepare_extract(rows, iso), f"{paths['prepared']}/batch={epoch}")
 
     run_until_caught_up(stream, ingest, checkpoint, "export_ingest")
 
@@ -66,12 +69,15 @@ def refresh_reports_incrementally(
     checkpoint: str,
     metric: str = "publications",
 ) -> DataFrame:
-    """Ingest the files that arrived since the last run, then rewrite the seven report tables.
+    """Ingest the files that arrived since the last run, then write the seven reports afresh.
 
+    Each run writes its report tables into a new folder ``reports/run=<id>``, so the
+    newest run folder holds the current reports and earlier ones are never touched.
     Returns one row per table (``prepared_extract`` and each report) with its row count.
     """
     builders = dashboard_reports(metric)
     run_export_ingest(spark, landing, iso, out_dir, checkpoint)
     paths = _paths(out_dir)
     prepared = prepared_table(spark, out_dir)
-    return write_reports(spark, prepared, "prepared_extract", paths["prepared"], builders, paths["reports"], "overwrite")
+    run_dir = f"{paths['reports']}/run={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    return write_reports(spark, prepared, "prepared_extract", paths["prepared"], builders, run_dir)
