@@ -86,3 +86,48 @@ def test_export_ingest_stream_is_exactly_once(spark, scratch):
     assert got == {1: (datetime.date(2020, 1, 2), "GBR", 3), 4: (datetime.date(2020, 1, 1), None, None)}
     assert [r.line_id for r in ingest.quarantine_table(spark, f"{scratch}/out").collect()] == [2]
     parse_to_table(spark.createDataFrame(lines, schemas.EXTRACT_LINES), f"{scratch}/batch_parse")
+
+
+class _FailOnce:
+    """Wraps a function so that its first call raises, as a crash in the middle of a batch would."""
+
+    def __init__(self, fn):
+        self.fn, self.failed = fn, False
+
+    def __call__(self, *args, **kwargs):
+        if not self.failed:
+            self.failed = True
+            raise RuntimeError("simulated crash")
+        return self.fn(*args, **kwargs)
+
+
+def test_ingest_batch_that_crashed_midway_is_completed_once(spark, scratch, monkeypatch):
+    import pytest
+
+    # Made-up extract lines for the test.
+    lines = [(i, "a.jsonl", '{"pubid": "p%d", "date": "2020-01-0%d"}' % (i, i)) for i in range(1, 6)]
+    iso = spark.createDataFrame(ISO, schemas.COUNTRY_CODES)
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(lines, schemas.EXTRACT_LINES).coalesce(1).write.parquet(f"{landing}/a")
+    # The parse of the batch commits, then preparing it fails.
+    monkeypatch.setattr(ingest, "prepare_extract", _FailOnce(ingest.prepare_extract))
+    with pytest.raises(Exception):
+        ingest.run_export_ingest(spark, f"{landing}/*", iso, f"{scratch}/out", f"{scratch}/ck")
+    ingest.run_export_ingest(spark, f"{landing}/*", iso, f"{scratch}/out", f"{scratch}/ck")
+    got = sorted(r.line_id for r in ingest.prepared_table(spark, f"{scratch}/out").collect())
+    assert got == [1, 2, 3, 4, 5]
+
+
+def test_corpus_batch_that_crashed_midway_counts_once(spark, scratch, monkeypatch):
+    import pytest
+
+    landing = f"{scratch}/landing"
+    _land(spark, WAVE1, f"{landing}/w1")
+    _land(spark, WAVE2, f"{landing}/w2")
+    # The changes and the current table of the first batch commit, then folding them fails.
+    monkeypatch.setattr(corpus, "fold_months", _FailOnce(corpus.fold_months))
+    with pytest.raises(Exception):
+        corpus.run_corpus_monthly_publications(spark, f"{landing}/*", f"{scratch}/m", f"{scratch}/ck")
+    monthly = corpus.run_corpus_monthly_publications(spark, f"{landing}/*", f"{scratch}/m", f"{scratch}/ck")
+    rows = _corpus_rows(spark, WAVE1 + WAVE2)
+    assert bag(monthly.collect()) == bag(reports.monthly_publications(rows).collect())
