@@ -278,6 +278,18 @@ def corpus_country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_leaderboard(corpus_rows(spark, data_dir), "publications")
 
 
+def publisher_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which publishers carry the most pairs of the current corpus, with top score and citations."""
+    return reports.publisher_leaderboard(corpus_rows(spark, data_dir), "publications")
+
+
+def concept_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current publications per month and extracted concept term."""
+    from citescope.operators.concepts import concept_trends as trends
+
+    return trends(current_records(spark, data_dir))
+
+
 # ---- refresh entry points -----------------------------------------------------------------------
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

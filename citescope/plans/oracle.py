@@ -270,6 +270,23 @@ UNION ALL SELECT 'corpus_country_leaderboard', count(*) FROM countries"""
 CORPUS_COUNTRY_METRICS_SQL = "WITH" + _CORPUS + _COUNTRIES + """
 SELECT country_code, country, publications, altmetrics_score, times_cited FROM countries"""
 
+PUBLISHER_LEADERBOARD_SQL = "WITH" + _FULL + """,
+board AS (
+  SELECT name_1 AS publisher, count(pubid) AS publications, max(score) AS altmetrics_score,
+    CAST(coalesce(sum(times_cited), 0) AS BIGINT) AS times_cited
+  FROM full_extract WHERE name_1 IS NOT NULL GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY publications DESC NULLS LAST, publisher) AS INTEGER) AS position, *
+FROM board"""
+CONCEPT_TRENDS_SQL = "WITH" + _CURRENT + f""",
+terms AS (
+  SELECT id, date_trunc('month', ({_date_rule('date')}))::DATE AS m,
+    unnest(list_distinct(list_transform(concepts, lambda x: x.concept))) AS concept
+  FROM cur
+)
+SELECT strftime(m, '%Y-%m') AS month, concept, count(*) AS publications
+FROM terms WHERE m IS NOT NULL AND concept IS NOT NULL GROUP BY ALL"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -318,4 +335,6 @@ ORACLE_SQL = {
     "dashboard_refresh": DASHBOARD_REFRESH_SQL,
     "incremental_report_refresh": DASHBOARD_REFRESH_SQL,
     "corpus_dashboard_refresh": CORPUS_DASHBOARD_REFRESH_SQL,
+    "publisher_leaderboard": PUBLISHER_LEADERBOARD_SQL,
+    "concept_trends": CONCEPT_TRENDS_SQL,
 }
