@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used by the tests.
+"""What each job returns, stated as DuckDB SQL over the source tables; the tests compare the two.
 
 Each constant is a standalone query over the source tables registered as views
 named ``publications``, ``organizations``, ``country_codes`` and ``extract_export``.
@@ -287,8 +287,8 @@ terms AS (
 SELECT strftime(m, '%Y-%m') AS month, concept, count(*) AS publications
 FROM terms WHERE m IS NOT NULL AND concept IS NOT NULL GROUP BY ALL"""
 
-# Query name -> reference SQL.
-ORACLE_SQL = {
+# Job name -> the SQL statement of its result.
+DUCKDB_SQL = {
     "current_publications": CURRENT_PUBLICATIONS_SQL,
     "build_extract": BUILD_EXTRACT_SQL,
     "build_full_extract": BUILD_FULL_EXTRACT_SQL,
