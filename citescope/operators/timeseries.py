@@ -6,18 +6,23 @@ whatever the corpus size; the single-partition windows below only ever see them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citescope.functions.dates import month_label
 
 
-def daily_counts(df: DataFrame) -> DataFrame:
-    """Pairs with a non-null pubid per non-null date; days without rows are absent."""
+def daily_counts(df: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Pairs with a non-null pubid per non-null date; days without rows are absent.
+
+    With ``weight``, each row stands for that many pairs (a publication row weighted
+    by the length of its organization array counts its pairs without unnesting them).
+    """
+    counted = F.count("pubid") if weight is None else F.sum(weight)
     return (
         df.where(F.col("date").isNotNull())
         .groupBy("date")
-        .agg(F.count("pubid").alias("publications"))
+        .agg(counted.cast("bigint").alias("publications"))
     )
 
 
@@ -27,14 +32,16 @@ def cumulative_counts(daily: DataFrame) -> DataFrame:
     return daily.select("date", F.sum("publications").over(w).cast("bigint").alias("cumulative_publications"))
 
 
-def monthly_counts(df: DataFrame) -> DataFrame:
+def monthly_counts(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """Rows per calendar month (pubid null or not), zero for empty months between the first and last.
 
     The month range comes from one min/max aggregate; ``sequence`` expands it into the
-    calendar, which is left-joined to the per-month counts.
+    calendar, which is left-joined to the per-month counts. With ``weight``, each row
+    stands for that many pairs.
     """
-    dated = df.where(F.col("date").isNotNull()).select(F.trunc("date", "MM").alias("month_start"))
-    counts = dated.groupBy("month_start").agg(F.count(F.lit(1)).alias("publications"))
+    w = F.lit(1) if weight is None else weight
+    dated = df.where(F.col("date").isNotNull()).select(F.trunc("date", "MM").alias("month_start"), w.alias("_w"))
+    counts = dated.groupBy("month_start").agg(F.sum("_w").cast("bigint").alias("publications"))
     calendar = dated.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )
@@ -56,14 +63,14 @@ def monthly_median(monthly: DataFrame) -> DataFrame:
     return monthly.agg(F.median("publications").cast("double").alias("median_publications"))
 
 
-def monthly_publications(df: DataFrame) -> DataFrame:
+def monthly_publications(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """``month`` as YYYY-MM, ``publications`` with zero months, and the median month on every row."""
-    series = with_monthly_median(monthly_counts(df))
+    series = with_monthly_median(monthly_counts(df, weight))
     return series.select(
         month_label("month_start").alias("month"), "publications", "median_publications"
     )
 
 
-def cumulative_publications(df: DataFrame) -> DataFrame:
+def cumulative_publications(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """Running total of pairs with a non-null pubid by date."""
-    return cumulative_counts(daily_counts(df))
+    return cumulative_counts(daily_counts(df, weight))

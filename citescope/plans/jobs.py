@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citescope import schemas
+from citescope.functions.text import VACCINE_KEYWORDS
 from citescope.operators import affiliations, countries, profile, topics, validation
+from citescope.operators import corpus as corpus_ops
 from citescope.operators import current as current_ops
 from citescope.operators import extract as extract_ops
 from citescope.operators.prepare import prepare_extract as prepare_rows
@@ -251,31 +253,41 @@ def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- whole-corpus reports -----------------------------------------------------------------------
+# Pairs are aggregated per organization id before the registry join; see operators.corpus.
 
 def corpus_cumulative_publications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cumulative_publications(corpus_rows(spark, data_dir))
+    return corpus_ops.corpus_cumulative_publications(current_records(spark, data_dir))
 
 
 def corpus_monthly_publications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_publications(corpus_rows(spark, data_dir))
+    return corpus_ops.corpus_monthly_publications(current_records(spark, data_dir))
 
 
 def corpus_topic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.topic_leaderboard(corpus_rows(spark, data_dir), "publications")
+    board = corpus_ops.corpus_topic_org_metrics(
+        current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir), VACCINE_KEYWORDS
+    )
+    return reports.leaderboard_of(board, "publications", ["name"])
 
 
 def corpus_topic_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.topic_map_points(corpus_rows(spark, data_dir), "publications")
+    sites = corpus_ops.corpus_topic_sites(
+        current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir), VACCINE_KEYWORDS
+    )
+    return sites.select("name", "latitude", "longitude", "country", "publications")
 
 
 def corpus_org_site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    from citescope.operators.rollups import org_site_metrics as sites
-
-    return sites(corpus_rows(spark, data_dir))
+    return corpus_ops.corpus_site_metrics(
+        current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir)
+    )
 
 
 def corpus_country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_leaderboard(corpus_rows(spark, data_dir), "publications")
+    board = corpus_ops.corpus_country_metrics(
+        current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir)
+    )
+    return reports.leaderboard_of(board, "publications", ["country_code", "country"])
 
 
 def publisher_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,18 @@ def test_keyword_filter_on_the_pair_table_reaches_the_scan(spark, data_root, scr
     d = f"{data_root}/sf0.001"
     pubs = jobs.publications(spark, d).where(F.col("year") >= 2021)
     assert "PushedFilters: [IsNotNull(year), GreaterThanOrEqual(year,2021)]" in _plan(pubs)
+
+
+def test_corpus_rollups_aggregate_per_organization_before_the_registry_join(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    from citescope.operators import corpus
+
+    metrics = corpus.corpus_country_metrics(
+        jobs.current_records(spark, d), jobs.organizations(spark, d), jobs.country_codes(spark, d)
+    )
+    lines = metrics._jdf.queryExecution().sparkPlan().toString().splitlines()
+    per_org = next(i for i, line in enumerate(lines) if "HashAggregate(keys=[org_id" in line)
+    registry_join = next(i for i, line in enumerate(lines) if "Join [org_id" in line)
+    assert registry_join < per_org
+    monthly = jobs.corpus_monthly_publications(spark, d)._jdf.queryExecution().sparkPlan().toString()
+    assert "organizations" not in monthly and "explode(research_orgs" not in monthly
