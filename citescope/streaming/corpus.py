@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope.functions.dates import month_label, parse_date
-from citescope.operators.affiliations import attach_organizations
 from citescope.operators.countries import normalize_country_code
 from citescope.operators.timeseries import with_monthly_median
 from citescope.plans.current_table import merge_into_current, read_changes
@@ -136,26 +135,37 @@ COUNTRY_STATE = "country_code string, country string, score double, pairs bigint
 
 
 def country_delta(changes: DataFrame, orgs: DataFrame, iso: DataFrame) -> DataFrame:
-    """Signed pair counts and citations per (alpha-3 code, country, score) of the changed records."""
+    """Signed pair counts and citations per (alpha-3 code, country, score) of the changed records.
+
+    Changed pairs are summed per (organization id, score) before the registry join, so
+    the join sees each organization once per distinct score, however many pairs it has.
+    """
+    s = F.col("altmetrics.score")
     pairs = changes.select(
         "sign",
         F.explode("research_orgs").alias("org_id"),
         F.col("metrics.times_cited").alias("times_cited"),
-        F.when(F.isnan("altmetrics.score"), F.lit(None).cast("double")).otherwise(F.col("altmetrics.score")).alias("score"),
-    )
-    located = attach_organizations(pairs, orgs).select(
-        "sign", "times_cited", "score",
-        F.col("address.country").alias("country"), F.col("address.country_code").alias("country_code"),
+        F.when(F.isnan(s), F.lit(None).cast("double")).otherwise(s).alias("score"),
     )
-    coded = normalize_country_code(located, iso, "country_code")
-    return (
-        coded.where(F.col("country_code").isNotNull() & F.col("country").isNotNull())
-        .groupBy("country_code", "country", "score")
+    per_org = (
+        pairs.where(F.col("org_id").isNotNull())
+        .groupBy("org_id", "score")
         .agg(
             F.sum("sign").cast("bigint").alias("pairs"),
             F.coalesce(F.sum(F.col("sign") * F.col("times_cited")), F.lit(0)).cast("bigint").alias("times_cited"),
         )
     )
+    registry = orgs.select(
+        F.col("id").alias("org_id"),
+        F.col("address.country").alias("country"),
+        F.col("address.country_code").alias("country_code"),
+    )
+    coded = normalize_country_code(per_org.join(registry, "org_id", "inner"), iso, "country_code")
+    return (
+        coded.where(F.col("country_code").isNotNull() & F.col("country").isNotNull())
+        .groupBy("country_code", "country", "score")
+        .agg(F.sum("pairs").cast("bigint").alias("pairs"), F.sum("times_cited").cast("bigint").alias("times_cited"))
+    )
 
 
 def fold_countries(rows: DataFrame) -> DataFrame:
