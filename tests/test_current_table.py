@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from citescope import schemas
 from citescope.operators.current import current_publications

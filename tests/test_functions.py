@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from citescope import schemas
 from citescope.functions.dates import parse_date
