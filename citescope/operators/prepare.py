@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citescope import schemas
 from citescope.functions.dates import month_of_year, parse_date
 from citescope.operators.countries import normalize_country_code
+from citescope.operators.projections import rename_columns
 
 
 def prepare_extract(rows: DataFrame, iso: DataFrame, on_unknown: str = "null", strict_dates: bool = False) -> DataFrame:
@@ -19,7 +20,7 @@ def prepare_extract(rows: DataFrame, iso: DataFrame, on_unknown: str = "null", s
     registry's text. A NaN score counts as missing. Extra leading columns such as
     ``line_id`` are kept.
     """
-    renamed = rows.withColumnsRenamed({"title": "journal_name", "name_1": "publisher"})
+    renamed = rename_columns(rows, {"title": "journal_name", "name_1": "publisher"})
     s = F.col("score")
     typed = renamed.withColumns(
         {

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citescope.functions.formatting import fixed_decimals
 from citescope.functions.metrics import resolve_metric
 from citescope.functions.text import VACCINE_KEYWORDS
 from citescope.operators import rollups, timeseries, topics
 from citescope.operators.ordering import top_rows, with_position
+from citescope.operators.projections import format_metrics, select_metric
 
 METRIC_COLUMNS = ("publications", "altmetrics_score", "times_cited")
 
@@ -48,14 +48,7 @@ def topic_leaderboard_display(
     prepared: DataFrame, metric: str = "publications", keywords: Sequence[str] = VACCINE_KEYWORDS
 ) -> DataFrame:
     """The topic leaderboard with metrics rendered as text: counts and citations with 0 decimals, score with 1."""
-    board = topic_leaderboard(prepared, metric, keywords)
-    return board.select(
-        "position",
-        "name",
-        fixed_decimals("publications", 0).alias("publications"),
-        fixed_decimals("altmetrics_score", 1).alias("altmetrics_score"),
-        fixed_decimals("times_cited", 0).alias("times_cited"),
-    )
+    return format_metrics(topic_leaderboard(prepared, metric, keywords))
 
 
 def topic_map_points(
@@ -67,8 +60,7 @@ def topic_map_points(
 
 def org_map_points(prepared: DataFrame, metric: str = "publications") -> DataFrame:
     """One point per organization site: name, latitude, longitude, country and the site's metric."""
-    m = resolve_metric(metric)
-    return rollups.org_site_metrics(prepared).select("name", "latitude", "longitude", "country", m)
+    return select_metric(rollups.org_site_metrics(prepared), ["name", "latitude", "longitude", "country"], metric)
 
 
 def top_sites_preview(prepared: DataFrame, n: int = 5) -> DataFrame:
@@ -80,8 +72,7 @@ def top_sites_preview(prepared: DataFrame, n: int = 5) -> DataFrame:
 
 def country_choropleth(prepared: DataFrame, metric: str = "publications") -> DataFrame:
     """``country_code`` (alpha-3), ``country`` and the chosen metric per country."""
-    m = resolve_metric(metric)
-    return rollups.country_metrics(prepared).select("country_code", "country", m)
+    return select_metric(rollups.country_metrics(prepared), ["country_code", "country"], metric)
 
 
 def country_leaderboard(prepared: DataFrame, metric: str = "publications") -> DataFrame:
