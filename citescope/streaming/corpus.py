@@ -53,7 +53,7 @@ def maintain_report(
     fold: Callable[[DataFrame], DataFrame],
     empty_state: Callable[[], DataFrame],
     render: Callable[[DataFrame], DataFrame],
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the feed stream until caught up, keeping ``render(state)`` written after each batch."""
     current_path = f"{work_dir}/current_publications"
@@ -119,7 +119,7 @@ def render_monthly(state: DataFrame) -> DataFrame:
 
 
 def run_corpus_monthly_publications(
-    spark: SparkSession, landing: str, work_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, work_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Monthly pair counts of the current corpus, revised as late and re-delivered records stream in."""
     return maintain_report(
@@ -191,7 +191,7 @@ def run_corpus_country_metrics(
     iso: DataFrame,
     work_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-country pair counts, top score and total citations of the current corpus, kept current."""
     return maintain_report(

@@ -13,7 +13,7 @@ def run_current_publications(
     landing: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Upsert every landed, not yet processed feed file into the current table, then return the table.

@@ -34,7 +34,7 @@ def run_export_ingest(
     iso: DataFrame,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Parse, quarantine and prepare every landed, not yet processed extract file."""
     paths = _paths(out_dir)
@@ -68,6 +68,7 @@ def refresh_reports_incrementally(
     out_dir: str,
     checkpoint: str,
     metric: str = "publications",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest the files that arrived since the last run, then write the seven reports afresh.
 
@@ -76,7 +77,7 @@ def refresh_reports_incrementally(
     Returns one row per table (``prepared_extract`` and each report) with its row count.
     """
     builders = dashboard_reports(metric)
-    run_export_ingest(spark, landing, iso, out_dir, checkpoint)
+    run_export_ingest(spark, landing, iso, out_dir, checkpoint, max_files_per_trigger)
     paths = _paths(out_dir)
     prepared = prepared_table(spark, out_dir)
     run_dir = f"{paths['reports']}/run={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"

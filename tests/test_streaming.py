@@ -36,9 +36,9 @@ def _land(spark, rows, folder):
 def test_current_table_stream_with_restart(spark, scratch):
     landing = f"{scratch}/landing"
     _land(spark, WAVE1, f"{landing}/w1")
-    current_stream.run_current_publications(spark, f"{landing}/*", f"{scratch}/t", f"{scratch}/ck")
+    current_stream.run_current_publications(spark, f"{landing}/*", f"{scratch}/t", f"{scratch}/ck", 1)
     _land(spark, WAVE2, f"{landing}/w2")
-    out = current_stream.run_current_publications(spark, f"{landing}/*", f"{scratch}/t", f"{scratch}/ck")
+    out = current_stream.run_current_publications(spark, f"{landing}/*", f"{scratch}/t", f"{scratch}/ck", 1)
     batch = current.current_publications(spark.createDataFrame(WAVE1 + WAVE2, schemas.PUBLICATIONS))
     assert bag(out.collect()) == bag(batch.collect())
 
@@ -55,11 +55,11 @@ def test_monthly_and_country_streams_take_back_replaced_versions(spark, scratch)
     iso = spark.createDataFrame(ISO, schemas.COUNTRY_CODES)
     landing = f"{scratch}/landing"
     _land(spark, WAVE1, f"{landing}/w1")
-    corpus.run_corpus_monthly_publications(spark, f"{landing}/*", f"{scratch}/m", f"{scratch}/mck")
-    corpus.run_corpus_country_metrics(spark, f"{landing}/*", orgs, iso, f"{scratch}/c", f"{scratch}/cck")
+    corpus.run_corpus_monthly_publications(spark, f"{landing}/*", f"{scratch}/m", f"{scratch}/mck", 1)
+    corpus.run_corpus_country_metrics(spark, f"{landing}/*", orgs, iso, f"{scratch}/c", f"{scratch}/cck", 1)
     _land(spark, WAVE2, f"{landing}/w2")
-    monthly = corpus.run_corpus_monthly_publications(spark, f"{landing}/*", f"{scratch}/m", f"{scratch}/mck")
-    countries = corpus.run_corpus_country_metrics(spark, f"{landing}/*", orgs, iso, f"{scratch}/c", f"{scratch}/cck")
+    monthly = corpus.run_corpus_monthly_publications(spark, f"{landing}/*", f"{scratch}/m", f"{scratch}/mck", 1)
+    countries = corpus.run_corpus_country_metrics(spark, f"{landing}/*", orgs, iso, f"{scratch}/c", f"{scratch}/cck", 1)
     rows = _corpus_rows(spark, WAVE1 + WAVE2)
     assert bag(monthly.collect()) == bag(reports.monthly_publications(rows).collect())
     assert bag(countries.collect()) == bag(reports.country_metrics_table(rows).collect())
