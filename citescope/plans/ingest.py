@@ -18,6 +18,7 @@ from citescope.storage import write_once, write_table
 
 PARSED = "parsed"
 PREPARED = "prepared_extract"
+QUARANTINE = "quarantine"
 QUARANTINE_KIND = "malformed"
 
 # Layout of a parsed table; declared so that a table with no rows still reads.
@@ -63,11 +64,14 @@ def ingest_extract_lines(
 ) -> dict[str, str]:
     """Parse, quarantine and prepare extract lines into tables under ``out_dir``.
 
-    Returns the paths of the parsed table (whose ``kind=malformed`` partition is the
-    quarantine) and of the prepared extract table.
+    Returns the paths of the parsed table, the quarantine table (the malformed lines,
+    copied out of the parsed table's small ``kind=malformed`` partition) and the
+    prepared extract table.
     """
     parsed_path = f"{out_dir}/{PARSED}"
+    quarantine_path = f"{out_dir}/{QUARANTINE}"
     prepared_path = f"{out_dir}/{PREPARED}"
     parse_to_table(lines, parsed_path, mode)
+    write_table(quarantined(spark, parsed_path), quarantine_path, mode)
     write_table(prepare_extract(parsed_rows(spark, parsed_path), iso), prepared_path, mode)
-    return {"parsed": parsed_path, "prepared": prepared_path}
+    return {"parsed": parsed_path, "quarantine": quarantine_path, "prepared": prepared_path}

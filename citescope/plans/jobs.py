@@ -18,7 +18,7 @@ from citescope.operators import current as current_ops
 from citescope.operators import extract as extract_ops
 from citescope.operators.prepare import prepare_extract as prepare_rows
 from citescope.plans import reports
-from citescope.plans.ingest import ingest_extract_lines, quarantined
+from citescope.plans.ingest import ingest_extract_lines
 from citescope.plans.refresh import refresh_corpus_reports, refresh_dashboard_reports
 from citescope.sources import jsonl, tables
 from citescope.storage import fresh_dir, read_table, write_table
@@ -149,10 +149,10 @@ def scan_extract_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the parse of the stored lines and return its quarantine of malformed lines."""
+    """Parse the stored lines, write the malformed ones to the quarantine table and return it."""
     out = fresh_dir(spark, "quarantine")
     paths = ingest_extract_lines(spark, extract_lines(spark, data_dir), country_codes(spark, data_dir), out)
-    return quarantined(spark, paths["parsed"])
+    return read_table(spark, paths["quarantine"]).select("line_id", "file", "line")
 
 
 def prepare_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,19 +13,23 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citescope import schemas
 from citescope.operators.prepare import prepare_extract
-from citescope.plans.ingest import PARSED_SCHEMA, parse_to_table, parsed_rows
+from citescope.plans.ingest import parse_to_table, parsed_rows, quarantined
 from citescope.plans.refresh import dashboard_reports, write_reports
 from citescope.storage import read_table, write_once
 from citescope.streaming.feeds import extract_line_stream, run_until_caught_up
 
 
 def _paths(out_dir: str) -> dict[str, str]:
-    return {"parsed": f"{out_dir}/parsed", "prepared": f"{out_dir}/prepared_extract", "reports": f"{out_dir}/reports"}
+    return {
+        "parsed": f"{out_dir}/parsed",
+        "quarantine": f"{out_dir}/quarantine",
+        "prepared": f"{out_dir}/prepared_extract",
+        "reports": f"{out_dir}/reports",
+    }
 
 
 def run_export_ingest(
@@ -43,6 +47,7 @@ def run_export_ingest(
     def ingest(batch: DataFrame, epoch: int) -> None:
         parsed = f"{paths['parsed']}/batch={epoch}"
         parse_to_table(batch, parsed, mode="once")
+        write_once(quarantined(spark, parsed), f"{paths['quarantine']}/batch={epoch}")
         rows = parsed_rows(spark, parsed)
         write_once(prepare_extract(rows, iso), f"{paths['prepared']}/batch={epoch}")
 
@@ -56,9 +61,11 @@ def prepared_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quarantined lines ingested so far."""
-    layout = T.StructType(PARSED_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    parsed = spark.read.schema(layout).parquet(_paths(out_dir)["parsed"])
-    return parsed.where(F.col("kind") == "malformed").select("line_id", "file", "line")
+    layout = T.StructType(
+        [T.StructField("line_id", T.LongType()), T.StructField("file", T.StringType()),
+         T.StructField("line", T.StringType()), T.StructField("batch", T.LongType())]
+    )
+    return spark.read.schema(layout).parquet(_paths(out_dir)["quarantine"]).select("line_id", "file", "line")
 
 
 def refresh_reports_incrementally(
