@@ -22,15 +22,47 @@ def affiliation_pairs(pubs: DataFrame) -> DataFrame:
     return pubs.select(F.col("id").alias("pubid"), F.explode("research_orgs").alias("org_id"))
 
 
-def attach_organizations(pairs: DataFrame, orgs: DataFrame) -> DataFrame:
+def frequent_org_ids(pubs: DataFrame, share: float = 0.01) -> list[str]:
+    """Organization ids holding at least ``share`` of all affiliation elements of ``pubs``.
+
+    At most ``1 / share`` ids can qualify, so the list has a proven size bound. The
+    count is a narrow aggregate over the organization arrays alone, combined map-side.
+    """
+    per_id = (
+        pubs.select(F.explode("research_orgs").alias("org_id"))
+        .where(F.col("org_id").isNotNull())
+        .groupBy("org_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # One row: the number of non-null elements.
+    total = per_id.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        return []
+    limit = int(1 / share)
+    hot = per_id.where(F.col("n") >= F.lit(share * total)).orderBy(F.col("n").desc()).limit(limit)
+    return [r.org_id for r in hot.collect()]
+
+
+def attach_organizations(pairs: DataFrame, orgs: DataFrame, hot_ids: list[str] | None = None) -> DataFrame:
     """Left outer equi-join of pairs to the registry on ``org_id = id``; unknown ids keep null fields.
 
-    No join strategy is forced: the registry grows with the corpus, so Spark picks a
-    broadcast only when its measured size is under the broadcast threshold, and
-    adaptive execution splits the partitions of very frequent organization ids.
+    The registry grows with the corpus, so no strategy is forced for the bulk of the
+    pairs: Spark broadcasts the registry only when its measured size is under the
+    broadcast threshold. Pairs of ``hot_ids`` (see :func:`frequent_org_ids`) are split
+    off and joined to a broadcast of just those registry rows, so a very frequent
+    organization never lands whole in one join task.
     """
     registry = orgs.select(F.col("id").alias("_org_key"), F.col("name"), F.col("address"))
-    return pairs.join(registry, pairs["org_id"] == registry["_org_key"], "left").drop("_org_key")
+    if not hot_ids:
+        return pairs.join(registry, pairs["org_id"] == registry["_org_key"], "left").drop("_org_key")
+    is_hot = F.col("org_id").isin(list(hot_ids))
+    hot_pairs = pairs.where(is_hot)
+    cold_pairs = pairs.where(F.col("org_id").isNull() | ~is_hot)
+    # At most len(hot_ids) rows: the registry is unique on id.
+    hot_registry = F.broadcast(registry.where(F.col("_org_key").isin(list(hot_ids))))
+    hot_joined = hot_pairs.join(hot_registry, hot_pairs["org_id"] == hot_registry["_org_key"], "left")
+    cold_joined = cold_pairs.join(registry, cold_pairs["org_id"] == registry["_org_key"], "left")
+    return hot_joined.unionByName(cold_joined).drop("_org_key")
 
 
 def _nan_to_null(c):

@@ -17,12 +17,13 @@ def _score_key():
     return F.when(F.isnan(s), F.lit(None).cast("double")).otherwise(s)
 
 
-def build_full_extract(current: DataFrame, orgs: DataFrame) -> DataFrame:
+def build_full_extract(current: DataFrame, orgs: DataFrame, hot_ids: list[str] | None = None) -> DataFrame:
     """All pairs of the given current publications with flattened publication and registry fields.
 
     Row order carries no meaning; the row count is the number of array elements.
+    ``hot_ids`` names very frequent organizations whose pairs are joined apart.
     """
-    return flatten_fields(attach_organizations(explode_affiliations(current), orgs))
+    return flatten_fields(attach_organizations(explode_affiliations(current), orgs, hot_ids))
 
 
 def top_n_by_score(extract: DataFrame, n: int | None = 10_000) -> DataFrame:

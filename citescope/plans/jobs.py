@@ -66,8 +66,9 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of the current corpus with flattened fields, lazily."""
-    return extract_ops.build_full_extract(current_records(spark, data_dir), organizations(spark, data_dir))
+    """Every pair of the current corpus with flattened fields; frequent organizations are joined apart."""
+    hot = affiliations.frequent_org_ids(publications(spark, data_dir))
+    return extract_ops.build_full_extract(current_records(spark, data_dir), organizations(spark, data_dir), hot)
 
 
 def corpus_rows(spark: SparkSession, data_dir: str) -> DataFrame:

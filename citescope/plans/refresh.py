@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citescope.functions.metrics import resolve_metric
 from citescope.operators import current as current_ops
 from citescope.operators import extract as extract_ops
+from citescope.operators.affiliations import frequent_org_ids
 from citescope.operators.prepare import prepare_extract
 from citescope.operators.rollups import org_site_metrics
 from citescope.plans import reports
@@ -81,7 +82,8 @@ def refresh_corpus_reports(
     spark: SparkSession, pubs: DataFrame, orgs: DataFrame, iso: DataFrame, out_dir: str
 ) -> DataFrame:
     """Build and write the prepared whole-corpus pair table, then write the six corpus reports."""
-    full = prepare_extract(extract_ops.build_full_extract(current_ops.current_publications(pubs), orgs), iso)
+    hot = frequent_org_ids(pubs)
+    full = prepare_extract(extract_ops.build_full_extract(current_ops.current_publications(pubs), orgs, hot), iso)
     full_path = f"{out_dir}/full_extract"
     write_table(full, full_path)
     return write_reports(spark, read_table(spark, full_path), "full_extract", full_path, corpus_reports(), out_dir)

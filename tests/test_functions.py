@@ -72,3 +72,23 @@ def test_nan_score_does_not_win_max(spark):
     row = rollups.org_site_metrics(df).first()
     assert (row.publications, row.altmetrics_score, row.times_cited) == (2, 1.0, 1)
     assert rollups.topic_org_metrics(df).first().altmetrics_score == 1.0
+
+
+def test_frequent_organizations_are_joined_apart_with_the_same_result(spark):
+    from citescope.operators import affiliations as aff
+
+    # Made-up feed for the test: "hot" is on most publications, one element is null.
+    pubs = spark.createDataFrame(
+        [(f"p{i}", ["hot", f"o{i % 7}"] if i % 5 else ["hot", None]) for i in range(200)] + [("q", ["cold"])],
+        "id string, research_orgs array<string>",
+    )
+    orgs = spark.createDataFrame(
+        [("hot", "Hot Org", None), ("o1", "One", None), ("cold", "Cold", None)], schemas.ORGANIZATIONS
+    )
+    hot = aff.frequent_org_ids(pubs, share=0.2)
+    assert hot == ["hot"]
+    pairs = aff.explode_affiliations(pubs)
+    split = aff.attach_organizations(pairs, orgs, hot).select("id", "org_id", "name")
+    plain = aff.attach_organizations(pairs, orgs).select("id", "org_id", "name")
+    assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert split.count() == 401
