@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from citescope import schemas
 from citescope.operators.current import latest_per_key
-from citescope.storage import checkpoint_root, committed, write_once
+from citescope.storage import checkpoint_root, committed, committed_versions, write_once
 
 BUCKET = "id_bucket"
 GENERATION = "gen"
@@ -91,11 +91,8 @@ def merge_into_current(
 
 
 def _has_versions(spark: SparkSession, path: str, gen: str) -> bool:
-    try:
-        # One row at most: whether any other generation exists.
-        return _versions(spark, path).where(F.col(GENERATION) != gen).limit(1).count() > 0
-    except Exception:
-        return False
+    """Whether another generation than ``gen`` has committed."""
+    return any(v != gen for v in committed_versions(spark, path, GENERATION))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

@@ -71,3 +71,18 @@ def write_once(df, path: str, partition_by: list[str] | None = None) -> bool:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return True
+
+
+def committed_versions(spark: SparkSession, root: str, key: str) -> list[str]:
+    """Values ``v`` of the committed ``root/key=v`` folders (each holding a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{key}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(name[len(key) + 1:])
+    return found

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,22 +24,16 @@ from citescope.functions.dates import month_label, parse_date
 from citescope.operators.countries import normalize_country_code
 from citescope.operators.timeseries import with_monthly_median
 from citescope.plans.current_table import merge_into_current, read_changes
-from citescope.storage import committed, read_table, write_once
+from citescope.storage import committed, committed_versions, read_table, write_once
 from citescope.streaming.feeds import publication_stream, run_until_caught_up
 
 
 def _previous_state(spark: SparkSession, state_root: str, epoch: int, empty: DataFrame) -> DataFrame:
     """The newest state version written by a batch before ``epoch``, or ``empty``."""
-    try:
-        versions = read_table(spark, state_root)
-    except AnalysisException:
+    earlier = [int(v) for v in committed_versions(spark, state_root, "batch") if int(v) < epoch]
+    if not earlier:
         return empty
-    before = versions.where(F.col("batch") < epoch)
-    # One row: the newest earlier version number.
-    last = before.agg(F.max("batch")).first()[0]
-    if last is None:
-        return empty
-    return before.where(F.col("batch") == last).drop("batch").select(*empty.columns)
+    return read_table(spark, f"{state_root}/batch={max(earlier)}").select(*empty.columns)
 
 
 def maintain_report(
@@ -76,11 +69,9 @@ def maintain_report(
 
 
 def newest_version(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the newest ``batch=N`` version under ``root``."""
-    versions = read_table(spark, root)
-    # One row: the newest version number.
-    last = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == last).drop("batch")
+    """The rows of the newest committed ``batch=N`` version under ``root``."""
+    last = max(int(v) for v in committed_versions(spark, root, "batch"))
+    return read_table(spark, f"{root}/batch={last}")
 
 
 # ---- monthly pair counts -----------------------------------------------------------------------
