@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citescope import schemas
 from citescope.functions.text import VACCINE_KEYWORDS
-from citescope.operators import affiliations, countries, profile, topics, validation
+from citescope.operators import affiliations, concepts, countries, profile, rollups, timeseries, topics, validation
 from citescope.operators import corpus as corpus_ops
 from citescope.operators import current as current_ops
 from citescope.operators import extract as extract_ops
 from citescope.operators.prepare import prepare_extract as prepare_rows
-from citescope.plans import reports
+from citescope.plans import current_table, reports
 from citescope.plans.ingest import ingest_extract_lines
 from citescope.plans.refresh import refresh_corpus_reports, refresh_dashboard_reports
 from citescope.sources import jsonl, tables
@@ -86,13 +86,9 @@ def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 def current_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current-publications table (one row per id, latest delivery) and return it."""
-    from citescope.plans.current_table import merge_into_current
-
     path = fresh_dir(spark, "current_publications")
-    merge_into_current(spark, publications(spark, data_dir), path)
-    from citescope.plans.current_table import read_current
-
-    return read_current(spark, path)
+    current_table.merge_into_current(spark, publications(spark, data_dir), path)
+    return current_table.read_current(spark, path)
 
 
 def build_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +162,7 @@ def prepare_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- extract reports ----------------------------------------------------------------------------
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from citescope.operators.timeseries import daily_counts as daily
-
-    return daily(prepared(spark, data_dir))
+    return timeseries.daily_counts(prepared(spark, data_dir))
 
 
 def cumulative_publications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,9 +202,7 @@ def topic_map_points_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def org_site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    from citescope.operators.rollups import org_site_metrics as sites
-
-    return sites(prepared(spark, data_dir))
+    return rollups.org_site_metrics(prepared(spark, data_dir))
 
 
 def org_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,9 +290,7 @@ def publisher_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current publications per month and extracted concept term."""
-    from citescope.operators.concepts import concept_trends as trends
-
-    return trends(current_records(spark, data_dir))
+    return concepts.concept_trends(current_records(spark, data_dir))
 
 
 # ---- refresh entry points -----------------------------------------------------------------------
