@@ -22,12 +22,25 @@ def affiliation_pairs(pubs: DataFrame) -> DataFrame:
     return pubs.select(F.col("id").alias("pubid"), F.explode("research_orgs").alias("org_id"))
 
 
-def frequent_org_ids(pubs: DataFrame, share: float = 0.01) -> list[str]:
+# Largest share threshold: with few shuffle partitions, an id is frequent from 1% of all elements.
+MAX_HOT_SHARE = 0.01
+
+
+def default_hot_share(spark) -> float:
+    """An id is frequent when it alone would fill about two shuffle partitions."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return min(MAX_HOT_SHARE, 2.0 / max(partitions, 1))
+
+
+def frequent_org_ids(pubs: DataFrame, share: float | None = None) -> list[str]:
     """Organization ids holding at least ``share`` of all affiliation elements of ``pubs``.
 
-    At most ``1 / share`` ids can qualify, so the list has a proven size bound. The
-    count is a narrow aggregate over the organization arrays alone, combined map-side.
+    ``share`` defaults to :func:`default_hot_share`. At most ``1 / share`` ids can
+    qualify, so the list (and the registry rows broadcast for it) has a proven size
+    bound. The count is a narrow aggregate over the organization arrays alone,
+    combined map-side.
     """
+    share = default_hot_share(pubs.sparkSession) if share is None else share
     per_id = (
         pubs.select(F.explode("research_orgs").alias("org_id"))
         .where(F.col("org_id").isNotNull())
