@@ -77,3 +77,14 @@ def test_parse_date_matches_brute_force(spark, texts):
         d = _python_date(t)
         expected.append(d if d is None or d.year >= 1000 else None)
     assert [g if g is None or g.year >= 1000 else None for g in got] == expected
+
+
+def test_extract_from_feed_equals_extract_from_current_records(spark, data_dir):
+    from citescope.operators import extract
+
+    feed, orgs = jobs.publications(spark, data_dir), jobs.organizations(spark, data_dir)
+    for n in (1, 37, 10_000):
+        a = extract.build_extract_from_feed(feed, orgs, n)
+        b = extract.build_extract(jobs.current_records(spark, data_dir), orgs, n)
+        c = extract.top_n_by_score(extract.build_full_extract(jobs.current_records(spark, data_dir), orgs), n)
+        assert bag(a.collect()) == bag(b.collect()) == bag(c.collect())
