@@ -103,3 +103,13 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
     """A change table written by :func:`merge_into_current`: records with their sign."""
     return spark.read.schema(CHANGES_SCHEMA).parquet(path)
+
+
+def compact_current(spark: SparkSession, path: str, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the current records of the table at ``path`` as a one-generation table at ``target``.
+
+    The source table is left as it is; readers switch to ``target`` once it has
+    committed. Streams that keep merging should then be pointed at ``target`` too.
+    """
+    latest = read_current(spark, path).withColumn(BUCKET, bucket_of("id", buckets))
+    write_once(latest.repartition(F.col(BUCKET)), f"{target}/{GENERATION}=compacted", partition_by=[BUCKET])

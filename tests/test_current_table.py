@@ -45,3 +45,19 @@ def test_merge_is_idempotent_and_records_changes(spark, scratch):
     assert again == changes
     assert {r.id: r.title.preferred for r in read_current(spark, table).collect()} == state
     assert read_current(spark, table).count() == 2
+
+
+def test_compaction_keeps_the_current_records(spark, scratch):
+    from citescope.plans.current_table import compact_current
+
+    table = f"{scratch}/current"
+    rows = [pub("a", "v1", "2020-01-01", ["x"], 1, 1.0, T(2021, 1, 1)),
+            pub("a", "v2", "2020-01-01", ["x"], 2, 2.0, T(2021, 2, 1)),
+            pub("b", "v1", None, None, None, None, T(2021, 1, 1))]
+    merge_into_current(spark, _df(spark, rows[:1]), table, buckets=4)
+    merge_into_current(spark, _df(spark, rows[1:]), table, buckets=4)
+    compact_current(spark, table, f"{scratch}/compacted", buckets=4)
+    before = sorted(read_current(spark, table).collect())
+    after = sorted(read_current(spark, f"{scratch}/compacted").collect())
+    assert before == after and len(after) == 2
+    assert spark.read.parquet(f"{scratch}/compacted").count() == 2
