@@ -11,6 +11,7 @@ from tests.fixtures import pub
 T = datetime.datetime
 
 
+# The deliveries below are made up for the test.
 def _df(spark, rows):
     return spark.createDataFrame(rows, schemas.PUBLICATIONS)
 

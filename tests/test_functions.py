@@ -47,6 +47,7 @@ def test_keyword_match_is_literal_and_case_sensitive(spark):
 
 
 def test_explode_keeps_nulls_and_repeats(spark):
+    # Made-up publications and organization ids for the test.
     df = spark.createDataFrame([("a", ["x", "x", None]), ("b", []), ("c", None)], "id string, research_orgs array<string>")
     rows = affiliations.affiliation_pairs(df).collect()
     assert sorted((r.pubid, r.org_id or "") for r in rows) == [("a", ""), ("a", "x"), ("a", "x")]

@@ -15,6 +15,7 @@ from tests.helpers import bag
 
 T = datetime.datetime
 
+# Made-up deliveries for the test, landing in two waves.
 WAVE1 = [
     pub("p1", "A vaccine trial", "2020-01-15", ["g1", "g2"], 10, 900.0, T(2021, 1, 1)),
     pub("p2", "Vaccine uptake", "2020-03-15", ["g1", "g3"], 4, 800.0, T(2021, 1, 2)),
