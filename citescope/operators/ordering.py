@@ -43,11 +43,38 @@ def running_total(df: DataFrame, order: Sequence[Column], weight: Column, output
     )
 
 
+# monotonically_increasing_id keeps the row number within a partition in its low 33 bits.
+_ROW_BITS = 33
+
+
 def with_position(df: DataFrame, order: Sequence[Column], output: str = "position") -> DataFrame:
-    """Number rows 1, 2, ... in ``order`` (a total order) as an int column ``output``, leading the columns."""
+    """Number rows 1, 2, ... in ``order`` (a total order) as an int column ``output``, leading the columns.
+
+    After range partitioning and a sort within each partition, a row's number within
+    its partition is the low part of ``monotonically_increasing_id``, so no second
+    shuffle is needed; the partition offsets come from one row per partition.
+    """
     cols = df.columns
-    ranked = running_total(df, order, F.lit(1).cast("bigint"), output)
-    return ranked.select(F.col(output).cast("int").alias(output), *cols)
+    checkpoint_root(df.sparkSession)
+    staged = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    staged = staged.withColumns({
+        "_part": F.shiftright("_id", _ROW_BITS),
+        "_local": F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.lit(1),
+    })
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a bounded broadcast.
+    offsets = (
+        staged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_t"))
+        .select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    )
+    ranked = staged.join(F.broadcast(offsets), "_part")
+    return ranked.select((F.col("_off") + F.col("_local")).cast("int").alias(output), *cols)
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int, output: str = "position") -> DataFrame:
