@@ -35,18 +35,22 @@ def table_path(data_dir: str, name: str) -> str:
 # ---- inputs ------------------------------------------------------------------------------------
 
 def publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw publication feed."""
     return tables.scan_publications(spark, table_path(data_dir, "publications"))
 
 
 def organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organization registry."""
     return tables.scan_organizations(spark, table_path(data_dir, "organizations"))
 
 
 def country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISO 3166-1 lookup."""
     return tables.scan_country_codes(spark, table_path(data_dir, "country_codes"))
 
 
 def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines of the JSON-lines extract files."""
     return tables.scan_extract_lines(spark, table_path(data_dir, "extract_export"))
 
 
@@ -162,86 +166,107 @@ def prepare_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- extract reports ----------------------------------------------------------------------------
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract pairs with a publication id per publication date."""
     return timeseries.daily_counts(prepared(spark, data_dir))
 
 
 def cumulative_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of extract pairs by date: the dashboard's cumulative area chart."""
     return reports.cumulative_publications(prepared(spark, data_dir))
 
 
 def monthly_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract pairs per calendar month, empty months as zero, with the median month: the bar chart."""
     return reports.monthly_publications(prepared(spark, data_dir))
 
 
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows whose article title mentions vaccine, vaccination or antibody."""
     return topics.filter_keywords(prepared(spark, data_dir)).select("line_id", "pubid", "name", "preferred")
 
 
 def topic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations publishing on vaccines, numbered by pairs: the dashboard's topic table."""
     return reports.topic_leaderboard(prepared(spark, data_dir), "publications")
 
 
 def topic_leaderboard_by_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vaccine topic leaderboard numbered by mean times cited."""
     return reports.topic_leaderboard(prepared(spark, data_dir), "Times Cited")
 
 
 def topic_leaderboard_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vaccine topic leaderboard with metrics rendered as display text."""
     return reports.topic_leaderboard_display(prepared(spark, data_dir), "publications")
 
 
 def topic_leaderboard_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic leaderboard for the keywords wastewater and surveillance."""
     return reports.topic_leaderboard(prepared(spark, data_dir), "publications", CUSTOM_KEYWORDS)
 
 
 def topic_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site of every vaccine-topic organization, sized by the name's pairs."""
     return reports.topic_map_points(prepared(spark, data_dir), "publications")
 
 
 def topic_map_points_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccine-topic sites sized by the organization name's top attention score."""
     return reports.topic_map_points(prepared(spark, data_dir), "Altmetrics Score")
 
 
 def org_site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organization site: pairs, top attention score and total citations."""
     return rollups.org_site_metrics(prepared(spark, data_dir))
 
 
 def org_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organization map points sized by pairs: the research-organization bubble map."""
     return reports.org_map_points(prepared(spark, data_dir), "publications")
 
 
 def org_map_points_by_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organization map points sized by total times cited."""
     return reports.org_map_points(prepared(spark, data_dir), "Times Cited")
 
 
 def top_sites_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five organization sites with the most pairs."""
     return reports.top_sites_preview(prepared(spark, data_dir), 5)
 
 
 def country_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per country by alpha-3 code: the choropleth map."""
     return reports.country_choropleth(prepared(spark, data_dir), "publications")
 
 
 def country_choropleth_by_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total times cited per country by alpha-3 code."""
     return reports.country_choropleth(prepared(spark, data_dir), "Times Cited")
 
 
 def country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries numbered by pairs, with top score and total citations: the country table."""
     return reports.country_leaderboard(prepared(spark, data_dir), "publications")
 
 
 def country_leaderboard_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country leaderboard numbered by top attention score."""
     return reports.country_leaderboard(prepared(spark, data_dir), "Altmetrics Score")
 
 
 def extract_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every prepared-extract column."""
     return profile.null_profile(prepared(spark, data_dir).select(*schemas.PREPARED_COLUMNS))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of each numeric extract column."""
     return profile.describe_numeric(prepared(spark, data_dir), schemas.NUMERIC_PREPARED_COLUMNS)
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric summary with sketch-based quartiles for very large extracts."""
     return profile.describe_numeric_approx(prepared(spark, data_dir), schemas.NUMERIC_PREPARED_COLUMNS)
 
 
@@ -249,14 +274,17 @@ def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # Pairs are aggregated per organization id before the registry join; see operators.corpus.
 
 def corpus_cumulative_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of pairs by date over the whole current corpus."""
     return corpus_ops.corpus_cumulative_publications(current_records(spark, data_dir))
 
 
 def corpus_monthly_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per month over the whole current corpus, zeros filled, with the median month."""
     return corpus_ops.corpus_monthly_publications(current_records(spark, data_dir))
 
 
 def corpus_topic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vaccine topic leaderboard over the whole current corpus."""
     board = corpus_ops.corpus_topic_org_metrics(
         current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir), VACCINE_KEYWORDS
     )
@@ -264,6 +292,7 @@ def corpus_topic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_topic_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites of vaccine-topic organizations over the whole current corpus."""
     sites = corpus_ops.corpus_topic_sites(
         current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir), VACCINE_KEYWORDS
     )
@@ -271,12 +300,14 @@ def corpus_topic_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_org_site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organization site over the whole current corpus."""
     return corpus_ops.corpus_site_metrics(
         current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir)
     )
 
 
 def corpus_country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries have the most high-attention research, over the whole current corpus."""
     board = corpus_ops.corpus_country_metrics(
         current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir)
     )
