@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citescope.llm import decontamination, mixing, sharding, simhash, toxicity
+from citescope.llm import decontamination, lm_scoring, mixing, sharding, simhash, toxicity, warc
+from citescope.storage import fresh_dir
 
 TOXIC_FROM = 0.3
 
@@ -22,6 +23,23 @@ def _fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read every record back and describe it.
+
+    Returns page_id, payload_bytes, payload_digest, record_type, refers_to and url.
+    """
+    path = fresh_dir(spark, "archives")
+    index = warc.write_archives(_table(spark, data_dir, "pages"), path)
+    return warc.read_records(index, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a model of nine tenths of them; see :func:`lm_scoring.lm_scores`."""
+    return lm_scoring.lm_scores(_table(spark, data_dir, "documents"), _fold(F.col("doc_id"), 10) != 0)
+
+
 def _toxicity_of(spark: SparkSession, docs: DataFrame, data_dir: str) -> Column:
     """Toxicity of ``text``, learned from the labels outside the held-out quarter."""
     labels = _table(spark, data_dir, "labels").where(_fold(F.col("doc_id"), 4) != 2)
