@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citescope.llm import decontamination, lm_scoring, mixing, sharding, simhash, toxicity, warc
+from citescope.llm import decontamination, embedding_dedup, line_dedup, lm_scoring, mixing, sharding, simhash, toxicity, warc
 from citescope.storage import fresh_dir
 
 TOXIC_FROM = 0.3
@@ -35,6 +35,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings: (vec_id, n_links, component_id, kept)."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that repeat another: (doc_id, lines, repeated)."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document by a model of nine tenths of them; see :func:`lm_scoring.lm_scores`."""
     return lm_scoring.lm_scores(_table(spark, data_dir, "documents"), _fold(F.col("doc_id"), 10) != 0)
