@@ -51,9 +51,7 @@ def frequent_org_ids(pubs: DataFrame, share: float | None = None) -> list[str]:
     total = per_id.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return []
-    limit = int(1 / share)
-    hot = per_id.where(F.col("n") >= F.lit(share * total)).orderBy(F.col("n").desc()).limit(limit)
-    return [r.org_id for r in hot.collect()]
+    return [r.org_id for r in per_id.where(F.col("n") >= F.lit(share * total)).collect()]
 
 
 def attach_organizations(pairs: DataFrame, orgs: DataFrame, hot_ids: list[str] | None = None) -> DataFrame:
@@ -63,18 +61,21 @@ def attach_organizations(pairs: DataFrame, orgs: DataFrame, hot_ids: list[str] |
     pairs: Spark broadcasts the registry only when its measured size is under the
     broadcast threshold. Pairs of ``hot_ids`` (see :func:`frequent_org_ids`) are split
     off and joined to a broadcast of just those registry rows, so a very frequent
-    organization never lands whole in one join task.
+    organization never lands whole in one join task. Pairs without an organization match
+    nothing and are spread by their publication.
     """
     registry = orgs.select(F.col("id").alias("_org_key"), F.col("name"), F.col("address"))
+    # No registry id starts with a NUL character.
+    spread = F.coalesce(F.col("org_id"), F.concat(F.lit("\x00"), F.xxhash64("id").cast("string")))
     if not hot_ids:
-        return pairs.join(registry, pairs["org_id"] == registry["_org_key"], "left").drop("_org_key")
+        return pairs.join(registry, spread == registry["_org_key"], "left").drop("_org_key")
     is_hot = F.col("org_id").isin(list(hot_ids))
     hot_pairs = pairs.where(is_hot)
     cold_pairs = pairs.where(F.col("org_id").isNull() | ~is_hot)
     # At most len(hot_ids) rows: the registry is unique on id.
     hot_registry = F.broadcast(registry.where(F.col("_org_key").isin(list(hot_ids))))
     hot_joined = hot_pairs.join(hot_registry, hot_pairs["org_id"] == hot_registry["_org_key"], "left")
-    cold_joined = cold_pairs.join(registry, cold_pairs["org_id"] == registry["_org_key"], "left")
+    cold_joined = cold_pairs.join(registry, spread == registry["_org_key"], "left")
     return hot_joined.unionByName(cold_joined).drop("_org_key")
 
 
@@ -107,16 +108,18 @@ def flatten_fields(joined: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_affiliations(pairs: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Organization ids used by pairs but absent from the registry, with pair and publication counts.
+def unmatched_affiliations(current: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Organization ids that current publications use but the registry lacks, with pair and publication counts.
 
-    The pairs are aggregated per id first, so the anti join only sees one row per
-    distinct id however skewed the affiliations are.
+    Repeats are counted within each publication's array, so the pairs are summed per id before the
+    shuffle and the anti join sees one row per distinct id however skewed the affiliations are.
     """
+    named = current.select("research_orgs", F.explode(F.array_distinct("research_orgs")).alias("org_id"))
+    repeats = F.size("research_orgs") - F.size(F.array_remove("research_orgs", F.col("org_id")))
     per_id = (
-        pairs.where(F.col("org_id").isNotNull())
+        named.where(F.col("org_id").isNotNull())
         .groupBy("org_id")
-        .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct("pubid").alias("publications"))
+        .agg(F.sum(repeats).cast("bigint").alias("pairs"), F.count(F.lit(1)).alias("publications"))
     )
     known = orgs.select(F.col("id").alias("org_id"))
     return per_id.join(known, "org_id", "left_anti").select("org_id", "pairs", "publications")

@@ -131,3 +131,17 @@ def corpus_topic_sites(current: DataFrame, orgs: DataFrame, iso: DataFrame, keyw
         F.max("_max").over(by_name).alias("altmetrics_score"),
         F.when(cited > 0, F.sum("_sum").over(by_name) / cited).alias("times_cited"),
     )
+
+
+def publisher_metrics(current: DataFrame) -> DataFrame:
+    """Per publisher: pairs, top attention score and total citations, each publication weighted by its pairs."""
+    pairs, score = F.size("research_orgs"), F.col("altmetrics.score")
+    return (
+        current.where((pairs > 0) & F.col("publisher.name").isNotNull())
+        .groupBy(F.col("publisher.name").alias("publisher"))
+        .agg(
+            F.sum(pairs).cast("bigint").alias("publications"),
+            F.max(F.when(~F.isnan(score), score)).alias("altmetrics_score"),
+            F.coalesce(F.sum(pairs * F.col("metrics.times_cited")), F.lit(0)).cast("bigint").alias("times_cited"),
+        )
+    )

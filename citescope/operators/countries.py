@@ -21,8 +21,9 @@ def alpha2_to_name(df: DataFrame, iso: DataFrame, column: str = "country_code",
 
 
 def name_to_alpha3(df: DataFrame, iso: DataFrame, column: str = "country_name", output: str = "alpha3") -> DataFrame:
-    """Add the alpha-3 code for a lookup country name; unmatched names give null."""
-    lk = _lookup(iso, "country_name", "alpha3", "_kn", output)
+    """Add the alpha-3 code of an exact country name; unknown names and names of several codes give null."""
+    codes = iso.groupBy("country_name").agg(F.min("alpha3").alias("alpha3"), F.max("alpha3").alias("_other"))
+    lk = _lookup(codes.where(F.col("alpha3") == F.col("_other")), "country_name", "alpha3", "_kn", output)
     return df.join(lk, df[column] == lk["_kn"], "left").drop("_kn")
 
 
@@ -63,8 +64,15 @@ def country_name_mismatches(orgs: DataFrame, iso: DataFrame) -> DataFrame:
     codes = orgs.select(
         "id", F.col("address.country_code").alias("country_code"), F.col("address.country").alias("country")
     )
-    lk = _lookup(iso, "alpha2", "country_name", "_k2", "country_name")
-    joined = codes.join(lk, codes["country_code"] == lk["_k2"], "inner")
-    return joined.where(~F.col("country").eqNullSafe(F.col("country_name"))).select(
+    named = alpha2_to_name(codes, iso).where(F.col("country_name").isNotNull())
+    return named.where(~F.col("country").eqNullSafe(F.col("country_name"))).select(
         "id", "country_code", "country", "country_name"
     )
+
+
+def country_code_repairs(orgs: DataFrame, iso: DataFrame) -> DataFrame:
+    """Organizations whose code is missing or unknown, with the alpha-3 code that their country's name proposes."""
+    lost = orgs.join(unknown_country_codes(orgs, iso).select("id"), "id", "left_semi").select(
+        "id", F.col("address.country_code").alias("country_code"), F.col("address.country").alias("country")
+    )
+    return name_to_alpha3(lost, iso, "country", "proposed_code")

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from citescope.operators.affiliations import attach_organizations, explode_affiliations, flatten_fields
 from citescope.operators.current import current_publications, latest_per_key
 
-# Broadcast the chosen publication keys only up to this many rows; beyond it Spark picks the join.
-BROADCAST_KEYS_LIMIT = 1_000_000
-
-
 def _score_key():
     s = F.col("altmetrics.score")
     return F.when(F.isnan(s), F.lit(None).cast("double")).otherwise(s)
@@ -46,8 +42,7 @@ def _top_keys(current: DataFrame, n: int, keys: list[str]) -> DataFrame:
     publications. The top-k carries only the key columns.
     """
     ranked = current.where(F.size("research_orgs") > 0).select(*keys, _score_key().alias("_score"))
-    top = ranked.orderBy(F.col("_score").desc_nulls_last(), F.col("id").asc_nulls_last()).limit(n).select(*keys)
-    return F.broadcast(top) if n <= BROADCAST_KEYS_LIMIT else top
+    return ranked.orderBy(F.col("_score").desc_nulls_last(), F.col("id").asc_nulls_last()).limit(n).select(*keys)
 
 
 def _extract_of(chosen: DataFrame, orgs: DataFrame, n: int) -> DataFrame:

@@ -24,19 +24,9 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cast.unpivot([], list(columns), "column", "value").where(F.col("value").isNotNull())
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
-
-def _finish(df_columns: Sequence[str], stats: DataFrame, quartiles: DataFrame, spark) -> DataFrame:
+def _finish(df_columns: Sequence[str], stats: DataFrame, spark) -> DataFrame:
     names = spark.createDataFrame([(c, i) for i, c in enumerate(df_columns)], "column string, _i int")
-    joined = F.broadcast(names).join(stats, "column", "left").join(quartiles, "column", "left")
+    joined = F.broadcast(names).join(stats, "column", "left")
     return joined.orderBy("_i").select(
         "column",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
@@ -50,11 +40,16 @@ def describe_numeric_approx(df: DataFrame, columns: Sequence[str], accuracy: int
     Quartiles come from ``percentile_approx`` sketches, which merge map-side and keep a
     bounded summary per column, so no task holds a column's values.
     """
-    values = _long_values(df, columns)
-    stats = _moments(values)
-    q = values.groupBy("column").agg(F.percentile_approx("value", list(QUANTILES), accuracy).alias("_q"))
-    quartiles = q.select("column", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
-    return _finish(columns, stats, quartiles, df.sparkSession)
+    stats = _long_values(df, columns).groupBy("column").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.percentile_approx("value", list(QUANTILES), accuracy).alias("_q"),
+    )
+    quartiles = {n: F.col("_q")[i] for i, n in enumerate(("p25", "p50", "p75"))}
+    return _finish(columns, stats.withColumns(quartiles), df.sparkSession)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,10 +61,17 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     its rank range, and only the values covering the wanted ranks are kept. No task
     ever holds a whole column.
     """
-    values = _long_values(df, columns)
-    stats = _moments(values)
-    distinct = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
+    distinct = _long_values(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_total(distinct, [F.col("column"), F.col("value")], F.col("_c"), "_cum")
+    # The running total is a stored table of value counts, so the moments come from it without another read.
+    means = ranked.groupBy("column").agg(
+        F.sum("_c").alias("count"), (F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    off = F.col("value") - F.col("mean")
+    stats = ranked.join(F.broadcast(means), "column").groupBy("column", "count", "mean", "min", "max").agg(
+        F.when(F.col("count") > 1, F.sqrt(F.sum(F.col("_c") * off * off) / F.nullif(F.col("count") - 1, F.lit(0)))).alias("std")
+    )
     # Per column: the running total where the column starts, and its count.
     col_start = (
         ranked.groupBy("column").agg(F.sum("_c").alias("_n"))
@@ -104,4 +106,4 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     quartiles = interp.groupBy("column").agg(
         *[F.max(F.when(F.col("_q") == q, F.col("_v"))).alias(n) for q, n in zip(QUANTILES, ("p25", "p50", "p75"))]
     )
-    return _finish(columns, stats, quartiles, df.sparkSession)
+    return _finish(columns, stats.join(quartiles, "column", "left"), df.sparkSession)

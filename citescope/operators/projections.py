@@ -23,47 +23,11 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
-def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep ``columns`` in this order and drop the rest."""
-    return df.select(*columns)
-
-
 def select_metric(df: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
     """Keep the key columns and the one metric chosen by name or dashboard label."""
     return df.select(*keys, resolve_metric(metric))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove rows repeated in every column; nulls compare equal."""
-    return df.distinct()
-
-
-def sort_by_publications(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rollup rows by pair count descending, then by the keys ascending."""
-    return rollup.orderBy(F.col("publications").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
-
-
-def sort_by_metric(rollup: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
-    """Rollup rows by the chosen metric descending with nulls last, then by the keys ascending."""
-    m = resolve_metric(metric)
-    return rollup.orderBy(F.col(m).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
-
-
-def preview_rows(df: DataFrame, order_by: Sequence, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in the given order (a top-k, so only n rows per partition move)."""
-    return df.orderBy(*order_by).limit(n)
-
-
 def format_metrics(df: DataFrame) -> DataFrame:
     """Render the metric columns present in ``df`` as display text with their fixed decimals."""
     return df.withColumns({m: fixed_decimals(m, d) for m, d in METRIC_DECIMALS.items() if m in df.columns})
-
-
-def join_back_locations(metrics: DataFrame, rows: DataFrame) -> DataFrame:
-    """Attach per-name metrics to every distinct (name, latitude, longitude, country) site of ``rows``.
-
-    Sites are deduplicated before the join, so the join sees one row per site. Two
-    sites sharing a name both receive that name's metrics.
-    """
-    sites = distinct_rows(rows.where(F.col("name").isNotNull()).select("name", "latitude", "longitude", "country"))
-    return sites.join(metrics, "name", "inner")

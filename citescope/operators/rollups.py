@@ -61,8 +61,3 @@ def topic_org_metrics(rows: DataFrame) -> DataFrame:
             F.avg("times_cited").alias("times_cited"),
         )
     )
-
-
-def publisher_metrics(rows: DataFrame) -> DataFrame:
-    """Per publisher name: pairs with a pubid, the top attention score and total citations."""
-    return summed_metrics(rows, ("publisher",))

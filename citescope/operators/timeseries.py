@@ -35,18 +35,22 @@ def cumulative_counts(daily: DataFrame) -> DataFrame:
 def monthly_counts(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """Rows per calendar month (pubid null or not), zero for empty months between the first and last.
 
-    The month range comes from one min/max aggregate; ``sequence`` expands it into the
-    calendar, which is left-joined to the per-month counts. With ``weight``, each row
-    stands for that many pairs.
+    With ``weight``, each row stands for that many pairs.
     """
     w = F.lit(1) if weight is None else weight
     dated = df.where(F.col("date").isNotNull()).select(F.trunc("date", "MM").alias("month_start"), w.alias("_w"))
-    counts = dated.groupBy("month_start").agg(F.sum("_w").cast("bigint").alias("publications"))
-    calendar = dated.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
-    )
-    return calendar.join(counts, "month_start", "left").select(
-        "month_start", F.coalesce("publications", F.lit(0)).cast("bigint").alias("publications")
+    return fill_months(dated.groupBy("month_start").agg(F.sum("_w").cast("bigint").alias("publications")))
+
+
+def fill_months(counts: DataFrame) -> DataFrame:
+    """Monthly counts with the months missing between the first and the last as zero.
+
+    The counts, one per calendar month, are gathered into one map, so their input is read once.
+    """
+    months = F.map_from_entries(F.collect_list(F.struct("month_start", "publications"))).alias("_by_month")
+    span = F.sequence(F.array_min(F.map_keys("_by_month")), F.array_max(F.map_keys("_by_month")), F.expr("INTERVAL 1 MONTH"))
+    return counts.agg(months).select(F.explode(span).alias("month_start"), "_by_month").select(
+        "month_start", F.coalesce(F.try_element_at("_by_month", "month_start"), F.lit(0)).cast("bigint").alias("publications")
     )
 
 
@@ -58,11 +62,6 @@ def with_monthly_median(monthly: DataFrame) -> DataFrame:
     )
 
 
-def monthly_median(monthly: DataFrame) -> DataFrame:
-    """The exact, interpolated median of the monthly counts as one row."""
-    return monthly.agg(F.median("publications").cast("double").alias("median_publications"))
-
-
 def monthly_publications(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """``month`` as YYYY-MM, ``publications`` with zero months, and the median month on every row."""
     series = with_monthly_median(monthly_counts(df, weight))

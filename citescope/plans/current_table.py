@@ -1,16 +1,8 @@
-"""A current-publications table kept by appending deliveries and resolving the latest at read time.
+"""A stored table of current publications, kept by appending the deliveries that win.
 
-The table is a log of record versions partitioned by generation and by hash bucket
-of ``id`` (``gen=<g>/id_bucket=<b>``). A merge appends one generation and never
-rewrites or deletes earlier ones; the current record of an id is its version with
-the latest ``ingested_at`` over all generations, so late rows with an older
-``ingested_at`` and exact re-deliveries never change what readers see. A merge whose
-generation has already committed is skipped, which makes stream replays after a
-restart safe.
-
-A merge can also record its changes: the records that won (sign +1) and the stored
-versions they replace (sign -1). Finding the stored versions reads only the buckets
-the deliveries touch.
+Every merge adds one part with the records that are later than what the table holds, so
+merging the same deliveries again adds nothing. The current record of an id is its latest
+stored one. Finding the winners reads only ``id`` and ``ingested_at`` of the stored records.
 """
 
 from __future__ import annotations
@@ -19,97 +11,40 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from citescope import schemas
 from citescope.operators.current import latest_per_key
-from citescope.storage import checkpoint_root, committed, committed_versions, write_once
+from citescope.storage import complete_parts, read_parts, write_part
 
-BUCKET = "id_bucket"
-GENERATION = "gen"
-DEFAULT_BUCKETS = 32
 COLUMNS = [f.name for f in schemas.PUBLICATIONS.fields]
-TABLE_SCHEMA = T.StructType(
-    schemas.PUBLICATIONS.fields
-    + [T.StructField(GENERATION, T.StringType()), T.StructField(BUCKET, T.IntegerType())]
-)
-CHANGES_SCHEMA = T.StructType(schemas.PUBLICATIONS.fields + [T.StructField("sign", T.IntegerType())])
-
-
-def bucket_of(key: str, buckets: int):
-    """Stable hash bucket of a key column."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+def merge_into_current(spark: SparkSession, deliveries: DataFrame, path: str, merge: str | None = None) -> None:
+    """Add the deliveries that have a later ``ingested_at`` than the stored record of their id.
 
-
-def merge_into_current(
-    spark: SparkSession,
-    deliveries: DataFrame,
-    path: str,
-    buckets: int = DEFAULT_BUCKETS,
-    changes_path: str | None = None,
-    generation: str | None = None,
-) -> None:
-    """Upsert ``deliveries`` into the table at ``path``: a row wins only with a later ``ingested_at``.
-
-    ``generation`` names this merge (a stream passes its batch id); a merge whose
-    generation is already committed does nothing.
+    ``merge`` names this step (a stream passes its batch id); a step that is complete is skipped.
+    Adaptive execution sizes the write from the data.
     """
-    gen = generation if generation is not None else uuid.uuid4().hex
-    target = f"{path}/{GENERATION}={gen}"
-    record_changes = changes_path is not None and not committed(spark, changes_path)
-    if committed(spark, target) and not record_changes:
+    stored = complete_parts(spark, path)
+    if merge in stored:
         return
-    latest = latest_per_key(deliveries.select(*COLUMNS), "id", "ingested_at").withColumn(BUCKET, bucket_of("id", buckets))
-    if record_changes:
-        # Used three times below; pin it so every use sees the same rows.
-        checkpoint_root(spark)
-        latest = latest.checkpoint(eager=True)
-        if _has_versions(spark, path, gen):
-            # At most `buckets` distinct values: a bounded collect.
-            touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
-            stored = latest_per_key(
-                _versions(spark, path).where(F.col(BUCKET).isin(touched) & (F.col(GENERATION) != gen)),
-                "id", "ingested_at",
-            ).select(*COLUMNS)
-            old = stored.select("id", F.col("ingested_at").alias("_old"))
-            added = (
-                latest.join(old, "id", "left")
-                .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old")))
-                .select(*COLUMNS)
-            )
-            removed = stored.join(added.select("id"), "id", "left_semi").select(*COLUMNS)
-            changes = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
-        else:
-            changes = latest.select(*COLUMNS, F.lit(1).alias("sign"))
-        write_once(changes.withColumn("sign", F.col("sign").cast("int")), changes_path)
-    # One file per bucket: the rows are deduplicated already, so buckets are even.
-    write_once(latest.repartition(F.col(BUCKET)), target, partition_by=[BUCKET])
-
-
-def _has_versions(spark: SparkSession, path: str, gen: str) -> bool:
-    """Whether another generation than ``gen`` has committed."""
-    return any(v != gen for v in committed_versions(spark, path, GENERATION))
+    won = latest_per_key(deliveries.select(*COLUMNS))
+    if stored:
+        held = read_parts(spark, list(stored.values()), schemas.PUBLICATIONS)
+        newest = held.groupBy("id").agg(F.max("ingested_at").alias("_held"))
+        won = won.join(newest, "id", "left").where(F.col("_held").isNull() | (F.col("ingested_at") > F.col("_held")))
+    write_part(won.select(*COLUMNS), path, merge or uuid.uuid4().hex)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current record of each id over all generations, in the feed's column order."""
-    return latest_per_key(_versions(spark, path), "id", "ingested_at").select(*COLUMNS)
-
-
-def read_changes(spark: SparkSession, path: str) -> DataFrame:
-    """A change table written by :func:`merge_into_current`: records with their sign."""
-    return spark.read.schema(CHANGES_SCHEMA).parquet(path)
+    """The current record of each id, in the feed's column order."""
+    return latest_per_key(read_parts(spark, list(complete_parts(spark, path).values()), schemas.PUBLICATIONS))
 
 
-def compact_current(spark: SparkSession, path: str, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the current records of the table at ``path`` as a one-generation table at ``target``.
-
-    The source table is left as it is; readers switch to ``target`` once it has
-    committed. Streams that keep merging should then be pointed at ``target`` too.
-    """
-    latest = read_current(spark, path).withColumn(BUCKET, bucket_of("id", buckets))
-    write_once(latest.repartition(F.col(BUCKET)), f"{target}/{GENERATION}=compacted", partition_by=[BUCKET])
+def changes_of(spark: SparkSession, path: str, merge: str) -> DataFrame:
+    """What the latest merge changed: its records with ``sign`` 1 and the ones they replace with -1."""
+    stored = complete_parts(spark, path)
+    added = read_parts(spark, [stored.pop(merge)], schemas.PUBLICATIONS)
+    earlier = read_parts(spark, list(stored.values()), schemas.PUBLICATIONS)
+    replaced = latest_per_key(earlier.join(added.select("id"), "id", "left_semi"))
+    return added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))

@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 from citescope import schemas
 from citescope.operators.prepare import prepare_extract
 from citescope.sources.jsonl import typed_fields, classify_lines
-from citescope.storage import write_once, write_table
+from citescope.storage import write_table
 
 PARSED = "parsed"
+PARTITIONS = ["kind"]
 PREPARED = "prepared_extract"
 QUARANTINE = "quarantine"
 QUARANTINE_KIND = "malformed"
@@ -29,24 +30,17 @@ PARSED_SCHEMA = T.StructType(
 )
 
 
-def parse_to_table(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``lines`` (line_id, file, line) parsed, partitioned by ``kind`` = row or malformed.
-
-    ``mode="once"`` writes only if no earlier write to ``path`` committed.
-    """
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` (line_id, file, line) parsed, with ``kind`` = row or malformed; blank lines are left out."""
     tagged = classify_lines(lines).where(F.col("_kind") != "blank")
     is_row = F.col("_kind") == "row"
-    out = tagged.select(
+    return tagged.select(
         "line_id",
         "file",
         F.when(~is_row, F.col("line")).alias("line"),
         *[F.when(is_row, c).alias(f.name) for c, f in zip(typed_fields(F.col("_j")), schemas.EXTRACT.fields)],
         F.col("_kind").alias("kind"),
     )
-    if mode == "once":
-        write_once(out, path, partition_by=["kind"])
-    else:
-        write_table(out, path, mode, partition_by=["kind"])
 
 
 def parsed_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -60,18 +54,18 @@ def quarantined(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_extract_lines(
-    spark: SparkSession, lines: DataFrame, iso: DataFrame, out_dir: str, mode: str = "errorifexists"
+    spark: SparkSession, lines: DataFrame, iso: DataFrame, out_dir: str, mode: str = "errorifexists", strict: bool = False
 ) -> dict[str, str]:
     """Parse, quarantine and prepare extract lines into tables under ``out_dir``.
 
     Returns the paths of the parsed table, the quarantine table (the malformed lines,
     copied out of the parsed table's small ``kind=malformed`` partition) and the
-    prepared extract table.
+    prepared extract table. With ``strict``, an unreadable date or an unknown country fails the job.
     """
     parsed_path = f"{out_dir}/{PARSED}"
     quarantine_path = f"{out_dir}/{QUARANTINE}"
     prepared_path = f"{out_dir}/{PREPARED}"
-    parse_to_table(lines, parsed_path, mode)
+    write_table(parse_lines(lines), parsed_path, mode, PARTITIONS)
     write_table(quarantined(spark, parsed_path), quarantine_path, mode)
-    write_table(prepare_extract(parsed_rows(spark, parsed_path), iso), prepared_path, mode)
+    write_table(prepare_extract(parsed_rows(spark, parsed_path), iso, "error" if strict else "null", strict), prepared_path, mode)
     return {"parsed": parsed_path, "quarantine": quarantine_path, "prepared": prepared_path}

@@ -8,11 +8,13 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citescope import schemas
 from citescope.functions.text import VACCINE_KEYWORDS
-from citescope.operators import affiliations, concepts, countries, profile, rollups, timeseries, topics, validation
+from citescope.operators import affiliations, concepts, countries, deliveries, impact, profile, rollups, timeseries, topics, validation
 from citescope.operators import corpus as corpus_ops
 from citescope.operators import current as current_ops
 from citescope.operators import extract as extract_ops
@@ -123,8 +125,7 @@ def explode_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organization ids cited by current publications but missing from the registry."""
-    pairs = affiliations.affiliation_pairs(current_records(spark, data_dir))
-    return affiliations.unmatched_affiliations(pairs, organizations(spark, data_dir))
+    return affiliations.unmatched_affiliations(current_records(spark, data_dir), organizations(spark, data_dir))
 
 
 def invalid_publication_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +143,26 @@ def country_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.country_name_mismatches(organizations(spark, data_dir), country_codes(spark, data_dir))
 
 
+def country_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alpha-3 codes proposed from country names for organizations with a missing or unknown code."""
+    return countries.country_code_repairs(organizations(spark, data_dir), country_codes(spark, data_dir))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per publication and how its citations and score changed between the first and the current."""
+    return deliveries.redelivery_report(publications(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publications that first arrived months after their date, per month of arrival and publication."""
+    return deliveries.late_arrivals(publications(spark, data_dir))
+
+
+def organization_h_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The h-index of every organization that current publications name."""
+    return impact.organization_h_index(current_records(spark, data_dir), organizations(spark, data_dir))
+
+
 # ---- extract files ----------------------------------------------------------------------------
 
 def scan_extract_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +177,13 @@ def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, paths["quarantine"]).select("line_id", "file", "line")
 
 
-def prepare_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantine and the prepared extract table; return the prepared rows."""
+def prepare_extract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Write the quarantine and the prepared extract table; return the prepared rows.
+
+    With ``strict``, an unreadable date or an unknown country fails the job.
+    """
     out = fresh_dir(spark, "prepare")
-    paths = ingest_extract_lines(spark, extract_lines(spark, data_dir), country_codes(spark, data_dir), out)
+    paths = ingest_extract_lines(spark, extract_lines(spark, data_dir), country_codes(spark, data_dir), out, strict=strict)
     return read_table(spark, paths["prepared"]).select(*schemas.PREPARED_COLUMNS)
 
 
@@ -185,9 +209,11 @@ def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.filter_keywords(prepared(spark, data_dir)).select("line_id", "pubid", "name", "preferred")
 
 
-def topic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_leaderboard(
+    spark: SparkSession, data_dir: str, metric: str = "publications", keywords: Sequence[str] = VACCINE_KEYWORDS
+) -> DataFrame:
     """Organizations publishing on vaccines, numbered by pairs: the dashboard's topic table."""
-    return reports.topic_leaderboard(prepared(spark, data_dir), "publications")
+    return reports.topic_leaderboard(prepared(spark, data_dir), metric, keywords)
 
 
 def topic_leaderboard_by_citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +231,11 @@ def topic_leaderboard_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.topic_leaderboard(prepared(spark, data_dir), "publications", CUSTOM_KEYWORDS)
 
 
-def topic_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_map_points(
+    spark: SparkSession, data_dir: str, metric: str = "publications", keywords: Sequence[str] = VACCINE_KEYWORDS
+) -> DataFrame:
     """Every site of every vaccine-topic organization, sized by the name's pairs."""
-    return reports.topic_map_points(prepared(spark, data_dir), "publications")
+    return reports.topic_map_points(prepared(spark, data_dir), metric, keywords)
 
 
 def topic_map_points_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,9 +248,9 @@ def org_site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.org_site_metrics(prepared(spark, data_dir))
 
 
-def org_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_map_points(spark: SparkSession, data_dir: str, metric: str = "publications") -> DataFrame:
     """Organization map points sized by pairs: the research-organization bubble map."""
-    return reports.org_map_points(prepared(spark, data_dir), "publications")
+    return reports.org_map_points(prepared(spark, data_dir), metric)
 
 
 def org_map_points_by_citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +263,9 @@ def top_sites_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_sites_preview(prepared(spark, data_dir), 5)
 
 
-def country_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_choropleth(spark: SparkSession, data_dir: str, metric: str = "publications") -> DataFrame:
     """Pairs per country by alpha-3 code: the choropleth map."""
-    return reports.country_choropleth(prepared(spark, data_dir), "publications")
+    return reports.country_choropleth(prepared(spark, data_dir), metric)
 
 
 def country_choropleth_by_citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,9 +273,9 @@ def country_choropleth_by_citations(spark: SparkSession, data_dir: str) -> DataF
     return reports.country_choropleth(prepared(spark, data_dir), "Times Cited")
 
 
-def country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_leaderboard(spark: SparkSession, data_dir: str, metric: str = "publications") -> DataFrame:
     """Countries numbered by pairs, with top score and total citations: the country table."""
-    return reports.country_leaderboard(prepared(spark, data_dir), "publications")
+    return reports.country_leaderboard(prepared(spark, data_dir), metric)
 
 
 def country_leaderboard_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +344,7 @@ def corpus_country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publisher_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which publishers carry the most pairs of the current corpus, with top score and citations."""
-    return reports.publisher_leaderboard(corpus_rows(spark, data_dir), "publications")
+    return reports.leaderboard_of(corpus_ops.publisher_metrics(current_records(spark, data_dir)), "publications", ["publisher"])
 
 
 def concept_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,13 +54,12 @@ def write_reports(
     spark: SparkSession,
     base: DataFrame,
     base_name: str,
-    base_path: str,
     builders: dict[str, Callable[[DataFrame], DataFrame]],
     out_dir: str,
     mode: str = "errorifexists",
 ) -> DataFrame:
     """Write each report of ``base`` to ``out_dir/<name>``; return (report, rows) per written table."""
-    counts = [(base_name, read_table(spark, base_path).count())]
+    counts = [(base_name, base.count())]
     for name, build in builders.items():
         path = f"{out_dir}/{name}"
         write_table(build(base), path, mode)
@@ -75,7 +74,7 @@ def refresh_dashboard_reports(
     builders = dashboard_reports(metric)
     paths = ingest_extract_lines(spark, lines, iso, out_dir)
     prepared = read_table(spark, paths["prepared"])
-    return write_reports(spark, prepared, PREPARED, paths["prepared"], builders, out_dir)
+    return write_reports(spark, prepared, PREPARED, builders, out_dir)
 
 
 def refresh_corpus_reports(
@@ -86,4 +85,4 @@ def refresh_corpus_reports(
     full = prepare_extract(extract_ops.build_full_extract(current_ops.current_publications(pubs), orgs, hot), iso)
     full_path = f"{out_dir}/full_extract"
     write_table(full, full_path)
-    return write_reports(spark, read_table(spark, full_path), "full_extract", full_path, corpus_reports(), out_dir)
+    return write_reports(spark, read_table(spark, full_path), "full_extract", corpus_reports(), out_dir)

@@ -82,19 +82,7 @@ def country_leaderboard(prepared: DataFrame, metric: str = "publications") -> Da
     return with_position(board, _by_metric(m, ["country_code", "country"]))
 
 
-def publisher_leaderboard(prepared: DataFrame, metric: str = "publications") -> DataFrame:
-    """Publishers with all three metrics, numbered by ``metric`` descending, then publisher name."""
-    m = resolve_metric(metric)
-    board = rollups.publisher_metrics(prepared).select("publisher", *METRIC_COLUMNS)
-    return with_position(board, _by_metric(m, ["publisher"]))
-
-
 def leaderboard_of(board: DataFrame, metric: str, keys: Sequence[str]) -> DataFrame:
     """Number the rows of a metrics table by ``metric`` descending, then ``keys`` ascending."""
     m = resolve_metric(metric)
     return with_position(board.select(*keys, *METRIC_COLUMNS), _by_metric(m, list(keys)))
-
-
-def country_metrics_table(prepared: DataFrame) -> DataFrame:
-    """Per-country metrics without a position."""
-    return rollups.country_metrics(prepared).select("country_code", "country", *METRIC_COLUMNS)

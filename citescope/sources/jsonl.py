@@ -17,12 +17,9 @@ from citescope import schemas
 
 _CORRUPT = "_corrupt_record"
 
-# Parse schema: numbers as text (cast afterwards), arrays of strings, plus the corrupt-record slot.
+# Parse schema: every field as text (converted afterwards), so a field of an unexpected type costs only itself.
 _PARSE_SCHEMA = T.StructType(
-    [
-        T.StructField(f.name, T.StringType() if f.name in schemas.INTEGER_COLUMNS + schemas.REAL_COLUMNS else f.dataType)
-        for f in schemas.EXTRACT.fields
-    ]
+    [T.StructField(f.name, T.StringType()) for f in schemas.EXTRACT.fields]
     + [T.StructField(_CORRUPT, T.StringType())]
 )
 
@@ -33,7 +30,9 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-_INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# Spark's own JSON writer puts these in quotes.
+_SPECIAL_REALS = ("NaN", "Infinity", "-Infinity")
 
 
 def is_blank(line: Column) -> Column:
@@ -45,13 +44,16 @@ def is_single_object(line: Column) -> Column:
     """True when the text, ignoring surrounding white space, is exactly one JSON object.
 
     The text must open with ``{``, and wrapped as ``[text,0]`` it must be an array of
-    exactly two elements: trailing text that starts with ``]`` closes the array early,
-    a second value adds an element, and anything else is a syntax error. The strict
+    exactly two elements: trailing text that starts with ``]`` closes the array early
+    and a second value adds an element. As text that closes the array may be followed by
+    anything, the line must also fit as a value between two keys of an object. The strict
     ``from_json`` parse then rejects what the lenient structure check lets through,
     such as single-quoted strings.
     """
     wrapped = F.concat(F.lit("["), line, F.lit(",0]"))
-    return F.coalesce(line.rlike(r"^\s*\{") & (F.json_array_length(wrapped) == F.lit(2)), F.lit(False))
+    keyed = F.concat(F.lit('{"a":'), line, F.lit(',"b":0}'))
+    one = (F.json_array_length(wrapped) == 2) & (F.size(F.json_object_keys(keyed)) == 2)
+    return F.coalesce(line.rlike(r"^\s*\{") & one, F.lit(False))
 
 
 def _parsed(line: Column) -> Column:
@@ -63,9 +65,12 @@ def typed_fields(parsed: Column) -> list[Column]:
     for f in schemas.EXTRACT.fields:
         v = parsed.getField(f.name)
         if f.name in schemas.INTEGER_COLUMNS:
-            v = F.when(v.rlike(_INTEGER_TEXT), F.trim(v).try_cast("bigint"))
+            whole = F.trim(v).try_cast("decimal(38,18)")
+            v = F.when(v.rlike(_NUMBER_TEXT) & (whole == F.floor(whole)), whole.try_cast("bigint"))
         elif f.name in schemas.REAL_COLUMNS:
-            v = v.try_cast("double")
+            v = F.when(v.rlike(_NUMBER_TEXT) | v.isin(*_SPECIAL_REALS), v.try_cast("double"))
+        elif isinstance(f.dataType, T.ArrayType):
+            v = F.from_json(v, f.dataType)
         out.append(v.alias(f.name))
     return out
 

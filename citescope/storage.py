@@ -3,6 +3,11 @@
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``.
 Only a local-mode session without that setting gets a fresh folder of its own,
 so a cluster job never falls back to a machine-local path.
+
+Tables that grow by steps, such as a stream's output, are written in parts. A part is
+complete once its write has committed. An attempt that failed leaves files that no reader
+looks at, and the next attempt writes to another folder, so nothing is deleted and no row
+is read twice.
 """
 
 from __future__ import annotations
@@ -10,7 +15,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,7 +41,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(df, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write a DataFrame as a Parquet table folder."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -43,46 +49,29 @@ def write_table(df, path: str, mode: str = "errorifexists", partition_by: list[s
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str):
+def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table folder written by :func:`write_table`."""
     return spark.read.parquet(path)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+def complete_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder of every complete part of the table at ``root``, found by one listing."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/part=*/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted(str(status.getPath().getParent()) for status in fs.globStatus(pattern) or [])
+    return {folder.rsplit("/part=", 1)[1].split("/")[0]: folder for folder in reversed(folders)}
 
 
-def write_once(df, path: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a write there has already committed; never deletes anything.
+def write_part(df: DataFrame, root: str, part: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as one part of the table at ``root`` unless that part is complete; return its folder."""
+    done = complete_parts(df.sparkSession, root).get(part)
+    if done:
+        return done
+    folder = f"{root}/part={part}/{uuid.uuid4().hex}"
+    write_table(df, folder, partition_by=partition_by)
+    return folder
 
-    A replayed step finds its earlier output committed and skips it. An earlier attempt
-    that failed before committing left no visible data files, so appending completes
-    it. Returns True when this call wrote the data.
-    """
-    spark = df.sparkSession
-    if committed(spark, path):
-        return False
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return True
-
-
-def committed_versions(spark: SparkSession, root: str, key: str) -> list[str]:
-    """Values ``v`` of the committed ``root/key=v`` folders (each holding a ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{key}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(name[len(key) + 1:])
-    return found
+
+def read_parts(spark: SparkSession, folders: list[str], schema: T.StructType | str) -> DataFrame:
+    """The rows of some parts together; none gives an empty table."""
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -1,16 +1,12 @@
 """Whole-corpus monthly and country reports maintained while publications stream in.
 
-Every micro-batch merges its deliveries into the current-publications table and
-records the changes: winning records with sign +1 and the versions they replace
-with sign -1, so a re-delivery takes back its earlier pairs. The changes are folded
-into a small state table versioned by batch id (``state/batch=N`` is built from the
-previous version and batch N's changes only, and written once), so a replayed batch
-finds its version in place. After each batch the report is written as
-``report/batch=N``; the newest version is the maintained result.
-
-Monthly state is one row per month. Country state is one row per (country, score):
-keeping the pair count of every score lets a maximum fall when the version holding
-it is replaced, which a running maximum could not do.
+Every micro-batch merges its deliveries into the current-publications table. What the merge
+changed, new records counted as +1 and the ones they replace as -1, is summed and
+appended as the batch's share of the totals, once per batch id. A report adds up the shares, so
+it is current after every batch and a re-delivery takes back its earlier pairs.
+
+Country totals are kept per score: only so can a maximum fall when the version holding it
+is replaced.
 """
 
 from __future__ import annotations
@@ -22,67 +18,36 @@ from pyspark.sql import functions as F
 
 from citescope.functions.dates import month_label, parse_date
 from citescope.operators.countries import normalize_country_code
-from citescope.operators.timeseries import with_monthly_median
-from citescope.plans.current_table import merge_into_current, read_changes
-from citescope.storage import committed, committed_versions, read_table, write_once
+from citescope.operators.timeseries import fill_months, with_monthly_median
+from citescope.plans.current_table import changes_of, merge_into_current
+from citescope.storage import complete_parts, read_parts, write_part
 from citescope.streaming.feeds import publication_stream, run_until_caught_up
 
 
-def _previous_state(spark: SparkSession, state_root: str, epoch: int, empty: DataFrame) -> DataFrame:
-    """The newest state version written by a batch before ``epoch``, or ``empty``."""
-    earlier = [int(v) for v in committed_versions(spark, state_root, "batch") if int(v) < epoch]
-    if not earlier:
-        return empty
-    return read_table(spark, f"{state_root}/batch={max(earlier)}").select(*empty.columns)
-
-
-def maintain_report(
-    spark: SparkSession,
-    landing: str,
-    work_dir: str,
-    checkpoint: str,
-    name: str,
-    delta_of: Callable[[DataFrame], DataFrame],
-    fold: Callable[[DataFrame], DataFrame],
-    empty_state: Callable[[], DataFrame],
-    render: Callable[[DataFrame], DataFrame],
-    max_files_per_trigger: int | None = None,
+def maintain_totals(
+    spark: SparkSession, stream: DataFrame, work_dir: str, checkpoint: str, name: str, schema: str,
+    share_of: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Run the feed stream until caught up, keeping ``render(state)`` written after each batch."""
-    current_path = f"{work_dir}/current_publications"
-    state_root = f"{work_dir}/state"
-    report_root = f"{work_dir}/report"
-    stream = publication_stream(spark, landing, max_files_per_trigger)
+    """Run the feed stream until caught up; return the shares ``share_of(changes)`` of all batches."""
+    table, shares = f"{work_dir}/current_publications", f"{work_dir}/shares"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        changes_path = f"{work_dir}/changes/batch={epoch}"
-        merge_into_current(spark, batch, current_path, changes_path=changes_path, generation=str(epoch))
-        state_path = f"{state_root}/batch={epoch}"
-        if not committed(spark, state_path):
-            delta = delta_of(read_changes(spark, changes_path))
-            previous = _previous_state(spark, state_root, epoch, empty_state())
-            write_once(fold(previous.unionByName(delta)), state_path)
-        write_once(render(read_table(spark, state_path)), f"{report_root}/batch={epoch}")
+        merge_into_current(spark, batch, table, str(epoch))
+        write_part(share_of(changes_of(spark, table, str(epoch))), shares, str(epoch))
 
     run_until_caught_up(stream, apply, checkpoint, name)
-    return newest_version(spark, report_root)
-
-
-def newest_version(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the newest committed ``batch=N`` version under ``root``."""
-    last = max(int(v) for v in committed_versions(spark, root, "batch"))
-    return read_table(spark, f"{root}/batch={last}")
+    return read_parts(spark, list(complete_parts(spark, shares).values()), schema)
 
 
 # ---- monthly pair counts -----------------------------------------------------------------------
 
-MONTH_STATE = "month_start date, pairs bigint"
+MONTH_SHARE = "month_start date, pairs bigint"
 
 
-def monthly_delta(changes: DataFrame) -> DataFrame:
+def monthly_share(changes: DataFrame) -> DataFrame:
     """Signed pair counts per month of the changed records; the registry join never changes pair counts."""
-    return (
-        changes.where(F.coalesce(F.size("research_orgs"), F.lit(0)) > 0)
+    return add_months(
+        changes.where(F.size("research_orgs") > 0)
         .select(
             F.trunc(parse_date(F.col("date")), "MM").alias("month_start"),
             (F.col("sign") * F.size("research_orgs")).cast("bigint").alias("pairs"),
@@ -91,41 +56,36 @@ def monthly_delta(changes: DataFrame) -> DataFrame:
     )
 
 
-def fold_months(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("month_start").agg(F.sum("pairs").cast("bigint").alias("pairs")).where(F.col("pairs") != 0)
-
-
-def render_monthly(state: DataFrame) -> DataFrame:
-    """Month range from the first to the last month holding pairs, zeros filled, median on every row."""
-    held = state.where(F.col("pairs") > 0)
-    calendar = held.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
-    )
-    filled = calendar.join(held, "month_start", "left").select(
-        "month_start", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("publications")
-    )
-    return with_monthly_median(filled).select(
-        month_label("month_start").alias("month"), "publications", "median_publications"
-    )
+def add_months(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month_start").agg(F.sum("pairs").cast("bigint").alias("pairs"))
 
 
 def run_corpus_monthly_publications(
-    spark: SparkSession, landing: str, work_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, work_dir: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, files: str | None = None,
 ) -> DataFrame:
-    """Monthly pair counts of the current corpus, revised as late and re-delivered records stream in."""
-    return maintain_report(
-        spark, landing, work_dir, checkpoint, "corpus_monthly_publications",
-        monthly_delta, fold_months, lambda: spark.createDataFrame([], MONTH_STATE), render_monthly,
-        max_files_per_trigger,
+    """Monthly pair counts of the current corpus, revised as late and re-delivered records stream in.
+
+    Months run from the first to the last one holding pairs, empty ones as zero.
+    """
+    stream = publication_stream(spark, landing, max_files_per_trigger, files)
+    shares = maintain_totals(spark, stream, work_dir, checkpoint, "corpus_monthly_publications", MONTH_SHARE, monthly_share)
+    held = add_months(shares).where(F.col("pairs") > 0).withColumnRenamed("pairs", "publications")
+    return with_monthly_median(fill_months(held)).select(
+        month_label("month_start").alias("month"), "publications", "median_publications"
     )
 
 
 # ---- per-country metrics -----------------------------------------------------------------------
 
-COUNTRY_STATE = "country_code string, country string, score double, pairs bigint, times_cited bigint"
+COUNTRY_SHARE = "country_code string, country string, score double, pairs bigint, times_cited bigint"
+
+
+def _sums() -> list:
+    return [F.sum(c).cast("bigint").alias(c) for c in ("pairs", "times_cited")]
 
 
-def country_delta(changes: DataFrame, orgs: DataFrame, iso: DataFrame) -> DataFrame:
+def country_share(changes: DataFrame, orgs: DataFrame, iso: DataFrame) -> DataFrame:
     """Signed pair counts and citations per (alpha-3 code, country, score) of the changed records.
 
     Changed pairs are summed per (organization id, score) before the registry join, so
@@ -133,60 +93,34 @@ def country_delta(changes: DataFrame, orgs: DataFrame, iso: DataFrame) -> DataFr
     """
     s = F.col("altmetrics.score")
     pairs = changes.select(
-        "sign",
+        F.col("sign").cast("bigint").alias("pairs"),
         F.explode("research_orgs").alias("org_id"),
-        F.col("metrics.times_cited").alias("times_cited"),
+        (F.col("sign") * F.coalesce("metrics.times_cited", F.lit(0))).alias("times_cited"),
         F.when(F.isnan(s), F.lit(None).cast("double")).otherwise(s).alias("score"),
     )
-    per_org = (
-        pairs.where(F.col("org_id").isNotNull())
-        .groupBy("org_id", "score")
-        .agg(
-            F.sum("sign").cast("bigint").alias("pairs"),
-            F.coalesce(F.sum(F.col("sign") * F.col("times_cited")), F.lit(0)).cast("bigint").alias("times_cited"),
-        )
-    )
+    per_org = pairs.where(F.col("org_id").isNotNull()).groupBy("org_id", "score").agg(*_sums())
     registry = orgs.select(
         F.col("id").alias("org_id"),
         F.col("address.country").alias("country"),
         F.col("address.country_code").alias("country_code"),
     )
     coded = normalize_country_code(per_org.join(registry, "org_id", "inner"), iso, "country_code")
-    return (
-        coded.where(F.col("country_code").isNotNull() & F.col("country").isNotNull())
-        .groupBy("country_code", "country", "score")
-        .agg(F.sum("pairs").cast("bigint").alias("pairs"), F.sum("times_cited").cast("bigint").alias("times_cited"))
-    )
+    known = coded.where(F.col("country_code").isNotNull() & F.col("country").isNotNull())
+    return known.groupBy("country_code", "country", "score").agg(*_sums())
 
 
-def fold_countries(rows: DataFrame) -> DataFrame:
-    folded = rows.groupBy("country_code", "country", "score").agg(
-        F.sum("pairs").cast("bigint").alias("pairs"), F.sum("times_cited").cast("bigint").alias("times_cited")
+def run_corpus_country_metrics(
+    spark: SparkSession, landing: str, orgs: DataFrame, iso: DataFrame, work_dir: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, files: str | None = None,
+) -> DataFrame:
+    """Per-country pair counts, top score and total citations of the current corpus, kept current."""
+    stream = publication_stream(spark, landing, max_files_per_trigger, files)
+    shares = maintain_totals(
+        spark, stream, work_dir, checkpoint, "corpus_country_metrics", COUNTRY_SHARE, lambda c: country_share(c, orgs, iso)
     )
-    return folded.where((F.col("pairs") != 0) | (F.col("times_cited") != 0))
-
-
-def render_countries(state: DataFrame) -> DataFrame:
-    held = state.where(F.col("pairs") > 0)
+    held = shares.groupBy("country_code", "country", "score").agg(*_sums()).where(F.col("pairs") > 0)
     return held.groupBy("country_code", "country").agg(
         F.sum("pairs").cast("bigint").alias("publications"),
         F.max("score").alias("altmetrics_score"),
         F.sum("times_cited").cast("bigint").alias("times_cited"),
     )
-
-
-def run_corpus_country_metrics(
-    spark: SparkSession,
-    landing: str,
-    orgs: DataFrame,
-    iso: DataFrame,
-    work_dir: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Per-country pair counts, top score and total citations of the current corpus, kept current."""
-    return maintain_report(
-        spark, landing, work_dir, checkpoint, "corpus_country_metrics",
-        lambda changes: country_delta(changes, orgs, iso), fold_countries,
-        lambda: spark.createDataFrame([], COUNTRY_STATE), render_countries, max_files_per_trigger,
-    )

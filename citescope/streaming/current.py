@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citescope.plans.current_table import DEFAULT_BUCKETS, merge_into_current, read_current
+from citescope.plans.current_table import merge_into_current, read_current
 from citescope.streaming.feeds import publication_stream, run_until_caught_up
 
 
@@ -14,18 +14,17 @@ def run_current_publications(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    files: str | None = None,
 ) -> DataFrame:
-    """Upsert every landed, not yet processed feed file into the current table, then return the table.
+    """Merge every landed, not yet processed feed file into the current table, then return the table.
 
-    A row replaces the stored one only with a later ``ingested_at``. Each micro-batch
-    appends one generation named after its batch id; a replayed batch finds its
-    generation committed and changes nothing twice.
+    A row replaces the stored one only with a later ``ingested_at``. Each micro-batch is one
+    merge named after its batch id, so a replayed batch changes nothing twice.
     """
-    stream = publication_stream(spark, landing, max_files_per_trigger)
+    stream = publication_stream(spark, landing, max_files_per_trigger, files)
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        merge_into_current(spark, batch, table, buckets, generation=str(epoch))
+    def merge(batch: DataFrame, epoch: int) -> None:
+        merge_into_current(spark, batch, table, str(epoch))
 
-    run_until_caught_up(stream, upsert, checkpoint, "current_publications")
+    run_until_caught_up(stream, merge, checkpoint, "current_publications")
     return read_current(spark, table)

@@ -1,91 +1,73 @@
 """Ingest landed extract files exactly once, and keep the dashboard reports current.
 
-Each micro-batch writes its parsed lines and prepared rows into folders named after
-its batch id, once: a replayed batch finds them committed and skips them. The
-stream's checkpoint records which files each batch covered, so after a stop the
-next run replays at most the unfinished batch and then moves on: no line is lost
-and none is counted twice. Nothing is ever deleted or rewritten.
+Each micro-batch writes its parsed lines, malformed lines and prepared rows as parts named
+after its batch id. A replayed batch skips the parts that are complete and writes the others
+anew, and readers see complete parts only: no line is lost and none is counted twice.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from citescope import schemas
 from citescope.operators.prepare import prepare_extract
-from citescope.plans.ingest import parse_to_table, parsed_rows, quarantined
+from citescope.plans.ingest import PARTITIONS, parse_lines, parsed_rows, quarantined
 from citescope.plans.refresh import dashboard_reports, write_reports
-from citescope.storage import read_table, write_once
+from citescope.storage import complete_parts, fresh_dir, read_parts, read_table, write_part
 from citescope.streaming.feeds import extract_line_stream, run_until_caught_up
 
 
-def _paths(out_dir: str) -> dict[str, str]:
-    return {
-        "parsed": f"{out_dir}/parsed",
-        "quarantine": f"{out_dir}/quarantine",
-        "prepared": f"{out_dir}/prepared_extract",
-        "reports": f"{out_dir}/reports",
-    }
-
-
 def run_export_ingest(
-    spark: SparkSession,
-    landing: str,
-    iso: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing: str, iso: DataFrame, out_dir: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, files: str | None = None,
 ) -> None:
     """Parse, quarantine and prepare every landed, not yet processed extract file."""
-    paths = _paths(out_dir)
-    stream = extract_line_stream(spark, landing, max_files_per_trigger)
+    stream = extract_line_stream(spark, landing, max_files_per_trigger, files)
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        parsed = f"{paths['parsed']}/batch={epoch}"
-        parse_to_table(batch, parsed, mode="once")
-        write_once(quarantined(spark, parsed), f"{paths['quarantine']}/batch={epoch}")
-        rows = parsed_rows(spark, parsed)
-        write_once(prepare_extract(rows, iso), f"{paths['prepared']}/batch={epoch}")
+        parsed = write_part(parse_lines(batch), f"{out_dir}/parsed", str(epoch), PARTITIONS)
+        write_part(quarantined(spark, parsed), f"{out_dir}/quarantine", str(epoch))
+        write_part(prepare_extract(parsed_rows(spark, parsed), iso), f"{out_dir}/prepared_extract", str(epoch))
 
     run_until_caught_up(stream, ingest, checkpoint, "export_ingest")
 
 
+def _all_batches(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(*complete_parts(spark, root).values())
+
+
 def prepared_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """All prepared rows ingested so far, in the prepared-extract column order."""
-    return read_table(spark, _paths(out_dir)["prepared"]).select(*schemas.PREPARED_COLUMNS)
+    return _all_batches(spark, f"{out_dir}/prepared_extract").select(*schemas.PREPARED_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quarantined lines ingested so far."""
-    layout = T.StructType(
-        [T.StructField("line_id", T.LongType()), T.StructField("file", T.StringType()),
-         T.StructField("line", T.StringType()), T.StructField("batch", T.LongType())]
-    )
-    return spark.read.schema(layout).parquet(_paths(out_dir)["quarantine"]).select("line_id", "file", "line")
+    return read_parts(spark, list(complete_parts(spark, f"{out_dir}/quarantine").values()), schemas.EXTRACT_LINES)
 
 
 def refresh_reports_incrementally(
-    spark: SparkSession,
-    landing: str,
-    iso: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    metric: str = "publications",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing: str, iso: DataFrame, out_dir: str, checkpoint: str,
+    metric: str = "publications", max_files_per_trigger: int | None = None, files: str | None = None,
 ) -> DataFrame:
     """Ingest the files that arrived since the last run, then write the seven reports afresh.
 
-    Each run writes its report tables into a new folder ``reports/run=<id>``, so the
-    newest run folder holds the current reports and earlier ones are never touched.
-    Returns one row per table (``prepared_extract`` and each report) with its row count.
+    Returns one row per table (``prepared_extract`` and each report) with its row count. The
+    reports of a run count as current (see :func:`current_report`) once all of them are written.
     """
     builders = dashboard_reports(metric)
-    run_export_ingest(spark, landing, iso, out_dir, checkpoint, max_files_per_trigger)
-    paths = _paths(out_dir)
-    prepared = prepared_table(spark, out_dir)
-    run_dir = f"{paths['reports']}/run={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    return write_reports(spark, prepared, "prepared_extract", paths["prepared"], builders, run_dir)
+    run_export_ingest(spark, landing, iso, out_dir, checkpoint, max_files_per_trigger, files)
+    runs = f"{out_dir}/report_runs"
+    number = 1 + max(map(int, complete_parts(spark, runs)), default=-1)
+    folder = fresh_dir(spark, "reports")
+    written = write_reports(spark, prepared_table(spark, out_dir), "prepared_extract", builders, folder)
+    write_part(written.withColumn("folder", F.lit(folder)), runs, str(number))
+    return written
+
+
+def current_report(spark: SparkSession, out_dir: str, report: str) -> DataFrame:
+    """One report table as the last complete run wrote it."""
+    runs = complete_parts(spark, f"{out_dir}/report_runs")
+    folder = read_table(spark, runs[str(max(map(int, runs)))]).first()["folder"]
+    return read_table(spark, f"{folder}/{report}")

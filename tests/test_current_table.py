@@ -5,7 +5,7 @@ import datetime
 
 from citescope import schemas
 from citescope.operators.current import current_publications
-from citescope.plans.current_table import merge_into_current, read_changes, read_current
+from citescope.plans.current_table import changes_of, merge_into_current, read_current
 from tests.fixtures import pub
 
 T = datetime.datetime
@@ -28,37 +28,20 @@ def test_latest_delivery_wins_and_copies_collapse(spark):
     assert got == {"a": "new", "b": "only"}
 
 
-def test_merge_is_idempotent_and_records_changes(spark, scratch):
+def test_merging_again_adds_nothing(spark, scratch):
     table = f"{scratch}/current"
     first = [pub("a", "v1", "2020-01-01", ["x"], 1, 1.0, T(2021, 1, 1)),
              pub("b", "v1", "2020-02-01", ["y"], 1, 1.0, T(2021, 1, 1))]
-    merge_into_current(spark, _df(spark, first), table, buckets=4, changes_path=f"{scratch}/c0")
     second = [pub("a", "v2", "2020-01-01", ["x", "z"], 2, 2.0, T(2021, 3, 1)),
               pub("b", "late", "2020-02-01", [], 0, 0.0, T(2020, 1, 1))]
-    merge_into_current(spark, _df(spark, second), table, buckets=4, changes_path=f"{scratch}/c1")
-    state = {r.id: r.title.preferred for r in read_current(spark, table).collect()}
-    assert state == {"a": "v2", "b": "v1"}
-    changes = sorted((r.id, r.title.preferred, r.sign) for r in read_changes(spark, f"{scratch}/c1").collect())
+    merge_into_current(spark, _df(spark, first), table, "0")
+    merge_into_current(spark, _df(spark, second), table, "1")
+    changes = sorted((r.id, r.title.preferred, r.sign) for r in changes_of(spark, table, "1").collect())
     assert changes == [("a", "v1", -1), ("a", "v2", 1)]
-    # Replaying the same deliveries (as after a restart) changes nothing and keeps the recorded changes.
-    merge_into_current(spark, _df(spark, second), table, buckets=4, changes_path=f"{scratch}/c1")
-    again = sorted((r.id, r.title.preferred, r.sign) for r in read_changes(spark, f"{scratch}/c1").collect())
-    assert again == changes
-    assert {r.id: r.title.preferred for r in read_current(spark, table).collect()} == state
-    assert read_current(spark, table).count() == 2
-
-
-def test_compaction_keeps_the_current_records(spark, scratch):
-    from citescope.plans.current_table import compact_current
-
-    table = f"{scratch}/current"
-    rows = [pub("a", "v1", "2020-01-01", ["x"], 1, 1.0, T(2021, 1, 1)),
-            pub("a", "v2", "2020-01-01", ["x"], 2, 2.0, T(2021, 2, 1)),
-            pub("b", "v1", None, None, None, None, T(2021, 1, 1))]
-    merge_into_current(spark, _df(spark, rows[:1]), table, buckets=4)
-    merge_into_current(spark, _df(spark, rows[1:]), table, buckets=4)
-    compact_current(spark, table, f"{scratch}/compacted", buckets=4)
-    before = sorted(read_current(spark, table).collect())
-    after = sorted(read_current(spark, f"{scratch}/compacted").collect())
-    assert before == after and len(after) == 2
-    assert spark.read.parquet(f"{scratch}/compacted").count() == 2
+    stored = lambda: spark.read.option("recursiveFileLookup", "true").parquet(table).count()
+    assert stored() == 3
+    for _ in range(2):
+        merge_into_current(spark, _df(spark, first + second), table)
+        merge_into_current(spark, _df(spark, second), table, "1")
+    assert stored() == 3
+    assert {r.id: r.title.preferred for r in read_current(spark, table).collect()} == {"a": "v2", "b": "v1"}

@@ -2,25 +2,7 @@
 
 import pytest
 
-from citescope.operators import current, extract, projections, rollups, topics
-from citescope.operators.prepare import prepare_extract
-from tests.fixtures import frames
-from tests.helpers import bag
-
-
-@pytest.fixture(scope="module")
-def prepared(spark):
-    pubs, orgs, iso = frames(spark)
-    return prepare_extract(extract.build_extract(current.current_publications(pubs), orgs, 10_000), iso)
-
-
-def test_sorts_order_by_metric_then_keys(spark):
-    df = spark.createDataFrame(
-        [("b", 3, None), ("a", 3, 1.0), ("c", 1, 5.0)], "name string, publications bigint, altmetrics_score double"
-    )
-    assert [r.name for r in projections.sort_by_publications(df, ["name"]).collect()] == ["a", "b", "c"]
-    assert [r.name for r in projections.sort_by_metric(df, ["name"], "Altmetrics Score").collect()] == ["c", "a", "b"]
-    assert [r.name for r in projections.preview_rows(df, ["name"], 2).collect()] == ["a", "b"]
+from citescope.operators import projections
 
 
 def test_select_metric_and_rejects_unknown(spark):
@@ -30,22 +12,9 @@ def test_select_metric_and_rejects_unknown(spark):
         projections.select_metric(df, ["k"], "score")
 
 
-def test_distinct_rows_treat_nulls_as_equal(spark):
-    df = spark.createDataFrame([("a", None), ("a", None), (None, 1.0)], "k string, v double")
-    assert projections.distinct_rows(df).count() == 2
-
-
-def test_rename_and_project(spark):
+def test_rename_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, 2, 3)], "title int, name_1 int, other int")
-    out = projections.project_columns(projections.rename_columns(df, {"title": "journal_name"}), ["other", "journal_name"])
-    assert out.columns == ["other", "journal_name"]
-
-
-def test_join_back_equals_the_one_pass_site_metrics(prepared):
-    rows = topics.filter_keywords(prepared)
-    joined = projections.join_back_locations(rollups.topic_org_metrics(rows), rows)
-    cols = ["name", "latitude", "longitude", "country", "publications", "altmetrics_score", "times_cited"]
-    assert bag(joined.select(*cols).collect()) == bag(topics.topic_site_metrics(rows).select(*cols).collect())
+    assert projections.rename_columns(df, {"title": "journal_name"}).columns == ["journal_name", "name_1", "other"]
 
 
 def test_format_metrics_renders_present_columns(spark):

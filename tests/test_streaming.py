@@ -1,12 +1,15 @@
 """Stream jobs over feed files landing in waves, with a restart between waves."""
 
 import datetime
+import os
+
+import pytest
 
 from citescope import schemas
-from citescope.operators import current, extract
+from citescope.operators import current, extract, rollups
 from citescope.operators.prepare import prepare_extract
 from citescope.plans import reports
-from citescope.plans.ingest import parse_to_table
+from citescope.storage import complete_parts, read_parts, write_part
 from citescope.streaming import corpus
 from citescope.streaming import current as current_stream
 from citescope.streaming import ingest
@@ -63,7 +66,7 @@ def test_monthly_and_country_streams_take_back_replaced_versions(spark, scratch)
     countries = corpus.run_corpus_country_metrics(spark, f"{landing}/*", orgs, iso, f"{scratch}/c", f"{scratch}/cck", 1)
     rows = _corpus_rows(spark, WAVE1 + WAVE2)
     assert bag(monthly.collect()) == bag(reports.monthly_publications(rows).collect())
-    assert bag(countries.collect()) == bag(reports.country_metrics_table(rows).collect())
+    assert bag(countries.collect()) == bag(rollups.country_metrics(rows).select(*countries.columns).collect())
     # p1's score of 900 was replaced by 100, so the United Kingdom's maximum falls to 600.
     assert {r.country_code: r.altmetrics_score for r in countries.collect()}["GBR"] == 600.0
 
@@ -86,7 +89,6 @@ def test_export_ingest_stream_is_exactly_once(spark, scratch):
     got = {r.line_id: (r.date, r.country_code, r.times_cited) for r in ingest.prepared_table(spark, f"{scratch}/out").collect()}
     assert got == {1: (datetime.date(2020, 1, 2), "GBR", 3), 4: (datetime.date(2020, 1, 1), None, None)}
     assert [r.line_id for r in ingest.quarantine_table(spark, f"{scratch}/out").collect()] == [2]
-    parse_to_table(spark.createDataFrame(lines, schemas.EXTRACT_LINES), f"{scratch}/batch_parse")
 
 
 class _FailOnce:
@@ -103,8 +105,6 @@ class _FailOnce:
 
 
 def test_ingest_batch_that_crashed_midway_is_completed_once(spark, scratch, monkeypatch):
-    import pytest
-
     # Made-up extract lines for the test.
     lines = [(i, "a.jsonl", '{"pubid": "p%d", "date": "2020-01-0%d"}' % (i, i)) for i in range(1, 6)]
     iso = spark.createDataFrame(ISO, schemas.COUNTRY_CODES)
@@ -120,15 +120,37 @@ def test_ingest_batch_that_crashed_midway_is_completed_once(spark, scratch, monk
 
 
 def test_corpus_batch_that_crashed_midway_counts_once(spark, scratch, monkeypatch):
-    import pytest
-
     landing = f"{scratch}/landing"
     _land(spark, WAVE1, f"{landing}/w1")
     _land(spark, WAVE2, f"{landing}/w2")
-    # The changes and the current table of the first batch commit, then folding them fails.
-    monkeypatch.setattr(corpus, "fold_months", _FailOnce(corpus.fold_months))
+    # The merge of the first batch commits, then summing its changes fails.
+    monkeypatch.setattr(corpus, "changes_of", _FailOnce(corpus.changes_of))
     with pytest.raises(Exception):
         corpus.run_corpus_monthly_publications(spark, f"{landing}/*", f"{scratch}/m", f"{scratch}/ck")
     monthly = corpus.run_corpus_monthly_publications(spark, f"{landing}/*", f"{scratch}/m", f"{scratch}/ck")
     rows = _corpus_rows(spark, WAVE1 + WAVE2)
     assert bag(monthly.collect()) == bag(reports.monthly_publications(rows).collect())
+
+
+def test_files_of_an_interrupted_write_are_not_read(spark, scratch):
+    # A made-up write that stopped before committing: its data file is there, the marker is not.
+    rows = spark.createDataFrame([(1,), (2,)], "n int").coalesce(1)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/t/part=0/broken")
+    assert complete_parts(spark, f"{scratch}/t") == {}
+    for _ in range(2):
+        write_part(rows, f"{scratch}/t", "0")
+    assert sorted(r.n for r in read_parts(spark, list(complete_parts(spark, f"{scratch}/t").values()), "n int").collect()) == [1, 2]
+
+
+def test_reports_are_rewritten_after_each_run(spark, scratch):
+    # Made-up extract lines for the test, arriving in two runs.
+    iso = spark.createDataFrame(ISO, schemas.COUNTRY_CODES)
+    line = '{"pubid": "p%d", "date": "2020-01-0%d", "country_code": "GB", "country": "United Kingdom"}'
+    for run in (1, 2):
+        spark.createDataFrame([(run, "a.jsonl", line % (run, run))], schemas.EXTRACT_LINES).write.parquet(f"{scratch}/in/{run}")
+        ingest.refresh_reports_incrementally(spark, f"{scratch}/in/*", iso, f"{scratch}/out", f"{scratch}/ck")
+        board = ingest.current_report(spark, f"{scratch}/out", "country_leaderboard").collect()
+        assert [(r.country_code, r.publications) for r in board] == [("GBR", run)]
+    with pytest.raises(ValueError):
+        ingest.refresh_reports_incrementally(spark, f"{scratch}/in/*", iso, f"{scratch}/new", f"{scratch}/ck2", metric="unknown")
+    assert not os.path.exists(f"{scratch}/new")
