@@ -33,7 +33,8 @@ class Training:
     dimensions: int = 8
     #: Labelled documents to learn from, up to half of them toxic.
     sample_size: int = 6_000
-    epochs: int = 8
+    #: Batches to learn from, so that a small sample is read more often.
+    steps: int = 480
     batch: int = 128
     rate: float = 0.3
     seed: int = 7
@@ -102,25 +103,25 @@ def fit(
     bias = np.zeros(2, np.float32)
     seen, seen_softmax, seen_bias = np.full(how.buckets, 1e-8, np.float32), np.float32(1e-8), np.float32(1e-8)
     target = np.stack([1 - toxic, toxic], axis=1).astype(np.float32)
-    for _ in range(how.epochs if len(ids) else 0):
-        order = rng.permutation(len(ids))
-        for begin in range(0, len(order), how.batch):
-            chosen = order[begin:begin + how.batch]
-            lengths = np.array([len(ids[i]) for i in chosen])
-            columns, values = np.concatenate([ids[i] for i in chosen]), np.concatenate([shares[i] for i in chosen])
-            starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-            average = np.add.reduceat(embedding[columns] * values[:, None], starts, axis=0)
-            scores = average @ softmax + bias
-            scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-            error = (scores / scores.sum(axis=1, keepdims=True) - target[chosen]) * weight[chosen, None] / len(chosen)
-            back = np.repeat((error @ softmax.T).astype(np.float32), lengths, axis=0) * values[:, None]
-            change = np.stack([np.bincount(columns, back[:, k], how.buckets) for k in range(how.dimensions)], axis=1)
-            seen += (change**2).mean(axis=1)
-            embedding -= (how.rate * change / np.sqrt(seen)[:, None]).astype(np.float32)
-            step = average.T @ error
-            seen_softmax, seen_bias = seen_softmax + (step**2).mean(), seen_bias + (error.sum(0) ** 2).mean()
-            softmax -= (how.rate * step / np.sqrt(seen_softmax)).astype(np.float32)
-            bias -= (how.rate * error.sum(0) / np.sqrt(seen_bias)).astype(np.float32)
+    order = np.empty(0, np.int64)
+    for _ in range(how.steps if len(ids) else 0):
+        order = order if len(order) else rng.permutation(len(ids))
+        chosen, order = order[:how.batch], order[how.batch:]
+        lengths = np.array([len(ids[i]) for i in chosen])
+        columns, values = np.concatenate([ids[i] for i in chosen]), np.concatenate([shares[i] for i in chosen])
+        starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+        average = np.add.reduceat(embedding[columns] * values[:, None], starts, axis=0)
+        scores = average @ softmax + bias
+        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+        error = (scores / scores.sum(axis=1, keepdims=True) - target[chosen]) * weight[chosen, None] / len(chosen)
+        back = np.repeat((error @ softmax.T).astype(np.float32), lengths, axis=0) * values[:, None]
+        change = np.stack([np.bincount(columns, back[:, k], how.buckets) for k in range(how.dimensions)], axis=1)
+        seen += (change**2).mean(axis=1)
+        embedding -= (how.rate * change / np.sqrt(seen)[:, None]).astype(np.float32)
+        step = average.T @ error
+        seen_softmax, seen_bias = seen_softmax + (step**2).mean(), seen_bias + (error.sum(0) ** 2).mean()
+        softmax -= (how.rate * step / np.sqrt(seen_softmax)).astype(np.float32)
+        bias -= (how.rate * error.sum(0) / np.sqrt(seen_bias)).astype(np.float32)
     return ToxicityModel(embedding @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
 
 
