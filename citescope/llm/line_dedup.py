@@ -3,8 +3,9 @@
 Equal lines are reduced to one. For the rest, a line is cut into one segment more than the edits
 allowed, so at least one segment of a similar line is unchanged. Segments are indexed with the
 line's length and their place; other lines probe the index with the substrings that can match
-given both lengths. Candidate pairs are verified by their edit distance, computed only in the band
-that the allowed edits leave.
+given both lengths. Lines that share a segment must also agree in how often, odd or even, they use
+common letters, as an edit changes two letters at most. The pairs left are verified by their edit
+distance, computed only in the band that the allowed edits leave.
 
 Only built-in SQL functions are used.
 """
@@ -20,6 +21,8 @@ EDITS = 2
 SEGMENTS = EDITS + 1
 #: Shorter lines must be equal: two edits would turn one short phrase into another.
 MIN_LENGTH = 24
+#: Letters whose counts are compared before two lines are.
+LETTERS = "etaoinshrdlcumgb"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -39,13 +42,20 @@ def _signature(length: Column, i: Column, text: Column) -> Column:
     return F.xxhash64(length, i, text)
 
 
+def _odd_letters(line: Column) -> Column:
+    """A bit for each of LETTERS that the line has an odd number of."""
+    used = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
+    return sum(((n % 2) * (1 << i) for i, n in enumerate(used)), F.lit(0))
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of different lines within EDITS edits. ``lines`` has key and line, without repeats."""
-    long = lines.select("key", "line", F.length("line").alias("length")).where(F.col("length") >= MIN_LENGTH)
+    long = lines.select("key", "line", F.length("line").alias("length"), _odd_letters(F.col("line")).alias("odd")).where(F.col("length") >= MIN_LENGTH)
     segment = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(EDITS))).alias("i"))
     start, size = _segment(F.col("length"), F.col("i"))
     index = segment.select(
-        _signature(F.col("length"), F.col("i"), F.substring("line", start + 1, size)).alias("signature"), F.col("key").alias("a")
+        _signature(F.col("length"), F.col("i"), F.substring("line", start + 1, size)).alias("signature"), F.col("key").alias("a"),
+        F.col("odd").alias("odd_a"),
     )
     # A segment moves by the edits before it, and edits after it make up the difference in length.
     probes = F.array(*[
@@ -54,16 +64,17 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         if abs(move) <= i and abs(move - less) <= EDITS - i
     ])
     probe = long.select("*", F.explode(probes).alias("p")).select(
-        "key", "line", "length", (F.col("length") - F.col("p.less")).alias("other"), F.col("p.i").alias("i"), F.col("p.move").alias("move")
+        "key", "line", "odd", "length", (F.col("length") - F.col("p.less")).alias("other"), F.col("p.i").alias("i"), F.col("p.move").alias("move")
     )
     start, size = _segment(F.col("other"), F.col("i"))
     at = start + F.col("move")
     probe = probe.where((at >= 0) & (at + size <= F.col("length"))).select(
         _signature(F.col("other"), F.col("i"), F.substring("line", at + 1, size)).alias("signature"),
-        F.col("key").alias("b"), (F.col("other") == F.col("length")).alias("same"),
+        F.col("key").alias("b"), F.col("odd").alias("odd_b"), (F.col("other") == F.col("length")).alias("same"),
     )
     # Lines of one length find each other both ways; one way is enough.
     candidates = index.join(probe, "signature").where((F.col("a") < F.col("b")) | (~F.col("same") & (F.col("a") != F.col("b"))))
+    candidates = candidates.where(F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * EDITS)
     candidates = stored(candidates.select("a", "b").distinct(), "line_candidates")
     texts = long.select("key", "line")
     pairs = candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
