@@ -42,15 +42,18 @@ def _signature(length: Column, i: Column, text: Column) -> Column:
     return F.xxhash64(length, i, text)
 
 
-def _odd_letters(line: Column) -> Column:
+def odd_letters(line: Column) -> Column:
     """A bit for each of LETTERS that the line has an odd number of."""
     used = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
     return sum(((n % 2) * (1 << i) for i, n in enumerate(used)), F.lit(0))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different lines within EDITS edits. ``lines`` has key and line, without repeats."""
-    long = lines.select("key", "line", F.length("line").alias("length"), _odd_letters(F.col("line")).alias("odd")).where(F.col("length") >= MIN_LENGTH)
+    """Pairs (a, b) of different lines within EDITS edits.
+
+    ``lines`` has key and line, without repeats, and odd, the line's :func:`odd_letters`.
+    """
+    long = lines.select("key", "line", "odd", F.length("line").alias("length")).where(F.col("length") >= MIN_LENGTH)
     segment = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(EDITS))).alias("i"))
     start, size = _segment(F.col("length"), F.col("i"))
     index = segment.select(
@@ -91,10 +94,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = lines_of(docs).withColumn("key", F.xxhash64("line"))
     where = F.struct("doc_id", "line_no")
-    distinct = stored(
-        lines.groupBy("key").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.any_value("line").alias("line")), "lines"
-    )
-    groups = connected_components(similar_lines(distinct.select("key", "line"))).withColumnRenamed("node", "key")
+    once = lines.groupBy("key").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.any_value("line").alias("line"))
+    distinct = stored(once.withColumn("odd", odd_letters(F.col("line"))), "lines")
+    groups = connected_components(similar_lines(distinct.select("key", "line", "odd"))).withColumnRenamed("node", "key")
     classes = distinct.select("key", "first", "n").join(groups, "key", "left")
     firsts = classes.where("component is not null").groupBy("component").agg(F.min("first").alias("class_first"))
     # Lines that occur once and resemble no other need no entry.

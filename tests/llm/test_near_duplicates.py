@@ -9,7 +9,7 @@ import xxhash
 from citescope.llm import simhash
 from citescope.llm.common import connected_components
 from citescope.llm.embedding_dedup import near_duplicate_vectors
-from citescope.llm.line_dedup import repeated_lines, similar_lines, without_repeated_lines
+from citescope.llm.line_dedup import odd_letters, repeated_lines, similar_lines, without_repeated_lines
 
 DOCS = "doc_id long, text string, lang string, fp string"
 
@@ -114,7 +114,8 @@ def test_similar_lines_equal_brute_force(spark):
                 chars[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "b"])
             lines.add("".join(chars))
     keyed = dict(enumerate(sorted(lines)))
-    got = {tuple(sorted(r)) for r in similar_lines(spark.createDataFrame(list(keyed.items()), "key long, line string")).collect()}
+    rows = spark.createDataFrame(list(keyed.items()), "key long, line string")
+    got = {tuple(sorted(r)) for r in similar_lines(rows.withColumn("odd", odd_letters(rows.line))).collect()}
     long = [i for i, line in keyed.items() if len(line) >= 24]
     expected = {(a, b) for a in long for b in long if a < b and _distance(keyed[a], keyed[b]) <= 2}
     assert got == expected and expected
