@@ -99,7 +99,7 @@ def test_leaks_also_with_other_values(spark):
         "a clean text about apples and how many of them people have left over from the autumn", "gives 5 apples to -- Ben: how MANY apples",
     ]
     got = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
-    assert got == {(0, 0): 0, (1, 0): 5} or got == {(0, 0): 0, (1, 0): 6} or set(got) == {(0, 0), (1, 0)}
+    assert set(got) == {(0, 0), (1, 0)} and got[0, 0] == 0 and got[1, 0] > 0
     clean = decontamination.without_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4, 5, 6, 7] and clean.columns == ["doc_id", "text", "source", "size"]
 
@@ -137,7 +137,6 @@ def test_shards_fit_and_only_large_ones_split(spark, scratch):
     assert [s for s, n in total.items() if n > 2000] == [r.shard for r in got if r.doc_id == 7000]
     for name in (s for s in total if s.startswith("h") and "-" not in s and len(s) > 1):
         # The parent would have been too large.
-        assert sum(n for s, n in total.items() if s.startswith(name[:-1])) + 0 > 0
         assert sum(len(r.text or "") for r in got if r.shard.startswith(name[:-1])) > 2000
     sharding.write_shards(sharded, f"{scratch}/shards")
     assert spark.read.parquet(f"{scratch}/shards").count() == len(rows)
