@@ -78,11 +78,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         reached = move.join(later, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
     smallest = reached.groupBy("to").agg(F.min("node").alias("component"))
     return stored(reached.join(smallest, "to").select("node", "component"), "components")
-
-
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores in front until no column of ``df`` is called so."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
