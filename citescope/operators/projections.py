@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citescope.functions.formatting import fixed_decimals
 from citescope.functions.metrics import resolve_metric
