@@ -51,7 +51,7 @@ def odd_letters(line: Column) -> Column:
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of different lines within EDITS edits.
 
-    ``lines`` has key and line, without repeats, and odd, the line's :func:`odd_letters`.
+    ``lines`` has key, line and odd, the line's :func:`odd_letters`; repeats give repeated pairs.
     """
     long = lines.select("key", "line", "odd", F.length("line").alias("length")).where(F.col("length") >= MIN_LENGTH)
     segment = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(EDITS))).alias("i"))
@@ -94,10 +94,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = lines_of(docs).withColumn("key", F.xxhash64("line"))
     where = F.struct("doc_id", "line_no")
-    once = lines.groupBy("key").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.any_value("line").alias("line"))
-    distinct = stored(once.withColumn("odd", odd_letters(F.col("line"))), "lines")
-    groups = connected_components(similar_lines(distinct.select("key", "line", "odd"))).withColumnRenamed("node", "key")
-    classes = distinct.select("key", "first", "n").join(groups, "key", "left")
+    once = stored(lines.groupBy("key").agg(F.min(where).alias("first"), F.count("*").alias("n")), "line_keys")
+    # Only keys are grouped; of lines that occur again, the first place keeps the text.
+    again = once.where("n > 1").select("key", "first")
+    firsts = lines.join(again, "key", "left").where(F.col("first").isNull() | (where == F.col("first")))
+    distinct = stored(firsts.select("key", "line", odd_letters(F.col("line")).alias("odd")), "lines")
+    groups = connected_components(similar_lines(distinct)).withColumnRenamed("node", "key")
+    classes = once.join(groups, "key", "left")
     firsts = classes.where("component is not null").groupBy("component").agg(F.min("first").alias("class_first"))
     # Lines that occur once and resemble no other need no entry.
     entries = stored(
