@@ -96,7 +96,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     where = F.struct("doc_id", "line_no")
     once = stored(lines.groupBy("key").agg(F.min(where).alias("first"), F.count("*").alias("n")), "line_keys")
     # Only keys are grouped; of lines that occur again, the first place keeps the text.
-    again = once.where("n > 1").select("key", "first")
+    again = stored(once.where("n > 1").select("key", "first"), "line_places")
     firsts = lines.join(again, "key", "left").where(F.col("first").isNull() | (where == F.col("first")))
     distinct = stored(firsts.select("key", "line", odd_letters(F.col("line")).alias("odd")), "lines")
     groups = connected_components(similar_lines(distinct)).withColumnRenamed("node", "key")
