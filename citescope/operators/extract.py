@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +77,31 @@ def build_extract_from_feed(feed: DataFrame, orgs: DataFrame, n: int | None = 10
     keys = _top_keys(current_publications(feed), n, ["id", "ingested_at"])
     chosen = latest_per_key(feed.join(keys, ["id", "ingested_at"], "left_semi"), "id", "ingested_at")
     return _extract_of(chosen.select(*feed.columns), orgs, n)
+
+
+def top_pairs(feed: DataFrame, n: int = 10_000) -> DataFrame:
+    """The pairs of :func:`build_extract_from_feed` as (pubid, org_id, score), without registry fields."""
+    ranked = current_publications(feed).where(F.size("research_orgs") > 0).select(
+        F.col("id").alias("pubid"), "research_orgs", _score_key().alias("score")
+    )
+    best = ranked.orderBy(F.col("score").desc_nulls_last(), F.col("pubid").asc_nulls_last()).limit(n)
+    return top_n_by_score(best.select("pubid", F.explode("research_orgs").alias("org_id"), "score"), n)
+
+
+def extract_changes(feed: DataFrame, cutoff: datetime, n: int = 10_000) -> DataFrame:
+    """Pairs that entered or left the extract, or changed score, since ``cutoff``.
+
+    The earlier extract is built from the deliveries before ``cutoff``. Returns (pubid, org_id, change,
+    score_before, score_after) with change = entered, left or rescored; unchanged pairs are left out.
+    """
+    before = top_pairs(feed.where(F.col("ingested_at") < F.lit(cutoff)), n).withColumn("_when", F.lit("before"))
+    both = before.unionByName(top_pairs(feed, n).withColumn("_when", F.lit("after")))
+    # Repeats of a pair within one extract share its score.
+    scores = [F.max(F.when(F.col("_when") == when, F.col("score"))).alias(f"score_{when}") for when in ("before", "after")]
+    seen = [F.max(F.col("_when") == when).alias(f"_{when}") for when in ("before", "after")]
+    change = (
+        F.when(~F.col("_before"), "entered").when(~F.col("_after"), "left")
+        .when(~F.col("score_before").eqNullSafe(F.col("score_after")), "rescored")
+    )
+    pairs = both.groupBy("pubid", "org_id").agg(*scores, *seen).withColumn("change", change)
+    return pairs.where("change is not null").select("pubid", "org_id", "change", "score_before", "score_after")

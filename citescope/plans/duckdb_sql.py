@@ -1,7 +1,7 @@
 """What each job returns, stated as DuckDB SQL over the source tables; the tests compare the two.
 
 Each constant is a standalone query over the source tables registered as views
-named ``publications``, ``organizations``, ``country_codes`` and ``extract_export``.
+named ``publications``, ``organizations``, ``organization_history``, ``country_codes`` and ``extract_export``.
 It is written independently of the Spark jobs: DuckDB's own JSON reader decides
 which lines are well formed and its own ``quantile_cont`` gives exact quartiles.
 """
@@ -287,6 +287,63 @@ terms AS (
 SELECT strftime(m, '%Y-%m') AS month, concept, count(*) AS publications
 FROM terms WHERE m IS NOT NULL AND concept IS NOT NULL GROUP BY ALL"""
 
+COUNTRY_RELATIVE_IMPACT_SQL = "WITH" + _CURRENT + """,
+cited AS (
+  SELECT id, research_orgs, metrics.times_cited / avg(metrics.times_cited) OVER (PARTITION BY year, type) AS relative,
+    avg(metrics.times_cited) OVER (PARTITION BY year, type) AS expected
+  FROM cur WHERE year IS NOT NULL AND type IS NOT NULL AND metrics.times_cited IS NOT NULL
+),
+placed AS (
+  SELECT DISTINCT p.id, p.relative, c.alpha3 AS country_code
+  FROM (SELECT id, relative, unnest(research_orgs) AS org_id FROM cited WHERE expected > 0) p
+  JOIN organizations o ON o.id = p.org_id JOIN country_codes c ON c.alpha2 = o.address.country_code
+)
+SELECT country_code, count(*) AS publications, avg(relative) AS relative_impact FROM placed GROUP BY country_code"""
+ORGANIZATION_COLLABORATIONS_SQL = "WITH" + _CURRENT + """,
+named AS (SELECT DISTINCT id, org FROM (SELECT id, unnest(research_orgs) AS org FROM cur) WHERE org IS NOT NULL),
+joint AS (
+  SELECT a.org AS org_a, b.org AS org_b, count(*) AS publications
+  FROM named a JOIN named b ON a.id = b.id AND a.org < b.org GROUP BY ALL
+)
+SELECT org_a, org_b, x.name AS name_a, y.name AS name_b, publications
+FROM joint LEFT JOIN organizations x ON x.id = org_a LEFT JOIN organizations y ON y.id = org_b"""
+AFFILIATIONS_AS_OF_PUBLICATION_SQL = "WITH" + _CURRENT + f""",
+pairs AS (SELECT id AS pubid, unnest(research_orgs) AS org_id, ({_date_rule('date')}) AS date FROM cur),
+versions AS (SELECT * FROM organization_history QUALIFY row_number() OVER (PARTITION BY id, valid_from) = 1)
+SELECT p.pubid, p.org_id, p.date, v.valid_from, v.name, v.address.country AS country, v.address.state AS state,
+  v.address.city AS city, v.address.latitude AS latitude, v.address.longitude AS longitude,
+  v.address.country_code AS country_code, v.address.state_code AS state_code
+FROM pairs p ASOF LEFT JOIN versions v ON p.org_id = v.id AND p.date >= v.valid_from"""
+
+
+def _top_pairs(deliveries: str) -> str:
+    return f"""
+  SELECT DISTINCT pubid, org_id, score FROM (
+    SELECT id AS pubid, unnest(research_orgs) AS org_id, CASE WHEN isnan(altmetrics.score) THEN NULL ELSE altmetrics.score END AS score
+    FROM (SELECT * FROM {deliveries} QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1)
+    ORDER BY score DESC NULLS LAST, pubid, org_id NULLS LAST LIMIT 10000)"""
+
+
+EXTRACT_CHANGES_SQL = f"""
+WITH early AS (SELECT * FROM publications WHERE ingested_at < TIMESTAMPTZ '2022-01-01 00:00:00+00'),
+before AS ({_top_pairs('early')}),
+after AS ({_top_pairs('publications')})
+SELECT coalesce(a.pubid, b.pubid) AS pubid, coalesce(a.org_id, b.org_id) AS org_id,
+  CASE WHEN b.pubid IS NULL THEN 'entered' WHEN a.pubid IS NULL THEN 'left' ELSE 'rescored' END AS change,
+  b.score AS score_before, a.score AS score_after
+FROM after a FULL JOIN before b ON a.pubid = b.pubid AND coalesce(a.org_id, '') = coalesce(b.org_id, '')
+WHERE a.pubid IS NULL OR b.pubid IS NULL OR a.score IS DISTINCT FROM b.score"""
+PUBLISH_STRICT_EXTRACT_SQL = "WITH" + _LINES + f"""
+SELECT line_id, 'date' AS field, date AS value FROM rows WHERE date IS NOT NULL AND ({_date_rule('date')}) IS NULL
+UNION ALL
+SELECT line_id, 'country_code', country_code FROM rows
+WHERE country_code IS NULL OR country_code NOT IN (SELECT alpha2 FROM country_codes)"""
+DASHBOARD_SELECTION_SQL = "WITH" + _PREPARED + _TOPIC + _SITES + _COUNTRIES + f""",
+points AS ({_topic_points('times_cited')})
+SELECT 'topic' AS view, name, latitude, longitude, NULL::VARCHAR AS country_code, country, times_cited::DOUBLE AS value FROM points
+UNION ALL SELECT 'organizations', name, latitude, longitude, NULL, country, altmetrics_score::DOUBLE FROM sites
+UNION ALL SELECT 'countries', NULL, NULL, NULL, country_code, country, times_cited::DOUBLE FROM countries"""
+
 # Job name -> the SQL statement of its result.
 DUCKDB_SQL = {
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -335,6 +392,12 @@ DUCKDB_SQL = {
     "dashboard_refresh": DASHBOARD_REFRESH_SQL,
     "incremental_report_refresh": DASHBOARD_REFRESH_SQL,
     "corpus_dashboard_refresh": CORPUS_DASHBOARD_REFRESH_SQL,
+    "country_relative_impact": COUNTRY_RELATIVE_IMPACT_SQL,
+    "organization_collaborations": ORGANIZATION_COLLABORATIONS_SQL,
+    "affiliations_as_of_publication": AFFILIATIONS_AS_OF_PUBLICATION_SQL,
+    "extract_changes": EXTRACT_CHANGES_SQL,
+    "publish_strict_extract": PUBLISH_STRICT_EXTRACT_SQL,
+    "dashboard_selection": DASHBOARD_SELECTION_SQL,
     "publisher_leaderboard": PUBLISHER_LEADERBOARD_SQL,
     "concept_trends": CONCEPT_TRENDS_SQL,
 }

@@ -9,24 +9,30 @@ what they wrote, read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citescope import schemas
+from citescope.functions.dates import parse_date
 from citescope.functions.text import VACCINE_KEYWORDS
-from citescope.operators import affiliations, concepts, countries, deliveries, impact, profile, rollups, timeseries, topics, validation
+from citescope.operators import affiliations, collaborations, concepts, countries, deliveries, history, impact, profile, rollups, timeseries, topics, validation
 from citescope.operators import corpus as corpus_ops
 from citescope.operators import current as current_ops
 from citescope.operators import extract as extract_ops
 from citescope.operators.prepare import prepare_extract as prepare_rows
 from citescope.plans import current_table, reports
 from citescope.plans.ingest import ingest_extract_lines
-from citescope.plans.refresh import refresh_corpus_reports, refresh_dashboard_reports
+from citescope.plans.publish import publish_strict_extract as publish_strictly
+from citescope.plans.refresh import refresh_corpus_reports, refresh_dashboard_reports, write_selection
 from citescope.sources import jsonl, tables
 from citescope.storage import fresh_dir, read_table, write_table
 
 # Keywords of the example custom topic.
 CUSTOM_KEYWORDS = ("wastewater", "surveillance")
+# Changes of the extract are reported since this moment unless the caller names another.
+CHANGES_SINCE = datetime(2022, 1, 1, tzinfo=timezone.utc)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -163,6 +169,33 @@ def organization_h_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.organization_h_index(current_records(spark, data_dir), organizations(spark, data_dir))
 
 
+def country_relative_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations of each country's publications relative to others of the same year and type."""
+    cited = current_records(spark, data_dir).select("id", "year", "type", "metrics.times_cited", "research_orgs")
+    hot = affiliations.frequent_org_ids(publications(spark, data_dir))
+    return impact.country_relative_impact(
+        _written(spark, cited, "cited"), organizations(spark, data_dir), country_codes(spark, data_dir), hot
+    )
+
+
+def organization_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint publications of every two organizations of the current corpus."""
+    return collaborations.organization_collaborations(current_records(spark, data_dir), organizations(spark, data_dir))
+
+
+def affiliations_as_of_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every pair with the organization's name and site on the publication's date."""
+    current = current_records(spark, data_dir).withColumn("date", parse_date("date"))
+    pairs = current.select(F.col("id").alias("pubid"), F.explode("research_orgs").alias("org_id"), "date")
+    versions = tables.scan_organization_history(spark, table_path(data_dir, "organization_history"))
+    return _written(spark, history.affiliations_as_of(_written(spark, pairs, "dated_pairs"), versions), "affiliations_as_of")
+
+
+def extract_changes(spark: SparkSession, data_dir: str, cutoff: datetime = CHANGES_SINCE) -> DataFrame:
+    """Pairs that entered or left the 10,000-pair extract, or changed score, since ``cutoff``."""
+    return extract_ops.extract_changes(publications(spark, data_dir), cutoff)
+
+
 # ---- extract files ----------------------------------------------------------------------------
 
 def scan_extract_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +220,17 @@ def prepare_extract(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return read_table(spark, paths["prepared"]).select(*schemas.PREPARED_COLUMNS)
 
 
+def publish_strict_extract(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """Publish the prepared extract unless a date or country is unreadable; return what fails.
+
+    ``published`` is the folder of the published extract, a fresh one by default.
+    """
+    out = fresh_dir(spark, "publish")
+    return publish_strictly(
+        spark, extract_lines(spark, data_dir), country_codes(spark, data_dir), out, published or f"{out}/published"
+    )
+
+
 # ---- extract reports ----------------------------------------------------------------------------
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +404,18 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard_reports(spark, extract_lines(spark, data_dir), country_codes(spark, data_dir), out)
 
 
+def dashboard_selection(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = VACCINE_KEYWORDS, topic_metric: str = "Times Cited",
+    organization_metric: str = "Altmetrics Score", country_metric: str = "Times Cited",
+) -> DataFrame:
+    """Write the dashboard's selectable views for the caller's keywords and metrics; return their rows."""
+    out = fresh_dir(spark, "selection")
+    return write_selection(
+        spark, extract_lines(spark, data_dir), country_codes(spark, data_dir), out,
+        keywords, topic_metric, organization_metric, country_metric,
+    )
+
+
 def corpus_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and prepare the whole-corpus pair table and write every corpus report."""
     out = fresh_dir(spark, "corpus_dashboard")

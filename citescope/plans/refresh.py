@@ -7,9 +7,11 @@ corpus build is not repeated per report.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citescope.functions.metrics import resolve_metric
 from citescope.operators import current as current_ops
@@ -22,6 +24,8 @@ from citescope.plans.ingest import PREPARED, ingest_extract_lines
 from citescope.storage import read_table, write_table
 
 REPORT_COUNTS_SCHEMA = "report string, rows bigint"
+# What places a value of a selectable view on the map.
+VIEW_COLUMNS = {"name": "string", "latitude": "double", "longitude": "double", "country_code": "string", "country": "string"}
 
 
 def dashboard_reports(metric: str) -> dict[str, Callable[[DataFrame], DataFrame]]:
@@ -77,6 +81,31 @@ def refresh_dashboard_reports(
     return write_reports(spark, prepared, PREPARED, builders, out_dir)
 
 
+def write_selection(
+    spark: SparkSession, lines: DataFrame, iso: DataFrame, out_dir: str,
+    keywords: Sequence[str], topic_metric: str, organization_metric: str, country_metric: str,
+) -> DataFrame:
+    """Write the dashboard's three selectable views for the chosen keywords and metrics, each as a table.
+
+    Returns the rows of all three, with the view's name and the chosen metric as ``value``. An unknown
+    metric is rejected before anything is written.
+    """
+    topic, organization, country = (resolve_metric(m) for m in (topic_metric, organization_metric, country_metric))
+    prepared = read_table(spark, ingest_extract_lines(spark, lines, iso, out_dir)["prepared"])
+    views = {
+        "topic": (reports.topic_map_points(prepared, topic, keywords), topic),
+        "organizations": (reports.org_map_points(prepared, organization), organization),
+        "countries": (reports.country_choropleth(prepared, country), country),
+    }
+    written = []
+    for view, (rows, metric) in views.items():
+        missing = [F.lit(None).cast(kind).alias(c) for c, kind in VIEW_COLUMNS.items() if c not in rows.columns]
+        shaped = rows.select("*", *missing).select(F.lit(view).alias("view"), *VIEW_COLUMNS, F.col(metric).cast("double").alias("value"))
+        write_table(shaped, f"{out_dir}/{view}")
+        written.append(read_table(spark, f"{out_dir}/{view}"))
+    return reduce(DataFrame.unionByName, written)
+
+
 def refresh_corpus_reports(
     spark: SparkSession, pubs: DataFrame, orgs: DataFrame, iso: DataFrame, out_dir: str
 ) -> DataFrame:

@@ -40,6 +40,13 @@ ORGANIZATIONS = T.StructType([
     T.StructField("address", ADDRESS),
 ])
 
+ORGANIZATION_HISTORY = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("address", ADDRESS),
+])
+
 COUNTRY_CODES = T.StructType([
     T.StructField("alpha2", T.StringType()),
     T.StructField("alpha3", T.StringType()),

@@ -17,6 +17,11 @@ def scan_organizations(spark: SparkSession, path: str, format: str = "parquet")
     return spark.read.schema(schemas.ORGANIZATIONS).format(format).load(path)
 
 
+def scan_organization_history(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """Dated versions of the registry, one row per organization id and first day."""
+    return spark.read.schema(schemas.ORGANIZATION_HISTORY).format(format).load(path)
+
+
 def scan_country_codes(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """The ISO 3166-1 lookup: alpha-2 code, alpha-3 code and English short name."""
     return spark.read.schema(schemas.COUNTRY_CODES).format(format).load(path)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("publications", "organizations", "country_codes", "extract_export")
+SOURCE_TABLES = ("publications", "organizations", "organization_history", "country_codes", "extract_export")
 
 
 def norm(v):
