@@ -30,13 +30,14 @@ class Training:
     """How the classifier is trained; every field is a fixed bound, whatever the corpus holds."""
 
     buckets: int = 1 << 16
-    dimensions: int = 8
+    dimensions: int = 4
     #: Labelled documents to learn from, up to half of them toxic.
     sample_size: int = 6_000
     #: Batches to learn from, so that a small sample is read more often.
     steps: int = 480
     batch: int = 128
-    rate: float = 0.3
+    #: A few insults are a small part of a text's average, so their vectors must grow fast.
+    rate: float = 2.0
     seed: int = 7
 
 
@@ -98,7 +99,8 @@ def fit(
     ``ids`` and ``shares`` are the sparse averages of texts with at least one n-gram.
     """
     rng = np.random.default_rng(how.seed)
-    embedding = rng.normal(0, 0.1, (how.buckets, how.dimensions)).astype(np.float32)
+    # From zero, so that n-grams never seen in training say nothing.
+    embedding = np.zeros((how.buckets, how.dimensions), np.float32)
     softmax = rng.normal(0, 1, (how.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     seen, seen_softmax, seen_bias = np.full(how.buckets, 1e-8, np.float32), np.float32(1e-8), np.float32(1e-8)
