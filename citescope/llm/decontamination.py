@@ -1,10 +1,11 @@
 """Find documents that hold benchmark items, also items with other numbers, names or units.
 
 Texts are reduced to templates: words in lower case without punctuation, with typed
-placeholders for numbers, capitalised words and units of measure. Windows of eight template
-words are hash-joined to those of the benchmark. The words behind the placeholders are then
-compared: a re-parameterised question replaces each value by one other value throughout, while
-chance matches replace them at random.
+placeholders for numbers, capitalised words and units of measure. Windows of eight words are
+hash-joined to those of the benchmark twice: by the words in lower case, which finds copies in any
+letter case, and by their template. The words behind the placeholders are then compared: a
+re-parameterised question replaces each value by one other value throughout, while chance matches
+replace them at random.
 
 Only built-in SQL functions are used.
 """
@@ -49,11 +50,14 @@ def with_templates(texts: DataFrame, key: str, text: str = "text") -> DataFrame:
     return spaced.select(key, cut(F.lower("spaced")).alias("words"), cut(template).alias("template"))
 
 
-def template_windows(templates: DataFrame) -> DataFrame:
-    """One row per window of each text, with its start ``at`` (from 0) and its ``hash``."""
-    starts = F.explode(F.sequence(F.lit(0), F.size("template") - WINDOW))
-    rows = templates.where(F.size("template") >= WINDOW).select("*", starts.alias("at"))
-    return rows.withColumn("hash", F.xxhash64(*[F.get("template", F.col("at") + i) for i in range(WINDOW)]))
+def window_hashes(templates: DataFrame) -> DataFrame:
+    """Each text's windows by start ``at`` (from 0) and ``hash``: of the words, and of the template where it differs."""
+    hashed = lambda c: F.xxhash64(*[F.get(c, F.col("at") + i) for i in range(WINDOW)])
+    starts = F.explode(F.sequence(F.lit(0), F.size("words") - WINDOW))
+    rows = templates.where(F.size("words") >= WINDOW).select("*", starts.alias("at"))
+    rows = rows.select("*", hashed("words").alias("by_words"), hashed("template").alias("by_template"))
+    both = F.array("by_words", F.when(F.col("by_template") != F.col("by_words"), F.col("by_template")))
+    return rows.select(*templates.columns, "at", F.explode(both).alias("hash")).where("hash is not null")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -66,17 +70,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing, nor do null and empty texts. Repeated rows give the result of one.
     """
     part = lambda c, at: F.slice(c, F.col(at) + 1, WINDOW)
-    items = template_windows(with_templates(benchmark, "item_id")).select(
+    items = window_hashes(with_templates(benchmark, "item_id")).select(
         "hash", "item_id", F.col("at").alias("item_at"), part("words", "at").alias("item_words"),
-        part("template", "at").alias("item_template"), (F.size("template") - WINDOW + 1).alias("item_windows"),
+        part("template", "at").alias("item_template"), (F.size("words") - WINDOW + 1).alias("item_windows"),
     )
     items = stored(items.dropDuplicates(["item_id", "item_at", "hash"]), "benchmark_windows")
     blocks = -(-items.count() // BLOCK_WINDOWS)
-    windows = template_windows(with_templates(docs, "doc_id"))
+    windows = window_hashes(with_templates(docs, "doc_id"))
     found = None
     for block in range(max(1, blocks)):
         chosen = items.where(F.pmod(F.col("hash"), F.lit(max(1, blocks))) == block)
-        matches = windows.join(F.broadcast(chosen), "hash").where(part("template", "at") == F.col("item_template")).select(
+        equal = (part("words", "at") == F.col("item_words")) | (part("template", "at") == F.col("item_template"))
+        matches = windows.join(F.broadcast(chosen), "hash").where(equal).select(
             "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows",
             F.filter(
                 F.arrays_zip("item_template", "item_words", part("words", "at").alias("doc_words")),

@@ -99,9 +99,20 @@ def test_leaks_also_with_other_values(spark):
         "a clean text about apples and how many of them people have left over from the autumn", "gives 5 apples to -- Ben: how MANY apples",
     ]
     got = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
-    assert set(got) == {(0, 0), (1, 0)} and got[0, 0] == 0 and got[1, 0] > 0
+    assert set(got) == {(0, 0), (1, 0), (7, 0)} and got[0, 0] == got[7, 0] == 0 and got[1, 0] > 0
     clean = decontamination.without_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4, 5, 6, 7] and clean.columns == ["doc_id", "text", "source", "size"]
+    assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4, 5, 6] and clean.columns == ["doc_id", "text", "source", "size"]
+
+
+def _leaks(spark, texts, items):
+    found = decontamination.find_leaks(_docs(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id): (r.windows, r.changed) for r in found.collect()}
+
+
+def test_leaks_in_any_letter_case(spark):
+    # A made-up question for the test.
+    item = "Anna walks to Rome with Ben and Carl, when does she arrive?"
+    assert _leaks(spark, [item, item.upper(), item.lower(), item.title()], [item]) == {(i, 0): (5, 0) for i in range(4)}
 
 
 def test_mix_meets_its_targets(spark):
