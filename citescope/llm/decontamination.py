@@ -65,8 +65,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``windows`` counts the item's
     windows found in one place of the document and ``changed`` the values that differ there. A
-    passage of eight equal words is a leak; so is a longer one whose values are replaced
-    consistently. Items of fewer than eight words cannot be told from ordinary prose and match
+    passage of eight equal words is a leak, whatever stands next to it; so is a longer one whose
+    values are replaced consistently. Items of fewer than eight words cannot be told from ordinary prose and match
     nothing, nor do null and empty texts. Repeated rows give the result of one.
     """
     part = lambda c, at: F.slice(c, F.col(at) + 1, WINDOW)
@@ -80,9 +80,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for block in range(max(1, blocks)):
         chosen = items.where(F.pmod(F.col("hash"), F.lit(max(1, blocks))) == block)
-        equal = (part("words", "at") == F.col("item_words")) | (part("template", "at") == F.col("item_template"))
-        matches = windows.join(F.broadcast(chosen), "hash").where(equal).select(
-            "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows",
+        same = part("words", "at") == F.col("item_words")
+        matches = windows.join(F.broadcast(chosen), "hash").where(same | (part("template", "at") == F.col("item_template"))).select(
+            "doc_id", "item_id", same.alias("same"), (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows",
             F.filter(
                 F.arrays_zip("item_template", "item_words", part("words", "at").alias("doc_words")),
                 lambda w: w["item_template"].isin(NUMBER, NAME, UNIT),
@@ -90,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
         found = matches if found is None else found.union(matches)
     places = found.groupBy("doc_id", "item_id", "shift", "item_windows").agg(
-        F.size(F.collect_set("item_at")).alias("windows"),
+        F.size(F.collect_set("item_at")).alias("windows"), F.max("same").alias("same"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
     values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["item_template"], s["item_words"])))
@@ -98,7 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     changed = F.size(F.filter("slots", lambda s: s["item_words"] != s["doc_words"]))
     long_enough = F.col("windows") >= F.least(F.lit(CHANGED_WINDOWS), F.col("item_windows"))
     leaks = places.withColumn("changed", changed).where(
-        (F.col("changed") == 0) | (long_enough & (F.size(values) == F.size(pairs)))
+        F.col("same") | (long_enough & (F.size(values) == F.size(pairs)))
     )
     return leaks.groupBy("doc_id", "item_id").agg(
         F.max(F.struct("windows", (-F.col("changed")).alias("same"))).alias("best")

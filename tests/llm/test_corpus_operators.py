@@ -115,6 +115,16 @@ def test_leaks_in_any_letter_case(spark):
     assert _leaks(spark, [item, item.upper(), item.lower(), item.title()], [item]) == {(i, 0): (5, 0) for i in range(4)}
 
 
+def test_equal_passages_leak_whatever_follows(spark):
+    # Made-up questions for the test.
+    item = "The old mill grinds 12 sacks of grain and 12 sacks of rye. How long does it run?"
+    texts = [
+        "see how The old mill grinds 12 sacks of grain. Nobody knows why", "sacks of grain and 12 sacks of rye. Who pays?",
+        item.replace("and 12", "and 13"), "The old mill grinds 12 sacks of flour and salt",
+    ]
+    assert {d for d, _ in _leaks(spark, texts, [item])} == {0, 1, 2}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), s, None) for i, s in enumerate(["a"] * 900 + ["b"] * 500 + [None] * 300 + ["é"] * 50)] + [(5000, None, "a", None), (5001, "x", "only", None)]
     docs = spark.createDataFrame(rows, DOCS)
