@@ -20,8 +20,11 @@ from citescope.llm.common import stored
 WINDOW = 8
 #: A passage with changed values must share this many consecutive windows, or all of a shorter item's.
 CHANGED_WINDOWS = 5
-#: Benchmark windows are joined in blocks of about this many, which bounds each broadcast.
-BLOCK_WINDOWS = 100_000
+#: One of its windows must hold this many words that are no placeholders, not all the same, as
+#: lists of numbers or names would match any other list.
+FIXED_WORDS = 3
+#: Benchmark passages are joined in blocks of about this many, which bounds each broadcast.
+BLOCK_PASSAGES = 100_000
 
 # Placeholders are private-use characters, which no regular text holds.
 NUMBER, NAME, UNIT = "\ue001", "\ue002", "\ue003"
@@ -50,16 +53,45 @@ def with_templates(texts: DataFrame, key: str, text: str = "text") -> DataFrame:
     return spaced.select(key, cut(F.lower("spaced")).alias("words"), cut(template).alias("template"))
 
 
+def _hash(words: str, at: Column) -> Column:
+    """Hash of the window that starts at ``at`` (from 0)."""
+    return F.xxhash64(*[F.get(words, at + i) for i in range(WINDOW)])
+
+
 def window_hashes(templates: DataFrame) -> DataFrame:
     """Each text's windows by start ``at`` (from 0) and ``hash``: of the words, and of the template where it differs."""
-    hashed = lambda c: F.xxhash64(*[F.get(c, F.col("at") + i) for i in range(WINDOW)])
     starts = F.explode(F.sequence(F.lit(0), F.size("words") - WINDOW))
     rows = templates.where(F.size("words") >= WINDOW).select("*", starts.alias("at"))
-    rows = rows.select("*", hashed("words").alias("by_words"), hashed("template").alias("by_template"))
+    rows = rows.select("*", _hash("words", F.col("at")).alias("by_words"), _hash("template", F.col("at")).alias("by_template"))
     both = F.array("by_words", F.when(F.col("by_template") != F.col("by_words"), F.col("by_template")))
     return rows.select(*templates.columns, "at", F.explode(both).alias("hash")).where("hash is not null")
 
 
+def item_passages(benchmark: DataFrame) -> DataFrame:
+    """Passages to look for: (item_id, item_at, item_words, item_template, ahead, hash).
+
+    They are all windows, by the hash of their words, and all passages long enough to be known with
+    changed values, by the template of their window with the most fixed words, ``ahead`` words on.
+    """
+    texts = with_templates(benchmark, "item_id").where(F.size("words") >= WINDOW)
+
+    def passages(length: Column) -> DataFrame:
+        starts = texts.select("*", length.alias("length"), F.explode(F.sequence(F.lit(0), F.size("words") - length)).alias("item_at"))
+        part = lambda c: F.slice(c, F.col("item_at") + 1, F.col("length")).alias(f"item_{c}")
+        return starts.select("item_id", "item_at", part("words"), part("template"))
+
+    def fixed(start: Column) -> Column:
+        words = F.filter(F.slice("item_template", start + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT))
+        return F.struct(F.size(F.array_distinct(words)).alias("different"), F.size(words).alias("words"), start.alias("ahead"))
+
+    equal = passages(F.lit(WINDOW)).select("*", F.lit(0).alias("ahead"), _hash("item_words", F.lit(0)).alias("hash"))
+    changed = passages(F.least(F.lit(WINDOW + CHANGED_WINDOWS - 1), F.size("words")))
+    windows = F.sequence(F.lit(0), F.size("item_template") - WINDOW)
+    changed = changed.withColumn("most", F.array_max(F.transform(windows, fixed)))
+    changed = changed.where((F.col("most.words") >= FIXED_WORDS) & (F.col("most.different") > 1)).withColumn("ahead", F.col("most.ahead"))
+    return equal.union(changed.drop("most").withColumn("hash", _hash("item_template", F.col("ahead")))).distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: (doc_id, item_id, windows, changed).
 
@@ -69,37 +101,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values are replaced consistently. Items of fewer than eight words cannot be told from ordinary prose and match
     nothing, nor do null and empty texts. Repeated rows give the result of one.
     """
-    part = lambda c, at: F.slice(c, F.col(at) + 1, WINDOW)
-    items = window_hashes(with_templates(benchmark, "item_id")).select(
-        "hash", "item_id", F.col("at").alias("item_at"), part("words", "at").alias("item_words"),
-        part("template", "at").alias("item_template"), (F.size("words") - WINDOW + 1).alias("item_windows"),
-    )
-    items = stored(items.dropDuplicates(["item_id", "item_at", "hash"]), "benchmark_windows")
-    blocks = -(-items.count() // BLOCK_WINDOWS)
+    items = stored(item_passages(benchmark), "benchmark_passages")
+    blocks = max(1, -(-items.count() // BLOCK_PASSAGES))
     windows = window_hashes(with_templates(docs, "doc_id"))
+    start = F.col("at") - F.col("ahead")
+    part = lambda c: F.slice(c, F.greatest(start, F.lit(0)) + 1, F.size("item_words"))
+    same = part("words") == F.col("item_words")
     found = None
-    for block in range(max(1, blocks)):
-        chosen = items.where(F.pmod(F.col("hash"), F.lit(max(1, blocks))) == block)
-        same = part("words", "at") == F.col("item_words")
-        matches = windows.join(F.broadcast(chosen), "hash").where(same | (part("template", "at") == F.col("item_template"))).select(
-            "doc_id", "item_id", same.alias("same"), (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows",
+    for block in range(blocks):
+        chosen = items.where(F.pmod(F.col("hash"), F.lit(blocks)) == block)
+        matches = windows.join(F.broadcast(chosen), "hash").where((start >= 0) & (same | (part("template") == F.col("item_template"))))
+        matches = matches.select(
+            "doc_id", "item_id", same.alias("same"), (start - F.col("item_at")).alias("shift"),
+            F.sequence("item_at", F.col("item_at") + F.size("item_words") - WINDOW).alias("windows"),
             F.filter(
-                F.arrays_zip("item_template", "item_words", part("words", "at").alias("doc_words")),
+                F.arrays_zip("item_template", "item_words", part("words").alias("doc_words")),
                 lambda w: w["item_template"].isin(NUMBER, NAME, UNIT),
             ).alias("slots"),
         )
         found = matches if found is None else found.union(matches)
-    places = found.groupBy("doc_id", "item_id", "shift", "item_windows").agg(
-        F.size(F.collect_set("item_at")).alias("windows"), F.max("same").alias("same"),
+    places = found.groupBy("doc_id", "item_id", "shift").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("windows"), F.max("same").alias("same"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
     values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["item_template"], s["item_words"])))
     pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(s["item_template"], s["item_words"], s["doc_words"])))
     changed = F.size(F.filter("slots", lambda s: s["item_words"] != s["doc_words"]))
-    long_enough = F.col("windows") >= F.least(F.lit(CHANGED_WINDOWS), F.col("item_windows"))
-    leaks = places.withColumn("changed", changed).where(
-        F.col("same") | (long_enough & (F.size(values) == F.size(pairs)))
-    )
+    leaks = places.withColumn("changed", changed).where(F.col("same") | (F.size(values) == F.size(pairs)))
     return leaks.groupBy("doc_id", "item_id").agg(
         F.max(F.struct("windows", (-F.col("changed")).alias("same"))).alias("best")
     ).select("doc_id", "item_id", F.col("best.windows").alias("windows"), (-F.col("best.same")).alias("changed"))

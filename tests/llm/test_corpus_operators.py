@@ -125,6 +125,20 @@ def test_equal_passages_leak_whatever_follows(spark):
     assert {d for d, _ in _leaks(spark, texts, [item])} == {0, 1, 2}
 
 
+def test_lists_leak_only_with_equal_values(spark):
+    # Made-up questions and lists for the test.
+    items = [
+        "what follows 1 2 4 7 11 16 22 29 37 46 56 67 79", "who of Ann and Bob and Cem and Dee and Eve and Flo and Gus wins?",
+        "Tom has 3 apples, Ann has 5 apples, Ben has 7 apples",
+    ]
+    texts = [
+        "table " + " ".join(map(str, range(100, 150))), "A TEXT IN CAPITALS THAT GOES ON AND ON FOR MANY MORE WORDS THAN TWELVE",
+        "Hal and Ida and Jan and Kim and Lea and Max and Ned and Oda", "row 2 4 7 11 16 22 29 37 end",
+        "Hal has 4 apples, Ida has 6 apples, Jan has 8 apples",
+    ]
+    assert set(_leaks(spark, texts, items)) == {(3, 0), (4, 2)}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), s, None) for i, s in enumerate(["a"] * 900 + ["b"] * 500 + [None] * 300 + ["é"] * 50)] + [(5000, None, "a", None), (5001, "x", "only", None)]
     docs = spark.createDataFrame(rows, DOCS)
