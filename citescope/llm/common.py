@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citescope.storage import fresh_dir
 
@@ -45,6 +46,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def schema_with(df: DataFrame, fields: str) -> T.StructType:
+    """The schema of ``df`` with more fields, given as in a table definition."""
+    return T.StructType([*df.schema.fields, *T.StructType.fromDDL(fields).fields])
+
+
 def _rank(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.col(node), F.lit(step)).alias("h"), F.col(node).alias("v"))
 

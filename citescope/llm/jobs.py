@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citescope.llm import decontamination, embedding_dedup, line_dedup, lm_scoring, mixing, sharding, simhash, toxicity, warc
+from citescope.llm import (
+    clustering, decontamination, embedding_dedup, line_dedup, lm_scoring, mixing, passage_dedup, sharding, simhash, toxicity,
+    vector_codes, warc,
+)
 from citescope.storage import fresh_dir
 
 TOXIC_FROM = 0.3
@@ -107,3 +110,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with the shard each belongs to."""
     return sharding.assign_shards(docs)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes of all embeddings and their errors; see :func:`vector_codes.compress_vectors`."""
+    return vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones: (doc_id, n_bytes, n_removed, n_spans, kept_sha256)."""
+    return passage_dedup.remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and distance of every embedding; see :func:`clustering.cluster_vectors`."""
+    return clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
