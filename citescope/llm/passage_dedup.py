@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,11 @@ GRAM = 24
 BLOCK = 1 << 16
 #: A hash with more different stretches is not sorted in one task; its windows are compared by digest.
 CROWD = 20_000
-#: Stretches are put into suffix order in chunks of about this many bytes, a hash always whole.
-CHUNK_BYTES = 1 << 23
+#: Stretches are put into suffix order in chunks of about this many bytes, a hash always whole. The
+#: arrays of a chunk fit into a core's cache.
+CHUNK_BYTES = 1 << 18
+#: Stretches are looked through for the end of a hash in pieces of this many.
+PIECE = 1 << 9
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _PLACE_BITS = np.uint64(20)
@@ -124,19 +128,26 @@ def _packed(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]], rows: li
     )
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Place of every suffix in the order of its first ``length`` bytes; suffixes equal so far share it.
+def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Place of the suffixes at ``starts`` in the order of their first ``length`` bytes; equal ones share it.
 
-    ``length`` is 8 or more. Ranks of short prefixes combine into those of longer ones, so each step sorts plain numbers.
+    ``length`` is 8 or more. Ranks of short prefixes combine into those of longer ones, so each step sorts plain
+    numbers, and only where a longer prefix needs them.
     """
-    _, rank = np.unique(_words(data, ">"), return_inverse=True)
-    span = 8
+    steps, span = [], 8
     while span < length:
-        step = min(span, length - span)
-        after = np.concatenate([rank[step:] + 1, np.zeros(min(step, len(rank)), rank.dtype)])[: len(rank)]
-        _, rank = np.unique((rank.astype(np.uint64) << np.uint64(32)) | after.astype(np.uint64), return_inverse=True)
-        span += step
-    return rank
+        steps.append(min(span, length - span))
+        span += steps[-1]
+    needed = [starts]
+    for step in reversed(steps):
+        marked = np.zeros(len(data), bool)
+        marked[needed[0]] = marked[needed[0] + step] = True
+        needed.insert(0, np.flatnonzero(marked))
+    rank = np.zeros(len(data), np.uint64)
+    rank[needed[0]] = np.unique(_words(data, ">")[needed[0]], return_inverse=True)[1]
+    for at, step in zip(needed[1:], steps):
+        rank[at] = np.unique((rank[at] << np.uint64(32)) | rank[at + step], return_inverse=True)[1]
+    return rank[starts]
 
 
 def _smaller(position: np.ndarray, same: np.ndarray, step: int) -> np.ndarray:
@@ -161,7 +172,7 @@ def has_previous_factor(data: np.ndarray, starts: np.ndarray, length: int) -> np
     The longest match with an earlier suffix is with the previous or the next smaller position in
     suffix order. Positions are those in ``data``; every start has ``length`` bytes after it.
     """
-    rank = suffix_ranks(data, length)[starts]
+    rank = suffix_ranks(data, starts, length)
     order = np.argsort(rank)
     position, same = starts[order], rank[order]
     earlier = np.zeros(len(starts), bool)
@@ -185,7 +196,7 @@ def _searched(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         table = table.filter(pa.array(np.r_[True, (facts[:, 1:] != facts[:, :-1]).any(axis=0)])).combine_chunks()
         texts = table.column("bytes").chunk(0)
         data = np.frombuffer(b"".join(x.as_py() for x in texts), np.uint8)
-        sizes = pa.compute.binary_length(texts).to_numpy()
+        sizes = pc.binary_length(texts).to_numpy()
         offsets = np.r_[0, np.cumsum(sizes)[:-1]]
         windows = sizes - length + 1
         owner = np.repeat(np.arange(len(sizes)), windows)
@@ -202,18 +213,15 @@ def _searched(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         size = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            waiting.append(batch)
-            size += batch.nbytes
-            grams = batch.column("gram").to_numpy()
-            # Everything before the last hash, which may go on in the next batch.
-            open_at = int(np.flatnonzero(grams != grams[-1])[-1]) + 1 if grams[0] != grams[-1] else 0
-            if size >= CHUNK_BYTES and open_at:
-                yield of_chunk([*waiting[:-1], batch.slice(0, open_at)])
-                waiting = [batch.slice(open_at)]
-                size = waiting[0].nbytes
+        for piece in (batch.slice(i, PIECE) for batch in batches for i in range(0, batch.num_rows, PIECE)):
+            waiting.append(piece)
+            size += pc.sum(pc.binary_length(piece.column("bytes"))).as_py()
+            grams = piece.column("gram").to_numpy()
+            if size >= CHUNK_BYTES and grams[0] != grams[-1]:
+                # The last hash may go on in the next piece.
+                done = int(np.flatnonzero(grams != grams[-1])[-1]) + 1
+                yield of_chunk([*waiting[:-1], piece.slice(0, done)])
+                waiting, size = [piece.slice(done)], 0
         if waiting:
             yield of_chunk(waiting)
 
@@ -225,8 +233,8 @@ def _texts_of(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     def packed(batch: pa.RecordBatch, rows: list[int], facts: list[pa.Array], cuts: list[bytes]) -> pa.RecordBatch:
         at, wanted = pa.array(rows), pa.concat_arrays(facts)
         return pa.RecordBatch.from_arrays(
-            [*(batch.column(c).take(at) for c in _DOC), wanted.field("gram"), wanted.field("start"), pa.array(cuts, pa.binary())],
-            [*_DOC, "gram", "start", "bytes"],
+            [*(batch.column(c).take(at) for c in _DOC), *(wanted.field(c) for c in ("gram", "kinds", "start")), pa.array(cuts, pa.binary())],
+            [*_DOC, "gram", "kinds", "start", "bytes"],
         )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,8 +252,8 @@ def _texts_of(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
             if cuts:
                 yield packed(batch, rows, facts, cuts)
 
-    per_doc = places.groupBy(*_DOC).agg(F.collect_list(F.struct("gram", "start", "windows")).alias("places"))
-    schema = schema_with(docs.select(*_DOC), "gram long, start long, bytes binary")
+    per_doc = places.groupBy(*_DOC).agg(F.collect_list(F.struct("gram", "kinds", "start", "windows")).alias("places"))
+    schema = schema_with(docs.select(*_DOC), "gram long, kinds long, start long, bytes binary")
     return _with(docs, per_doc, "inner").mapInArrow(cut_out, schema)
 
 
@@ -274,18 +282,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     kinds = stored(firsts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed_grams")
     mixed = firsts.join(kinds, "gram").select("gram", "kinds", "first.at.*", "first.windows")
-    few = _texts_of(docs, mixed.where(F.col("kinds") <= CROWD), length)
+    texts = stored(_texts_of(docs, mixed, length), "stretch_texts")
     span_schema = schema_with(docs.select(*_DOC), "begin long, end long")
+    few = texts.where(F.col("kinds") <= CROWD).drop("kinds")
     dealt = few.repartition("gram").sortWithinPartitions("gram", *_DOC, "start")
     sorted_out = dealt.mapInArrow(_searched(length), span_schema)
-    return whole.unionByName(sorted_out).unionByName(_crowded_spans(docs, mixed.where(F.col("kinds") > CROWD), length))
+    return whole.unionByName(sorted_out).unionByName(_crowded_spans(texts.where(F.col("kinds") > CROWD), length))
 
 
-def _crowded_spans(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+def _crowded_spans(texts: DataFrame, length: int) -> DataFrame:
     """Repeated windows of hashes with very many different stretches, compared one by one by their digest."""
-    if places.isEmpty():
-        return places.select(*_DOC, F.col("start").alias("begin"), F.col("start").alias("end")).limit(0)
-    texts = _texts_of(docs, places, length)
     shifts = texts.select(*_DOC, "start", "bytes", F.explode(F.expr(f"sequence(0, length(bytes) - {length})")).alias("shift"))
     windows = stored(
         shifts.select(*_DOC, (F.col("start") + F.col("shift")).alias("begin"), F.md5(F.expr(f"substring(bytes, shift + 1, {length})")).alias("window")),
@@ -308,7 +314,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     fixed order. A null doc_id comes before all others. An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"))
+    docs = docs.select("doc_id", F.hash("text").alias("text_key"), text.alias("text"))
     spans = repeated_spans(docs, length)
     per_doc = spans.groupBy(*_DOC).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
