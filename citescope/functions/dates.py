@@ -43,6 +43,11 @@ def parse_date(c: Column | str, strict: bool = False) -> Column:
     ).otherwise(parsed)
 
 
+def names_month(c: Column) -> Column:
+    """Whether date text says more than a year; null for null."""
+    return ~strip_space(c).rlike(_YEAR)
+
+
 def month_of_year(c: Column | str) -> Column:
     """Month number 1 to 12 of a date, null for a null date."""
     return F.month(c)

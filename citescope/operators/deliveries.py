@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citescope.functions.dates import month_label, parse_date
+from citescope.functions.dates import month_label, names_month, parse_date
 
 
 def redelivery_report(pubs: DataFrame) -> DataFrame:
@@ -34,25 +34,33 @@ def redelivery_report(pubs: DataFrame) -> DataFrame:
     )
 
 
-def _months(month: Column) -> Column:
+def months_of(month: Column) -> Column:
+    """A month as a number that rises by one from month to month."""
     return F.year(month) * 12 + F.month(month)
 
 
+def first_deliveries(pubs: DataFrame) -> DataFrame:
+    """When each publication first arrived, and the months of arrival and of its date: (ingested_at, arrived, dated).
+
+    ``dated`` is null where the date of that delivery names no month.
+    """
+    first = pubs.groupBy("id").agg(F.min(F.struct("ingested_at", "date")).alias("first")).select("first.*")
+    arrival = F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone()))
+    return first.select(
+        "ingested_at", F.trunc(arrival, "MM").alias("arrived"), F.when(names_month(F.col("date")), F.trunc(parse_date(F.col("date")), "MM")).alias("dated")
+    )
+
+
 def late_arrivals(pubs: DataFrame) -> DataFrame:
     """Publications per month of arrival and month of publication, where the arrival is the later.
 
     A publication counts once, by its first delivery; one whose date names no month is left out.
     ``published`` is the number of all publications of that month, whenever they arrived.
     """
-    first = pubs.groupBy("id").agg(F.min(F.struct("ingested_at", "date")).alias("first")).select("first.*")
-    arrival = F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone()))
-    dated = first.where(~F.col("date").rlike(r"^\s*\d{4}\s*$")).select(
-        F.trunc(arrival, "MM").alias("arrived"), F.trunc(parse_date(F.col("date")), "MM").alias("dated")
-    )
     # One row per pair of months from here on.
-    counts = dated.where("dated is not null").groupBy("arrived", "dated").agg(F.count("*").alias("publications"))
+    counts = first_deliveries(pubs).where("dated is not null").groupBy("arrived", "dated").agg(F.count("*").alias("publications"))
     published = F.sum("publications").over(Window.partitionBy("dated")).alias("published")
     return counts.select("arrived", "dated", "publications", published).where("arrived > dated").select(
         month_label("arrived").alias("arrival_month"), month_label("dated").alias("publication_month"),
-        (_months(F.col("arrived")) - _months(F.col("dated"))).cast("int").alias("months_late"), "publications", "published",
+        (months_of(F.col("arrived")) - months_of(F.col("dated"))).cast("int").alias("months_late"), "publications", "published",
     )

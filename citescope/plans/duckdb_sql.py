@@ -345,6 +345,80 @@ UNION ALL SELECT 'organizations', name, latitude, longitude, NULL, country, altm
 UNION ALL SELECT 'countries', NULL, NULL, NULL, country_code, country, times_cited::DOUBLE FROM countries"""
 
 # Job name -> the SQL statement of its result.
+AFFILIATION_REPAIRS_SQL = "WITH" + _LINES + """,
+old AS (SELECT r.* FROM rows r JOIN parsed p USING (line_id) WHERE NOT list_contains(json_keys(p.j), 'org_id')),
+versions AS (
+  SELECT id, name, address.latitude AS lat, address.longitude AS lon, address.country_code AS code, address.country AS country FROM organizations
+  UNION
+  SELECT id, name, address.latitude, address.longitude, address.country_code, address.country FROM organization_history
+),
+elements AS (SELECT DISTINCT line_id, unnest(research_orgs) AS e FROM old),
+matching AS (
+  SELECT l.line_id, x.e FROM old l JOIN elements x USING (line_id)
+  WHERE (SELECT count(*) FROM elements y WHERE y.line_id = l.line_id) = 1
+    OR EXISTS (SELECT 1 FROM versions v WHERE v.id = x.e AND v.name IS NOT DISTINCT FROM l.name AND v.lat IS NOT DISTINCT FROM l.latitude
+      AND v.lon IS NOT DISTINCT FROM l.longitude AND v.code IS NOT DISTINCT FROM l.country_code AND v.country IS NOT DISTINCT FROM l.country)
+    OR (coalesce(l.name, l.country_code, l.country, l.latitude::VARCHAR, l.longitude::VARCHAR) IS NULL
+      AND NOT EXISTS (SELECT 1 FROM versions v WHERE v.id = x.e))
+)
+SELECT l.line_id, l.pubid, l.name, CASE WHEN count(m.line_id) = 1 THEN max(m.e) END AS org_id, count(m.line_id)::INTEGER AS matches
+FROM old l LEFT JOIN matching m USING (line_id) GROUP BY l.line_id, l.pubid, l.name"""
+EXPECTED_FINAL_MONTHS_SQL = f"""WITH firsts AS (
+  SELECT ingested_at, date_trunc('month', ingested_at) AS arrived, ({_date_rule('date')}) AS d
+  FROM publications
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at) = 1 AND NOT regexp_full_match(date, '\\s*\\d{{4}}\\s*')
+),
+dated AS (
+  SELECT ingested_at < TIMESTAMPTZ '2022-01-01 00:00:00+00' AND d < DATE '2022-01-01' AS known, year(d) * 12 + month(d) AS m,
+    greatest(0, year(arrived) * 12 + month(arrived) - year(d) * 12 - month(d)) AS delay
+  FROM firsts WHERE d IS NOT NULL
+),
+months AS (SELECT m, count(*) FILTER (known) AS publications, count(*) AS arrived FROM dated GROUP BY m HAVING count(*) FILTER (known) > 0),
+growth AS (
+  SELECT k, coalesce(sum(b) / nullif(sum(a), 0), 1) AS growth FROM (
+    SELECT months.m, k, (SELECT count(*) FROM dated WHERE known AND dated.m = months.m AND delay <= k) AS a,
+      (SELECT count(*) FROM dated WHERE known AND dated.m = months.m AND delay <= k + 1) AS b
+    FROM months, range(0, 2022 * 12) r(k) WHERE months.m + k + 1 <= 2022 * 12
+  ) GROUP BY k
+)
+SELECT printf('%04d-%02d', (m - 1) // 12, (m - 1) % 12 + 1) AS month, publications,
+  publications * coalesce((SELECT product(growth) FROM growth WHERE k >= 2022 * 12 - m), 1) AS expected, arrived
+FROM months"""
+TOPIC_SEARCH_SQL = "WITH" + _CURRENT + """,
+titles AS (
+  SELECT id AS pubid, title.preferred AS preferred, list_transform(regexp_extract_all(title.preferred, '[\\p{L}\\p{Nd}]+'), lambda w: lower(w)) AS words
+  FROM cur
+),
+worded AS (SELECT *, count(*) OVER () AS total, avg(len(words)) OVER () AS mean FROM titles WHERE len(words) > 0),
+found AS (
+  SELECT pubid, preferred, total, len(words) / mean AS relative, w, len(list_filter(words, lambda x: x = w)) AS f
+  FROM worded, (SELECT unnest(['vaccine', 'hesitancy']) AS w) WHERE list_contains(words, w)
+),
+scored AS (
+  SELECT pubid, preferred, ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * relative) AS part
+  FROM (SELECT *, count(*) OVER (PARTITION BY w) AS n FROM found)
+)
+SELECT row_number() OVER (ORDER BY round(sum(part), 9) DESC, pubid)::INTEGER AS position, pubid, preferred, sum(part) AS relevance
+FROM scored GROUP BY pubid, preferred ORDER BY position LIMIT 100"""
+MAP_TILES_SQL = "WITH sites AS (" + CORPUS_ORG_SITE_METRICS_SQL + """),
+cells AS (
+  SELECT z AS zoom, least(floor((longitude + 180) / 360 * 2 ** z), 2 ** z - 1)::INTEGER AS x,
+    least(floor((90 - latitude) / 180 * 2 ** z), 2 ** z - 1)::INTEGER AS y, *
+  FROM sites, (SELECT unnest(range(0, 11))::INTEGER AS z) WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+)
+SELECT zoom, x, y, 90 - (y + 0.5) * 180 / 2 ** zoom AS latitude, (x + 0.5) * 360 / 2 ** zoom - 180 AS longitude, count(*) AS sites,
+  sum(publications)::BIGINT AS publications, max(altmetrics_score) AS altmetrics_score, sum(times_cited)::BIGINT AS times_cited
+FROM cells GROUP BY zoom, x, y"""
+
+# Exact numbers; the job estimates them within 3%.
+PUBLICATIONS_IN_PERIOD_SQL = "WITH" + _CURRENT + f""",
+placed AS (
+  SELECT p.id, c.alpha3 FROM (SELECT id, ({_date_rule('date')}) AS d, unnest(research_orgs) AS org FROM cur) p
+  JOIN organizations o ON o.id = p.org JOIN country_codes c ON c.alpha2 = o.address.country_code
+  WHERE d BETWEEN DATE '2020-03-15' AND DATE '2021-06-30'
+)
+SELECT alpha3 AS country_code, count(DISTINCT id) AS publications FROM placed GROUP BY GROUPING SETS ((alpha3), ())"""
+
 DUCKDB_SQL = {
     "current_publications": CURRENT_PUBLICATIONS_SQL,
     "build_extract": BUILD_EXTRACT_SQL,
@@ -400,4 +474,8 @@ DUCKDB_SQL = {
     "dashboard_selection": DASHBOARD_SELECTION_SQL,
     "publisher_leaderboard": PUBLISHER_LEADERBOARD_SQL,
     "concept_trends": CONCEPT_TRENDS_SQL,
+    "affiliation_repairs": AFFILIATION_REPAIRS_SQL,
+    "expected_final_months": EXPECTED_FINAL_MONTHS_SQL,
+    "topic_search": TOPIC_SEARCH_SQL,
+    "map_tiles": MAP_TILES_SQL,
 }

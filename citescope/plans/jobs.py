@@ -9,7 +9,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from citescope import schemas
 from citescope.functions.dates import parse_date
 from citescope.functions.text import VACCINE_KEYWORDS
-from citescope.operators import affiliations, collaborations, concepts, countries, deliveries, history, impact, profile, rollups, timeseries, topics, validation
+from citescope.operators import (
+    affiliations, bursts, collaborations, completeness, concepts, countries, deliveries, distinct_counts, history, impact, influence,
+    map_tiles as tiles, profile, repairs, rollups, timeseries, title_search, topics, validation,
+)
 from citescope.operators import corpus as corpus_ops
 from citescope.operators import current as current_ops
 from citescope.operators import extract as extract_ops
@@ -33,6 +36,11 @@ from citescope.storage import fresh_dir, read_table, write_table
 CUSTOM_KEYWORDS = ("wastewater", "surveillance")
 # Changes of the extract are reported since this moment unless the caller names another.
 CHANGES_SINCE = datetime(2022, 1, 1, tzinfo=timezone.utc)
+# Months are estimated from what had arrived by then.
+KNOWN_UNTIL = datetime(2022, 1, 1, tzinfo=timezone.utc)
+# Days of the example period, both included.
+PERIOD = (date(2020, 3, 15), date(2021, 6, 30))
+SEARCH_TEXT = "Vaccine hesitancy"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -196,6 +204,45 @@ def extract_changes(spark: SparkSession, data_dir: str, cutoff: datetime = CHANG
     return extract_ops.extract_changes(publications(spark, data_dir), cutoff)
 
 
+def expected_final_months(spark: SparkSession, data_dir: str, cutoff: datetime = KNOWN_UNTIL) -> DataFrame:
+    """Publications per month known at ``cutoff``, expected in the end, and arrived by now."""
+    return completeness.expected_final_months(publications(spark, data_dir), cutoff)
+
+
+def publications_in_period(
+    spark: SparkSession, data_dir: str, first: date = PERIOD[0], last: date = PERIOD[1], countries: list[str] | None = None
+) -> DataFrame:
+    """Write the daily sketches, then count the different publications of a period per country and in all from them."""
+    hot = affiliations.frequent_org_ids(publications(spark, data_dir))
+    daily = distinct_counts.daily_country_sketches(
+        current_records(spark, data_dir), organizations(spark, data_dir), country_codes(spark, data_dir), hot
+    )
+    # In order of the day, so that a period reads few files.
+    return distinct_counts.publications_in_period(_written(spark, daily.sort("date"), "daily_sketches"), first, last, countries)
+
+
+def topic_search(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT, n: int = 100) -> DataFrame:
+    """Write the title index and return the ``n`` publications most relevant for a search text."""
+    path = fresh_dir(spark, "title_index")
+    title_search.write_title_index(current_records(spark, data_dir), path)
+    return title_search.search_titles(spark, path, text, n)
+
+
+def concept_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which concepts were named far more often than usual."""
+    return bursts.concept_bursts(current_records(spark, data_dir))
+
+
+def organization_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of organizations in the network of joint publications."""
+    return influence.organization_influence(organization_collaborations(spark, data_dir), organizations(spark, data_dir))
+
+
+def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the map cells of all zoom levels with the organization sites in them."""
+    return _written(spark, tiles.map_tiles(corpus_org_site_metrics(spark, data_dir)), "map_tiles")
+
+
 # ---- extract files ----------------------------------------------------------------------------
 
 def scan_extract_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +250,13 @@ def scan_extract_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_extract(spark, data_dir)
 
 
+def affiliation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organizations behind the extract lines of older files, which have no organization id."""
+    lines = extract_lines(spark, data_dir).where(~F.array_contains(F.json_object_keys("line"), "org_id"))
+    versions = tables.scan_organization_history(spark, table_path(data_dir, "organization_history"))
+    return repairs.affiliation_repairs(jsonl.parse_extract_lines(lines), organizations(spark, data_dir), versions)
+
+
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the stored lines, write the malformed ones to the quarantine table and return it."""
     out = fresh_dir(spark, "quarantine")

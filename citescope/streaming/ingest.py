@@ -20,10 +20,10 @@ from citescope.streaming.feeds import extract_line_stream, run_until_caught_up
 
 def run_export_ingest(
     spark: SparkSession, landing: str, iso: DataFrame, out_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, files: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Parse, quarantine and prepare every landed, not yet processed extract file."""
-    stream = extract_line_stream(spark, landing, max_files_per_trigger, files)
+    stream = extract_line_stream(spark, landing, max_files_per_trigger)
 
     def ingest(batch: DataFrame, epoch: int) -> None:
         parsed = write_part(parse_lines(batch), f"{out_dir}/parsed", str(epoch), PARTITIONS)
@@ -49,7 +49,7 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def refresh_reports_incrementally(
     spark: SparkSession, landing: str, iso: DataFrame, out_dir: str, checkpoint: str,
-    metric: str = "publications", max_files_per_trigger: int | None = None, files: str | None = None,
+    metric: str = "publications", max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest the files that arrived since the last run, then write the seven reports afresh.
 
@@ -57,7 +57,7 @@ def refresh_reports_incrementally(
     reports of a run count as current (see :func:`current_report`) once all of them are written.
     """
     builders = dashboard_reports(metric)
-    run_export_ingest(spark, landing, iso, out_dir, checkpoint, max_files_per_trigger, files)
+    run_export_ingest(spark, landing, iso, out_dir, checkpoint, max_files_per_trigger)
     runs = f"{out_dir}/report_runs"
     number = 1 + max(map(int, complete_parts(spark, runs)), default=-1)
     folder = fresh_dir(spark, "reports")

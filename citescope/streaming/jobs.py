@@ -12,32 +12,35 @@ from citescope.plans.jobs import country_codes, organizations
 from citescope.storage import fresh_dir
 from citescope.streaming import corpus, current, ingest
 
-PUBLICATIONS, EXTRACT = "publications.parquet", "extract_export.parquet"
+
+def _landing(data_dir: str, name: str) -> str:
+    """Where a table's files land. As a pattern it stands for one file as well as for a folder of many."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def current_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of each publication, maintained from the feed."""
     work = fresh_dir(spark, "stream_current")
-    return current.run_current_publications(spark, data_dir, f"{work}/table", f"{work}/checkpoint", files=PUBLICATIONS)
+    return current.run_current_publications(spark, _landing(data_dir, "publications"), f"{work}/table", f"{work}/checkpoint")
 
 
 def corpus_monthly_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pair counts of the corpus, maintained from the feed."""
     work = fresh_dir(spark, "stream_monthly")
-    return corpus.run_corpus_monthly_publications(spark, data_dir, work, f"{work}/checkpoint", files=PUBLICATIONS)
+    return corpus.run_corpus_monthly_publications(spark, _landing(data_dir, "publications"), work, f"{work}/checkpoint")
 
 
 def corpus_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts, top score and citations per country, maintained from the feed."""
     work = fresh_dir(spark, "stream_country")
     orgs, iso = organizations(spark, data_dir), country_codes(spark, data_dir)
-    return corpus.run_corpus_country_metrics(spark, data_dir, orgs, iso, work, f"{work}/checkpoint", files=PUBLICATIONS)
+    return corpus.run_corpus_country_metrics(spark, _landing(data_dir, "publications"), orgs, iso, work, f"{work}/checkpoint")
 
 
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared extract, ingested from the stream of extract lines."""
     work = fresh_dir(spark, "stream_ingest")
-    ingest.run_export_ingest(spark, data_dir, country_codes(spark, data_dir), work, f"{work}/checkpoint", files=EXTRACT)
+    ingest.run_export_ingest(spark, _landing(data_dir, "extract_export"), country_codes(spark, data_dir), work, f"{work}/checkpoint")
     return ingest.prepared_table(spark, work)
 
 
@@ -45,5 +48,5 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the extract lines that arrived and write the dashboard reports; one row per table."""
     work = fresh_dir(spark, "incremental")
     return ingest.refresh_reports_incrementally(
-        spark, data_dir, country_codes(spark, data_dir), work, f"{work}/checkpoint", files=EXTRACT
+        spark, _landing(data_dir, "extract_export"), country_codes(spark, data_dir), work, f"{work}/checkpoint"
     )

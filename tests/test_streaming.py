@@ -154,3 +154,22 @@ def test_reports_are_rewritten_after_each_run(spark, scratch):
     with pytest.raises(ValueError):
         ingest.refresh_reports_incrementally(spark, f"{scratch}/in/*", iso, f"{scratch}/new", f"{scratch}/ck2", metric="unknown")
     assert not os.path.exists(f"{scratch}/new")
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, data_root, scratch):
+    from citescope.plans import jobs
+    from citescope.streaming import jobs as streams
+
+    tables = ("publications", "extract_export", "organizations", "country_codes")
+    for name in tables:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    pairs = [
+        (streams.current_publications, jobs.current_publications),
+        (streams.corpus_monthly_publications, jobs.corpus_monthly_publications),
+        (streams.corpus_country_metrics, lambda *a: jobs.corpus_country_leaderboard(*a).drop("position")),
+        (streams.export_ingest, jobs.prepare_extract),
+    ]
+    for stream, batch in pairs:
+        got, expected = stream(spark, scratch), batch(spark, scratch)
+        assert got.columns == expected.columns and bag(got.collect()) == bag(expected.collect()) and not got.isEmpty()
+    assert streams.report_refresh(spark, scratch).where("report = 'prepared_extract' and rows > 0").count() == 1
