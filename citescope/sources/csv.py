@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from citescope import schemas
 
+#: About 128 MB of extract rows.
+ROWS_PER_FILE = 200_000
 _ARRAYS = ("concept", "research_orgs")
 
 CSV_OPTIONS = {
@@ -51,7 +53,10 @@ def scan_extract_csv(spark: SparkSession, path: str, leading: tuple[str, ...] =
     return raw.select(*out)
 
 
-def sink_extract_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write extract rows as CSV with a header; arrays become JSON array text."""
+def sink_extract_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write extract rows as CSV with a header; arrays become JSON array text.
+
+    Fields may hold line breaks, so a reader cannot split a file: its size is what one task has to read.
+    """
     cols = [F.to_json(F.col(c)).alias(c) if c in _ARRAYS else F.col(c) for c in df.columns]
-    df.select(*cols).write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    df.select(*cols).write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').option("maxRecordsPerFile", rows_per_file).csv(path)

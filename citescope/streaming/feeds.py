@@ -34,10 +34,11 @@ def extract_line_stream(
     return _stream(spark, schemas.EXTRACT_LINES, landing, max_files_per_trigger)
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str, mode: str = "append") -> None:
     """Process everything landed so far in micro-batches through ``handler(batch, epoch)``, then stop."""
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
         .trigger(availableNow=True)

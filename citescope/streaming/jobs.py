@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citescope.plans.jobs import country_codes, organizations
 from citescope.storage import fresh_dir
-from citescope.streaming import corpus, current, ingest
+from citescope.streaming import corpus, current, ingest, live
 
 
 def _landing(data_dir: str, name: str) -> str:
@@ -24,6 +24,12 @@ def current_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.run_current_publications(spark, _landing(data_dir, "publications"), f"{work}/table", f"{work}/checkpoint")
 
 
+def live_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current record of each publication, looked up in the stream's state instead of stored tables."""
+    work = fresh_dir(spark, "stream_live")
+    return live.run_live_publications(spark, _landing(data_dir, "publications"), f"{work}/table", f"{work}/checkpoint")
+
+
 def corpus_monthly_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pair counts of the corpus, maintained from the feed."""
     work = fresh_dir(spark, "stream_monthly")

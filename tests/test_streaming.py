@@ -165,6 +165,7 @@ def test_stream_jobs_read_tables_of_several_files(spark, data_root, scratch):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     pairs = [
         (streams.current_publications, jobs.current_publications),
+        (streams.live_publications, jobs.current_publications),
         (streams.corpus_monthly_publications, jobs.corpus_monthly_publications),
         (streams.corpus_country_metrics, lambda *a: jobs.corpus_country_leaderboard(*a).drop("position")),
         (streams.export_ingest, jobs.prepare_extract),
@@ -173,3 +174,23 @@ def test_stream_jobs_read_tables_of_several_files(spark, data_root, scratch):
         got, expected = stream(spark, scratch), batch(spark, scratch)
         assert got.columns == expected.columns and bag(got.collect()) == bag(expected.collect()) and not got.isEmpty()
     assert streams.report_refresh(spark, scratch).where("report = 'prepared_extract' and rows > 0").count() == 1
+
+
+def test_live_publications_after_stops_and_late_rows(spark, scratch):
+    from citescope.streaming.live import run_live_publications
+
+    day = datetime.datetime
+    waves = [
+        [pub("a", "first", None, ["g1"], 1, 1.0, day(2021, 1, 2)), pub("b", "only", None, None, 2, None, day(2021, 1, 2))],
+        [pub("a", "second", None, [], 3, 2.0, day(2021, 3, 1)), pub("a", "second", None, [], 3, 2.0, day(2021, 3, 1))],
+        [pub("a", "late", None, ["g2"], 2, 9.0, day(2021, 2, 1)), pub("c", "new", None, ["g1"], 0, 0.0, day(2021, 2, 1))],
+    ]
+    landed = []
+    for wave in waves:  # each run is a restart
+        landed += wave
+        spark.createDataFrame(wave, schemas.PUBLICATIONS).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        got = run_live_publications(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint")
+        expected = current.current_publications(spark.createDataFrame(landed, schemas.PUBLICATIONS))
+        assert bag(got.collect()) == bag(expected.collect())
+    newest = complete_parts(spark, f"{scratch}/table")
+    assert read_parts(spark, [newest[max(newest, key=int)]], schemas.PUBLICATIONS).count() == 2  # only the ids of the last wave
