@@ -12,15 +12,17 @@ Only built-in SQL functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.llm.common import connected_components, stored
+from citescope.llm.prefilter import keep_possible, mark_possible
 
-EDITS = 2
-SEGMENTS = EDITS + 1
-#: Shorter lines must be equal: two edits would turn one short phrase into another.
-MIN_LENGTH = 24
+#: Edits allowed, and the length of the shorter line from which on they are. Lines shorter than all of these must be equal:
+#: an edit would turn one short word into another.
+EDITS = ((1, 12), (2, 24))
 #: Letters whose counts are compared before two lines are.
 LETTERS = "etaoinshrdlcumgb"
 
@@ -31,74 +33,91 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).where("line != ''")
 
 
-def _segment(length: Column, i: Column) -> tuple[Column, Column]:
+def _segment(length: Column, i: Column, segments: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``i`` of a line of ``length``; longer segments come last."""
-    short = F.expr(f"{SEGMENTS}") - length % SEGMENTS
-    base = F.floor(length / SEGMENTS).cast("int")
+    short = segments - length % segments
+    base = F.floor(length / segments).cast("int")
     return i * base + F.greatest(i - short, F.lit(0)), base + (i >= short).cast("int")
 
 
-def _signature(length: Column, i: Column, text: Column) -> Column:
-    return F.xxhash64(length, i, text)
-
-
 def odd_letters(line: Column) -> Column:
     """A bit for each of LETTERS that the line has an odd number of."""
     used = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
     return sum(((n % 2) * (1 << i) for i, n in enumerate(used)), F.lit(0))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different lines within EDITS edits.
+def _candidates(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs (a, b) of lines that share a segment where ``edits`` edits can leave it."""
+    length, segments = F.col("length"), edits + 1
+    pieces = lines.select("*", F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("i"))
+    start, size = _segment(length, F.col("i"), segments)
+    index = pieces.select(F.xxhash64("length", "i", F.substring("line", start + 1, size)).alias("signature"), "key", "odd")
+    counted = stored(index.groupBy("signature").agg(F.count("*").alias("n")), "segments")
 
-    ``lines`` has key, line and odd, the line's :func:`odd_letters`; repeats give repeated pairs.
-    """
-    long = lines.select("key", "line", "odd", F.length("line").alias("length")).where(F.col("length") >= MIN_LENGTH)
-    segment = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(EDITS))).alias("i"))
-    start, size = _segment(F.col("length"), F.col("i"))
-    index = segment.select(
-        _signature(F.col("length"), F.col("i"), F.substring("line", start + 1, size)).alias("signature"), F.col("key").alias("a"),
-        F.col("odd").alias("odd_a"),
-    )
-    # A segment moves by the edits before it, and edits after it make up the difference in length.
-    probes = F.array(*[
+    # A segment moves by the edits before it, and edits after it make up the difference in length. Where neither
+    # happens, the lines meet in the index itself.
+    places = F.array(*[
         F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"), F.lit(move).alias("move"))
-        for less in range(EDITS + 1) for i in range(SEGMENTS) for move in range(-EDITS, EDITS + 1)
-        if abs(move) <= i and abs(move - less) <= EDITS - i
+        for less in range(edits + 1) for i in range(segments) for move in range(-edits, edits + 1)
+        if abs(move) <= i and abs(move - less) <= edits - i and (less or move)
     ])
-    probe = long.select("*", F.explode(probes).alias("p")).select(
-        "key", "line", "odd", "length", (F.col("length") - F.col("p.less")).alias("other"), F.col("p.i").alias("i"), F.col("p.move").alias("move")
-    )
-    start, size = _segment(F.col("other"), F.col("i"))
-    at = start + F.col("move")
-    probe = probe.where((at >= 0) & (at + size <= F.col("length"))).select(
-        _signature(F.col("other"), F.col("i"), F.substring("line", at + 1, size)).alias("signature"),
-        F.col("key").alias("b"), F.col("odd").alias("odd_b"), (F.col("other") == F.col("length")).alias("same"),
+    other = (length - F.col("p.less")).alias("other")
+    probe = lines.select("*", F.explode(places).alias("p")).select("*", other)
+    start, size = _segment(F.col("other"), F.col("p.i"), segments)
+    at = start + F.col("p.move")
+    probe = probe.where((at >= 0) & (at + size <= length)).select(
+        F.xxhash64("other", "p.i", F.substring("line", at + 1, size)).alias("signature"), "key", "odd"
     )
-    # Lines of one length find each other both ways; one way is enough.
-    candidates = index.join(probe, "signature").where((F.col("a") < F.col("b")) | (~F.col("same") & (F.col("a") != F.col("b"))))
-    candidates = candidates.where(F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * EDITS)
-    candidates = stored(candidates.select("a", "b").distinct(), "line_candidates")
-    texts = long.select("key", "line")
-    pairs = candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return pairs.where(F.levenshtein("line_a", "line_b", EDITS) >= 0).select("a", "b")
+    # Nearly all probes meet no line, and nearly all segments no probe: both are dropped before they are shuffled.
+    probe = stored(keep_possible(probe, "signature", counted.select("signature")), "probes")
+    met = keep_possible(index, "signature", probe.select("signature"))
+    shared = keep_possible(index, "signature", stored(counted.where("n > 1").select("signature"), "shared_segments"))
+
+    def meeting(left: DataFrame, right: DataFrame) -> DataFrame:
+        both = left.toDF("signature", "a", "odd_a").join(right.toDF("signature", "b", "odd_b"), "signature")
+        near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
+        return both.where((F.col("a") != F.col("b")) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+    return meeting(met, probe).union(meeting(shared, shared)).distinct()
+
+
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different lines within the edits that EDITS allows for the shorter one; a comes before b.
+
+    ``lines`` is a stored table of key, line and odd, the line's :func:`odd_letters`, without repeats.
+    """
+    measured = lines.select("key", "line", "odd", F.length("line").alias("length"))
+    pairs = []
+    for (edits, shortest), longer in zip(EDITS, [*(least for _, least in EDITS[1:]), None]):
+        fitting = measured.where(F.col("length") >= shortest)
+        if longer:  # a line as long as the next limit allows may still have a shorter partner
+            fitting = fitting.where(F.col("length") < longer + edits)
+        found = stored(_candidates(fitting, edits), "line_candidates")
+        ends = stored(found.select("a").union(found.select("b")).distinct(), "candidate_lines")
+        texts = keep_possible(lines.select("key", "line"), "key", ends)
+        both = found.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+        pairs.append(both.where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+    return reduce(DataFrame.union, pairs).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove from each document: (doc_id, lines, repeated).
 
-    ``docs`` has doc_id and text; other columns are ignored. Similar lines form classes, and the
+    ``docs`` has doc_id and text; other columns are ignored. Lines of any length are compared whole. Similar lines form classes, and the
     first line of a class by doc_id and place stays. ``lines`` counts a document's lines that
     are not blank and ``repeated`` lists the numbers, from 0, of those that repeat another. Every
-    doc_id has a row; null and empty texts have no lines.
+    doc_id has a row; null and empty texts have no lines. Equal rows count once each, with the same
+    numbers. An empty table gives an empty result.
     """
     lines = lines_of(docs).withColumn("key", F.xxhash64("line"))
     where = F.struct("doc_id", "line_no")
     once = stored(lines.groupBy("key").agg(F.min(where).alias("first"), F.count("*").alias("n")), "line_keys")
-    # Only keys are grouped; of lines that occur again, the first place keeps the text.
+    # Only keys are grouped; of lines that occur again, the first place keeps the text. The texts of others don't move.
     again = stored(once.where("n > 1").select("key", "first"), "line_places")
-    firsts = lines.join(again, "key", "left").where(F.col("first").isNull() | (where == F.col("first")))
-    distinct = stored(firsts.select("key", "line", odd_letters(F.col("line")).alias("odd")), "lines")
+    marked = mark_possible(lines, "key", again.select("key"), "maybe_again")
+    first_places = marked.where("maybe_again").join(again, "key", "left").where(F.col("first").isNull() | (where == F.col("first")))
+    firsts = marked.where("not maybe_again").select("key", "line").union(first_places.select("key", "line"))
+    distinct = stored(firsts.withColumn("odd", odd_letters(F.col("line"))), "lines")
     groups = connected_components(similar_lines(distinct)).withColumnRenamed("node", "key")
     classes = once.join(groups, "key", "left")
     firsts = classes.where("component is not null").groupBy("component").agg(F.min("first").alias("class_first"))

@@ -105,7 +105,7 @@ def _distance(a, b):
 
 def test_similar_lines_equal_brute_force(spark):
     rng = random.Random(11)
-    lines = {"".join(rng.choices("abcé ", k=rng.randint(22, 34))) for _ in range(25)}
+    lines = {"".join(rng.choices("abcé ", k=rng.choice([11, 12, 13, 20, 22, 23, 24, 25, 26, 30, 34]))) for _ in range(40)}
     for line in list(lines):
         for _ in range(6):
             chars = list(line)
@@ -116,9 +116,22 @@ def test_similar_lines_equal_brute_force(spark):
     keyed = dict(enumerate(sorted(lines)))
     rows = spark.createDataFrame(list(keyed.items()), "key long, line string")
     got = {tuple(sorted(r)) for r in similar_lines(rows.withColumn("odd", odd_letters(rows.line))).collect()}
-    long = [i for i, line in keyed.items() if len(line) >= 24]
-    expected = {(a, b) for a in long for b in long if a < b and _distance(keyed[a], keyed[b]) <= 2}
-    assert got == expected and expected
+    allowed = lambda a, b: (min(len(a), len(b)) >= 12) + (min(len(a), len(b)) >= 24)
+    near = {(a, b): _distance(keyed[a], keyed[b]) for a in keyed for b in keyed if a < b}
+    expected = {(a, b) for (a, b), edits in near.items() if 0 < edits <= allowed(keyed[a], keyed[b])}
+    assert got == expected and {near[pair] for pair in expected} == {1, 2}
+
+
+def test_prefilter_loses_no_match(spark):
+    from pyspark.sql import functions as F
+
+    from citescope.llm.prefilter import mark_possible
+
+    values = spark.range(20_000).select(F.xxhash64("id").alias("v"))
+    rows = spark.range(100_000).select("id", F.xxhash64("id").alias("h"))
+    passed = mark_possible(rows, "h", values, "maybe").where("maybe")
+    assert passed.where("id < 20000").count() == 20_000 and passed.count() < 35_000
+    assert mark_possible(rows, "h", values.limit(0), "maybe").where("maybe").isEmpty()
 
 
 def test_repeated_lines_are_taken_out(spark):
