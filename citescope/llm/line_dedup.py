@@ -51,7 +51,7 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     length, segments = F.col("length"), edits + 1
     pieces = lines.select("*", F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("i"))
     start, size = _segment(length, F.col("i"), segments)
-    index = pieces.select(F.xxhash64("length", "i", F.substring("line", start + 1, size)).alias("signature"), "key", "odd")
+    index = pieces.select(F.xxhash64("length", "i", F.substring("line", start + 1, size)).alias("signature"), "key", "line")
     counted = stored(index.groupBy("signature").agg(F.count("*").alias("n")), "segments")
 
     # A segment moves by the edits before it, and edits after it make up the difference in length. Where neither
@@ -66,27 +66,29 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     start, size = _segment(F.col("other"), F.col("p.i"), segments)
     at = start + F.col("p.move")
     probe = probe.where((at >= 0) & (at + size <= length)).select(
-        F.xxhash64("other", "p.i", F.substring("line", at + 1, size)).alias("signature"), "key", "odd"
+        F.xxhash64("other", "p.i", F.substring("line", at + 1, size)).alias("signature"), "key", "line"
     )
+    with_letters = ["signature", "key", odd_letters(F.col("line")).alias("odd")]
     # Nearly all probes meet no line, and nearly all segments no probe: both are dropped before they are shuffled.
-    probe = stored(keep_possible(probe, "signature", counted.select("signature")), "probes")
-    met = keep_possible(index, "signature", probe.select("signature"))
-    shared = keep_possible(index, "signature", stored(counted.where("n > 1").select("signature"), "shared_segments"))
+    probe = stored(keep_possible(probe, "signature", counted.select("signature")).select(*with_letters), "probes")
+    met = keep_possible(index, "signature", probe.select("signature")).select(*with_letters)
+    shared = keep_possible(index, "signature", stored(counted.where("n > 1").select("signature"), "shared_segments")).select(*with_letters)
 
-    def meeting(left: DataFrame, right: DataFrame) -> DataFrame:
+    def meeting(left: DataFrame, right: DataFrame, once: Column) -> DataFrame:
         both = left.toDF("signature", "a", "odd_a").join(right.toDF("signature", "b", "odd_b"), "signature")
         near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
-        return both.where((F.col("a") != F.col("b")) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return both.where(once & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
-    return meeting(met, probe).union(meeting(shared, shared)).distinct()
+    a, b = F.col("a"), F.col("b")
+    return meeting(met, probe, a != b).union(meeting(shared, shared, a < b)).distinct()
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of different lines within the edits that EDITS allows for the shorter one; a comes before b.
 
-    ``lines`` is a stored table of key, line and odd, the line's :func:`odd_letters`, without repeats.
+    ``lines`` is a stored table of key and line without repeats.
     """
-    measured = lines.select("key", "line", "odd", F.length("line").alias("length"))
+    measured = lines.select("key", "line", F.length("line").alias("length"))
     pairs = []
     for (edits, shortest), longer in zip(EDITS, [*(least for _, least in EDITS[1:]), None]):
         fitting = measured.where(F.col("length") >= shortest)
@@ -117,7 +119,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     marked = mark_possible(lines, "key", again.select("key"), "maybe_again")
     first_places = marked.where("maybe_again").join(again, "key", "left").where(F.col("first").isNull() | (where == F.col("first")))
     firsts = marked.where("not maybe_again").select("key", "line").union(first_places.select("key", "line"))
-    distinct = stored(firsts.withColumn("odd", odd_letters(F.col("line"))), "lines")
+    distinct = stored(firsts, "lines")
     groups = connected_components(similar_lines(distinct)).withColumnRenamed("node", "key")
     classes = once.join(groups, "key", "left")
     firsts = classes.where("component is not null").groupBy("component").agg(F.min("first").alias("class_first"))

@@ -9,7 +9,7 @@ import xxhash
 from citescope.llm import simhash
 from citescope.llm.common import connected_components
 from citescope.llm.embedding_dedup import near_duplicate_vectors
-from citescope.llm.line_dedup import odd_letters, repeated_lines, similar_lines, without_repeated_lines
+from citescope.llm.line_dedup import repeated_lines, similar_lines, without_repeated_lines
 
 DOCS = "doc_id long, text string, lang string, fp string"
 
@@ -115,7 +115,7 @@ def test_similar_lines_equal_brute_force(spark):
             lines.add("".join(chars))
     keyed = dict(enumerate(sorted(lines)))
     rows = spark.createDataFrame(list(keyed.items()), "key long, line string")
-    got = {tuple(sorted(r)) for r in similar_lines(rows.withColumn("odd", odd_letters(rows.line))).collect()}
+    got = {tuple(sorted(r)) for r in similar_lines(rows).collect()}
     allowed = lambda a, b: (min(len(a), len(b)) >= 12) + (min(len(a), len(b)) >= 24)
     near = {(a, b): _distance(keyed[a], keyed[b]) for a in keyed for b in keyed if a < b}
     expected = {(a, b) for (a, b), edits in near.items() if 0 < edits <= allowed(keyed[a], keyed[b])}
