@@ -3,8 +3,8 @@
 Equal lines are reduced to one. For the rest, a line is cut into one segment more than the edits
 allowed, so at least one segment of a similar line is unchanged. Segments are indexed with the
 line's length and their place; other lines probe the index with the substrings that can match
-given both lengths. Lines that share a segment must also agree in how often, odd or even, they use
-common letters, as an edit changes two letters at most. The pairs left are verified by their edit
+given both lengths. Lines that share a segment must also use nearly the same
+letters, as an edit adds and removes one at most. The pairs left are verified by their edit
 distance, computed only in the band that the allowed edits leave.
 
 Only built-in SQL functions are used.
@@ -23,8 +23,8 @@ from citescope.llm.prefilter import keep_possible, mark_possible
 #: Edits allowed, and the length of the shorter line from which on they are. Lines shorter than all of these must be equal:
 #: an edit would turn one short word into another.
 EDITS = ((1, 12), (2, 24))
-#: Letters whose counts are compared before two lines are.
-LETTERS = "etaoinshrdlcumgb"
+#: Letters and digits looked for in two lines before they are compared.
+LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -40,10 +40,9 @@ def _segment(length: Column, i: Column, segments: int) -> tuple[Column, Column]:
     return i * base + F.greatest(i - short, F.lit(0)), base + (i >= short).cast("int")
 
 
-def odd_letters(line: Column) -> Column:
-    """A bit for each of LETTERS that the line has an odd number of."""
-    used = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
-    return sum(((n % 2) * (1 << i) for i, n in enumerate(used)), F.lit(0))
+def letters_of(line: Column) -> Column:
+    """A bit for each of LETTERS that the line has."""
+    return sum((F.when(F.contains(line, F.lit(letter)), F.lit(1 << i)).otherwise(F.lit(0)) for i, letter in enumerate(LETTERS)), F.lit(0).cast("long"))
 
 
 def _candidates(lines: DataFrame, edits: int) -> DataFrame:
@@ -68,15 +67,15 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     probe = probe.where((at >= 0) & (at + size <= length)).select(
         F.xxhash64("other", "p.i", F.substring("line", at + 1, size)).alias("signature"), "key", "line"
     )
-    with_letters = ["signature", "key", odd_letters(F.col("line")).alias("odd")]
+    with_letters = ["signature", "key", letters_of(F.col("line")).alias("letters")]
     # Nearly all probes meet no line, and nearly all segments no probe: both are dropped before they are shuffled.
     probe = stored(keep_possible(probe, "signature", counted.select("signature")).select(*with_letters), "probes")
     met = keep_possible(index, "signature", probe.select("signature")).select(*with_letters)
     shared = keep_possible(index, "signature", stored(counted.where("n > 1").select("signature"), "shared_segments")).select(*with_letters)
 
     def meeting(left: DataFrame, right: DataFrame, once: Column) -> DataFrame:
-        both = left.toDF("signature", "a", "odd_a").join(right.toDF("signature", "b", "odd_b"), "signature")
-        near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
+        both = left.toDF("signature", "a", "letters_a").join(right.toDF("signature", "b", "letters_b"), "signature")
+        near = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits
         return both.where(once & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
     a, b = F.col("a"), F.col("b")
