@@ -419,6 +419,64 @@ placed AS (
 )
 SELECT alpha3 AS country_code, count(DISTINCT id) AS publications FROM placed GROUP BY GROUPING SETS ((alpha3), ())"""
 
+COUNTRY_LEADERBOARD_HISTORY_SQL = """WITH months AS (
+  SELECT unnest(generate_series(min(date_trunc('month', ingested_at)), max(date_trunc('month', ingested_at)), INTERVAL 1 MONTH)) AS m
+  FROM publications
+),
+known AS (
+  SELECT m, p.* FROM months JOIN publications p ON ingested_at < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, id ORDER BY ingested_at DESC) = 1
+),
+versions AS (
+  SELECT m, h.* FROM months JOIN organization_history h ON valid_from < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, id ORDER BY valid_from DESC) = 1
+),
+pairs AS (
+  SELECT m, unnest(research_orgs) AS org, CASE WHEN NOT isnan(altmetrics.score) THEN altmetrics.score END AS score, metrics.times_cited AS cited
+  FROM known
+),
+board AS (
+  SELECT p.m, c.alpha3 AS country_code, v.address.country AS country, count(*) AS publications, max(score) AS altmetrics_score,
+    coalesce(sum(cited), 0)::BIGINT AS times_cited
+  FROM pairs p JOIN versions v ON v.m = p.m AND v.id = p.org JOIN country_codes c ON c.alpha2 = v.address.country_code
+  WHERE v.address.country IS NOT NULL GROUP BY ALL
+)
+SELECT strftime(m, '%Y-%m') AS month,
+  row_number() OVER (PARTITION BY m ORDER BY publications DESC, country_code, country)::INTEGER AS position,
+  country_code, country, publications, altmetrics_score, times_cited
+FROM board"""
+ORGANIZATION_PROFILES_SQL = "WITH" + _CURRENT + """,
+named AS (
+  SELECT id, unnest(list_distinct(research_orgs)) AS org_id, metrics.times_cited AS cited, list_distinct(list_transform(concepts, lambda x: x.concept)) AS terms,
+    CASE WHEN NOT isnan(altmetrics.score) THEN altmetrics.score END AS score
+  FROM cur
+),
+metrics AS (
+  SELECT org_id, count(*) AS publications, max(score) AS altmetrics_score, coalesce(sum(cited), 0)::BIGINT AS times_cited,
+    coalesce(list(id ORDER BY score DESC, id) FILTER (score IS NOT NULL), [])[:5] AS top_publications
+  FROM named GROUP BY org_id
+),
+counted AS (SELECT org_id, term, count(*) AS n FROM (SELECT org_id, unnest(terms) AS term FROM named) GROUP BY ALL),
+topics AS (SELECT org_id, list(term ORDER BY n DESC, term)[:5] AS concepts FROM counted GROUP BY org_id),
+joint AS (SELECT a.org_id, b.org_id AS partner, count(*) AS n FROM named a JOIN named b ON a.id = b.id AND a.org_id <> b.org_id GROUP BY ALL),
+closest AS (SELECT org_id, list(partner ORDER BY n DESC, partner)[:5] AS partners FROM joint GROUP BY org_id)
+SELECT m.org_id, o.name, publications, altmetrics_score, times_cited, coalesce(concepts, []) AS concepts,
+  coalesce(partners, []) AS partners, top_publications
+FROM metrics m LEFT JOIN organizations o ON o.id = m.org_id LEFT JOIN topics t ON t.org_id = m.org_id
+LEFT JOIN closest c ON c.org_id = m.org_id"""
+PREPRINT_VERSIONS_SQL = "WITH" + _CURRENT + """,
+titles AS (
+  SELECT id, type, list_distinct(list_transform(regexp_extract_all(title.preferred, '[\\p{L}\\p{Nd}]+'), lambda w: lower(w))) AS words
+  FROM cur
+),
+compared AS (
+  SELECT p.id AS preprint_id, w.id AS published_id, len(list_intersect(p.words, w.words)) AS shared, len(p.words) + len(w.words) - shared AS either
+  FROM titles p JOIN titles w ON p.type = 'preprint' AND w.type <> 'preprint' AND 5 * len(p.words) >= 4 * len(w.words)
+    AND 5 * len(w.words) >= 4 * len(p.words) AND len(w.words) > 0
+)
+SELECT preprint_id, published_id, shared / either AS overlap FROM compared WHERE 5 * shared >= 4 * either
+QUALIFY row_number() OVER (PARTITION BY preprint_id ORDER BY overlap DESC, published_id) = 1"""
+
 DUCKDB_SQL = {
     "current_publications": CURRENT_PUBLICATIONS_SQL,
     "build_extract": BUILD_EXTRACT_SQL,
@@ -478,4 +536,7 @@ DUCKDB_SQL = {
     "expected_final_months": EXPECTED_FINAL_MONTHS_SQL,
     "topic_search": TOPIC_SEARCH_SQL,
     "map_tiles": MAP_TILES_SQL,
+    "country_leaderboard_history": COUNTRY_LEADERBOARD_HISTORY_SQL,
+    "organization_profiles": ORGANIZATION_PROFILES_SQL,
+    "preprint_versions": PREPRINT_VERSIONS_SQL,
 }

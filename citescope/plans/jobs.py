@@ -18,8 +18,8 @@ from citescope import schemas
 from citescope.functions.dates import parse_date
 from citescope.functions.text import VACCINE_KEYWORDS
 from citescope.operators import (
-    affiliations, bursts, collaborations, completeness, concepts, countries, deliveries, distinct_counts, history, impact, influence,
-    map_tiles as tiles, profile, repairs, rollups, timeseries, title_search, topics, validation,
+    affiliations, board_history, bursts, collaborations, completeness, concepts, countries, deliveries, distinct_counts, history, impact,
+    influence, map_tiles as tiles, org_profiles, preprints, profile, repairs, rollups, timeseries, title_search, topics, validation,
 )
 from citescope.operators import corpus as corpus_ops
 from citescope.operators import current as current_ops
@@ -243,6 +243,27 @@ def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, tiles.map_tiles(corpus_org_site_metrics(spark, data_dir)), "map_tiles")
 
 
+def country_leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the corpus country leaderboard as it stood at the end of every month."""
+    versions = tables.scan_organization_history(spark, table_path(data_dir, "organization_history"))
+    board = board_history.country_leaderboard_history(publications(spark, data_dir), versions, country_codes(spark, data_dir))
+    return _written(spark, board, "country_leaderboard_history")
+
+
+def organization_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the profile of every organization that current publications name."""
+    columns = ["id", "research_orgs", "concepts", "metrics", "altmetrics"]
+    current = _written(spark, current_records(spark, data_dir).select(*columns), "profiled")
+    registry = organizations(spark, data_dir)
+    joint = _written(spark, collaborations.organization_collaborations(current, registry), "collaborations")
+    return _written(spark, org_profiles.organization_profiles(current, joint, registry), "organization_profiles")
+
+
+def preprint_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprints whose published version is in the corpus too, with that version."""
+    return preprints.preprint_versions(_written(spark, current_records(spark, data_dir).select("id", "type", "title"), "titles"))
+
+
 # ---- extract files ----------------------------------------------------------------------------
 
 def scan_extract_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
