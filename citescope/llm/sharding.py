@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.llm.common import stored
+from citescope.operators.ordering import running_total
 
 HASH_BITS = 60
 #: Bits that one directory level adds.
@@ -28,11 +29,11 @@ def _bits(prefix: Column, depth: Column) -> Column:
     return F.concat(F.lit("h"), F.when(depth == 0, "").otherwise(F.lpad(F.bin(prefix), depth, F.lit("0"))))
 
 
-def shard_directory(sizes: DataFrame, max_bytes: int) -> list[tuple[int, DataFrame]]:
-    """Directory levels as (bits, entries), entries being (entry, shard, shard_bytes, parts).
+def shard_directory(sizes: DataFrame, max_bytes: int) -> tuple[list[tuple[int, DataFrame]], DataFrame]:
+    """Directory levels as (bits, entries), entries being (entry, shard, shard_bytes), and the rows without an entry.
 
-    ``sizes`` has hash and bytes. ``parts`` is over 1 only where rows with one and the same
-    hash exceed the limit together; such rows are dealt over that many shards.
+    ``sizes`` has hash and bytes. Only rows whose hash is the same to the last bit and that exceed the limit together
+    get no entry.
     """
     levels: list[tuple[int, DataFrame]] = []
     left = sizes
@@ -48,47 +49,61 @@ def shard_directory(sizes: DataFrame, max_bytes: int) -> list[tuple[int, DataFra
         split = large.select((F.col("depth") + 1).alias("depth"), F.explode(F.array(F.col("prefix") * 2, F.col("prefix") * 2 + 1)).alias("prefix"))
         leaves = totals.join(split, ["depth", "prefix"], "left_semi").where(F.col("bytes") <= max_bytes)
         leaves = leaves.union(totals.where((F.col("depth") == 0) & (F.col("bytes") <= max_bytes)))
-        if bits == HASH_BITS:
-            leaves = leaves.union(large.where(F.col("depth") == HASH_BITS))
         first = F.expr(f"shiftleft(prefix, {bits} - depth)")
         entries = leaves.select(
             F.explode(F.sequence(first, first + F.expr(f"shiftleft(1L, {bits} - depth)") - 1)).alias("entry"),
             _bits(F.col("prefix"), F.col("depth")).alias("shard"),
             F.col("bytes").alias("shard_bytes"),
-            # Twice the shards that would just do, as rows are dealt by position and not by size.
-            F.when(F.col("bytes") > max_bytes, F.ceil(F.col("bytes") * 2 / max_bytes)).otherwise(1).cast("int").alias("parts"),
         )
         levels.append((bits, stored(entries, "shard_directory")))
         open_ = large.where(F.col("depth") == bits).select("prefix")
+        left = left.join(open_, _prefix("hash", bits) == F.col("prefix"), "left_semi")
         if open_.isEmpty():
             break
-        left = left.join(open_, _prefix("hash", bits) == F.col("prefix"), "left_semi")
-    return levels
+    return levels, left
+
+
+def _dealt(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Shards for rows (row, hash, bytes) that hashes can't separate, named by the hash and a number.
+
+    Rows are dealt by running size. Those above half the limit come first and get a shard each; the others start
+    another shard after every half, so that the last row of a shard still fits.
+    """
+    half = max(1, max_bytes // 2)
+    large = F.col("bytes") > half
+    # The last column spreads copies of one row over tasks.
+    order = [large.desc(), F.col("hash"), F.col("bytes"), F.xxhash64("row.text"), F.col("at")]
+    weight = F.when(large, half).otherwise(F.col("bytes"))
+    total = running_total(rows.withColumn("at", F.monotonically_increasing_id()), order, weight, "total")
+    name = F.when(F.col("bytes") > max_bytes, F.concat(F.lit("x"), F.lower(F.hex("hash")))).otherwise(_bits(F.col("hash"), F.lit(HASH_BITS)))
+    named = total.withColumn("shard", F.concat(name, F.lit("-"), F.floor((F.col("total") - weight) / half)))
+    return named.join(named.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")), "shard").select("row", "shard", "shard_bytes", "bytes")
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_BYTES) -> DataFrame:
     """``docs`` with the shard of each row: its columns, then shard, shard_bytes and doc_bytes.
 
-    ``docs`` has doc_id and text. No shard's texts exceed ``max_bytes`` in UTF-8 together. A
-    text that is larger by itself gets a shard of its own, named ``x`` and its hash. Null and
-    empty texts count as 0 bytes. Columns of ``docs`` with the names of the new ones are replaced.
+    ``docs`` has doc_id and text. No shard's texts exceed ``max_bytes`` in UTF-8 together, unless a single text does:
+    that text gets a shard of its own, also if it occurs several times. Repeated rows each count with their size, and
+    those that exceed the limit together are dealt over several shards. Null and empty texts count as 0 bytes, and rows
+    with a null doc_id share one hash. An empty table gives an empty result. Columns of ``docs`` with the names of the
+    new ones are replaced.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     hash_ = F.shiftrightunsigned(F.xxhash64(F.lit("shard"), F.col("doc_id")), 64 - HASH_BITS)
     sizes = stored(docs.select(hash_.alias("hash"), size.alias("bytes")), "doc_sizes")
-    levels = shard_directory(sizes.where(F.col("bytes") <= max_bytes), max_bytes)
+    levels, crowded = shard_directory(sizes.where(F.col("bytes") <= max_bytes), max_bytes)
     kept = [c for c in docs.columns if c.lower() not in ("shard", "shard_bytes", "doc_bytes")]
     rows = docs.select(F.struct(*kept).alias("row"), hash_.alias("hash"), size.alias("bytes"))
-    alone = F.col("bytes") > max_bytes
-    shard = F.when(alone, F.concat(F.lit("x"), F.lower(F.hex("hash"))))
-    total = F.when(alone, F.col("bytes"))
     for i, (bits, entries) in enumerate(levels):
         named = entries.select(*[F.col(c).alias(f"{c}{i}") for c in entries.columns])
         rows = rows.join(named, _prefix("hash", bits) == F.col(f"entry{i}"), "left")
-        dealt = F.concat(F.col(f"shard{i}"), F.lit("-"), F.monotonically_increasing_id() % F.col(f"parts{i}"))
-        shard = F.coalesce(shard, F.when(F.col(f"parts{i}") > 1, dealt).otherwise(F.col(f"shard{i}")))
-        total = F.coalesce(total, F.col(f"shard_bytes{i}"))
-    return rows.select("row.*", shard.alias("shard"), total.alias("shard_bytes"), F.col("bytes").alias("doc_bytes"))
+    shard, total = (F.coalesce(*[F.col(f"{c}{i}") for i in range(len(levels))]) for c in ("shard", "shard_bytes"))
+    placed = rows.select("row", shard.alias("shard"), total.alias("shard_bytes"), "bytes", "hash")
+    if not (crowded.isEmpty() and sizes.where(F.col("bytes") > max_bytes).isEmpty()):
+        fits = F.col("shard").isNotNull() & (F.col("bytes") <= max_bytes)
+        placed = placed.where(fits).drop("hash").union(_dealt(placed.where(~fits).select("row", "hash", "bytes"), max_bytes))
+    return placed.select("row.*", "shard", "shard_bytes", F.col("bytes").alias("doc_bytes"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

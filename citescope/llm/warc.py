@@ -30,6 +30,8 @@ ARCHIVE_BYTES = 1 << 30
 #: Ranges at most this far apart are read together, up to READ_BYTES at once.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Archive bytes that one task reads back.
+TASK_BYTES = 64 << 20
 #: Records need a date; pages carry none.
 UNDATED = "1970-01-01T00:00:00Z"
 
@@ -152,7 +154,8 @@ def joined_ranges(ranges: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str,
 def read_records(selected: DataFrame, path: str) -> DataFrame:
     """The records that the rows of ``selected``, chosen from the index, point to.
 
-    A revisit has a null payload; its size and digest are those of the full payload.
+    A revisit has a null payload; its size and digest are those of the full payload. The number of tasks follows the
+    bytes to read, as the rows of the index say nothing of them.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,5 +167,6 @@ def read_records(selected: DataFrame, path: str) -> DataFrame:
                 found = [parse_record(gzip.decompress(data[o - start:o - start + n])) for o, n in parts]
                 yield pd.DataFrame(found).assign(refers_to=pd.array([r["refers_to"] for r in found], dtype="Int64"))
 
-    ordered = selected.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = (selected.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + selected.sparkSession.sparkContext.defaultParallelism
+    ordered = selected.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInPandas(read, RECORD)

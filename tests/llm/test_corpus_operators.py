@@ -176,3 +176,25 @@ def test_shards_fit_and_only_large_ones_split(spark, scratch):
     sharding.write_shards(sharded, f"{scratch}/shards")
     assert spark.read.parquet(f"{scratch}/shards").count() == len(rows)
     assert sharding.assign_shards(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_texts_that_hashes_cannot_separate_keep_the_limit(spark):
+    rows = [(1, "a" * 5000, "s", None)] * 3 + [(2, "b" * 900, "s", None)] * 7 + [(2, "c" * 1100, "s", None)] * 2
+    rows += [(None, "d" * 300, None, None)] * 20 + [(None, None, None, None)] * 5 + [(i, "e" * 50, "s", None) for i in range(10, 90)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = sharding.assign_shards(docs, 2000).collect()
+    assert Counter(r[:4] for r in got) == Counter(rows)
+    total = Counter()
+    for r in got:
+        total[r.shard] += r.doc_bytes
+    assert all(r.shard_bytes == total[r.shard] for r in got)
+    assert sorted(n for n in total.values() if n > 2000) == [5000] * 3
+    again = sharding.assign_shards(docs.repartition(5), 2000).collect()
+    assert Counter((r.doc_id, r.text, r.shard) for r in again) == Counter((r.doc_id, r.text, r.shard) for r in got)
+
+
+def test_archives_are_read_by_several_tasks(spark, scratch):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "repeat(uuid(), 20) AS html")
+    records = warc.read_records(warc.write_archives(pages, f"{scratch}/many"), f"{scratch}/many")
+    assert records.select(F.spark_partition_id().alias("task"), "page_id").groupBy("task").count().count() > 1
+    assert records.select("page_id").distinct().count() == 400
