@@ -125,6 +125,13 @@ def test_equal_passages_leak_whatever_follows(spark):
     assert {d for d, _ in _leaks(spark, texts, [item])} == {0, 1, 2}
 
 
+def test_many_leaks_in_a_long_document(spark):
+    """Made-up words; the item stands in a text of 66,000 words 200 times."""
+    item = " ".join(f"q{i}x" for i in range(30))
+    text = " ".join(f"{item} " + " ".join(f"w{part}y{i}" for i in range(300)) for part in range(200))
+    assert _leaks(spark, [text], [item]) == {(0, 0): (23, 0)}
+
+
 def test_lists_leak_only_with_equal_values(spark):
     # Made-up questions and lists for the test.
     items = [
