@@ -2,8 +2,11 @@
 
 import datetime
 import random
+from collections import Counter
+from itertools import combinations
 
 from citescope import schemas
+from citescope.operators import preprints
 from citescope.operators.board_history import country_leaderboard_history
 from citescope.operators.collaborations import organization_collaborations
 from citescope.operators.org_profiles import organization_profiles
@@ -55,12 +58,21 @@ def test_profiles_list_the_highest_first(spark):
     assert set(got) == {"g1", "g2", "g3", "x"}
 
 
+def test_common_words_bring_few_titles_together():
+    """Titles made up of the same few words: hardly any meets another without being much like it."""
+    rng = random.Random(5)
+    titles = [set(rng.sample(range(130), 12)) for _ in range(2_000)]
+    places = list(combinations(range(preprints._first(12, preprints.SHORT_SHARED)), preprints.SHORT_SHARED))
+    keys = Counter(tuple(sorted(t)[i] for i in chosen) for t in titles for chosen in places)
+    assert sum(n * (n - 1) // 2 for n in keys.values()) < len(titles)
+
+
 def test_preprints_equal_a_comparison_with_every_work(spark):
     rng = random.Random(3)
     # The first words are in most titles, the others in few.
     word = lambda: f"w{int(rng.random() ** 3 * 60)}"
     titles = []
-    for n in [1, 2, 3, 4, 5, 6, 9, 10, 14, 31, 33, 36, 40, 41, 45, 60] * 5:
+    for n in [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 14, 17, 20, 21, 25, 31, 33, 36, 40, 41, 45, 60] * 5:
         words = [word() if n < 20 else f"v{rng.randrange(90)}" for _ in range(n)]
         for changes in (0, 1, 2, n // 9):
             other = [*words]
