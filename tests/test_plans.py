@@ -1,5 +1,6 @@
 """Physical-plan checks: no Python in the hot path, top-k, broadcast lookups, pushdown and pruning."""
 
+from citescope.operators.title_search import postings_of
 from citescope.plans import jobs
 
 
@@ -58,3 +59,10 @@ def test_corpus_rollups_aggregate_per_organization_before_the_registry_join(spar
     assert registry_join < per_org
     monthly = jobs.corpus_monthly_publications(spark, d)._jdf.queryExecution().sparkPlan().toString()
     assert "organizations" not in monthly and "explode(research_orgs" not in monthly
+
+
+def test_title_postings_need_no_grouping(spark):
+    words = spark.createDataFrame([("p1", ["new", "vaccine", "new"]), ("p2", [])], "pubid string, words array<string>")
+    postings = postings_of(words)
+    assert "Aggregate" not in _plan(postings) and "Exchange" not in _plan(postings)
+    assert sorted(map(tuple, postings.collect())) == [("new", "p1", 3, 2), ("vaccine", "p1", 3, 1)]
